@@ -80,7 +80,7 @@ SQL_SEARCHES = f"""
   _qd AS ({sql_distinct_lines('search_lines')}),
   _qp AS (SELECT log_file, line_no, {sql_fields()} AS f, trim(line, {SQL_WS}) AS t FROM _qd),
   _qq AS (SELECT log_file, line_no, t, f, {sql_date_parts('f[1]')} AS dt,
-                 list_filter(string_split(f[3], '+'), w -> w <> '') AS words FROM _qp),
+                 list_filter(string_split(f[3], '+'), lambda w: w <> '') AS words FROM _qp),
   searches AS (
     SELECT log_file, line_no, dt.ts AS ts, f[2] AS client, f[3] AS keywords, words,
            dt.month AS month, dt.hour AS hour, dt.minute AS minute
