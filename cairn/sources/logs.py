@@ -34,7 +34,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def parse_listen_lines(lines: DataFrame) -> DataFrame:
     """Adds typed listen fields and a rejection ``reason`` (null for good lines)."""
     f = split_fields("line")
-    n_local, n_radio, n_skip = (ascii_digits_to_long(f[k]) for k in (2, 3, 4))
+    n_local, n_radio, n_skip = (ascii_digits_to_long(F.get(f, k)) for k in (2, 3, 4))
     reason = (
         F.when(trim_ws("line") == "", F.lit("empty"))
         .when(F.size(f) != 5, F.lit("field_count"))
@@ -45,8 +45,8 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         reason.alias("reason"),
-        f[0].alias("user_id"),
-        f[1].alias("track_id"),
+        F.get(f, 0).alias("user_id"),
+        F.get(f, 1).alias("track_id"),
         n_local.alias("n_local"),
         n_radio.alias("n_radio"),
         n_skip.alias("n_skip"),
@@ -72,8 +72,8 @@ def rejected_listens(lines: DataFrame) -> DataFrame:
 def parse_sale_lines(lines: DataFrame) -> DataFrame:
     """Adds typed sale fields and ``ok`` (true for well-formed lines)."""
     f = split_fields("line")
-    date = log_date(f[0])
-    price = ascii_digits_to_long(f[2])
+    date = log_date(F.get(f, 0))
+    price = ascii_digits_to_long(F.get(f, 2))
     ok = (trim_ws("line") != "") & (F.size(f) == 5) & date.isNotNull() & price.isNotNull()
     return lines.select(
         "log_file",
@@ -81,10 +81,10 @@ def parse_sale_lines(lines: DataFrame) -> DataFrame:
         "line",
         F.coalesce(ok, F.lit(False)).alias("ok"),
         date.alias("date"),
-        f[1].alias("store"),
+        F.get(f, 1).alias("store"),
         price.alias("price"),
-        f[3].alias("product"),
-        f[4].alias("category"),
+        F.get(f, 3).alias("product"),
+        F.get(f, 4).alias("category"),
     )
 
 
@@ -114,8 +114,8 @@ def rejected_sales(lines: DataFrame) -> DataFrame:
 def parse_search_lines(lines: DataFrame) -> DataFrame:
     """Adds typed search fields, the keyword array and ``ok``."""
     f = split_fields("line")
-    date = log_date(f[0])
-    words = plus_keywords(f[2])
+    date = log_date(F.get(f, 0))
+    words = plus_keywords(F.get(f, 2))
     ok = (trim_ws("line") != "") & (F.size(f) == 3) & date.isNotNull() & (F.size(words) > 0)
     return lines.select(
         "log_file",
@@ -123,8 +123,8 @@ def parse_search_lines(lines: DataFrame) -> DataFrame:
         "line",
         F.coalesce(ok, F.lit(False)).alias("ok"),
         date.alias("date"),
-        f[1].alias("client"),
-        f[2].alias("keywords"),
+        F.get(f, 1).alias("client"),
+        F.get(f, 2).alias("keywords"),
         words.alias("words"),
     )
 
