@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cairn.functions.text import with_value
+
 # A log date is day_month_year_hour_minute, unpadded, e.g. 1_1_2015_3_1.
 DATE_FIELD_PATTERN = r"^[0-9]+_[0-9]+_[0-9]+_[0-9]+_[0-9]+$"
 
@@ -36,18 +38,16 @@ def log_date(c: Column) -> Column:
     real calendar minute. The integer parts come from the text itself, so month,
     hour and year never depend on the session time zone.
     """
-    parts = F.split(c, "_")
-    d, mo, y, h, mi = (parts[k].try_cast("int") for k in range(5))
-    ts = F.try_make_timestamp(y, mo, d, h, mi, F.lit(0), F.lit("UTC"))
-    ok = c.rlike(DATE_FIELD_PATTERN) & ts.isNotNull()
-    return F.when(
-        ok,
-        F.struct(
+    def build(parts: Column) -> Column:
+        d, mo, y, h, mi = (F.get(parts, k).try_cast("int") for k in range(5))
+        return F.struct(
             y.cast("bigint").alias("year"),
             mo.cast("bigint").alias("month"),
             d.cast("bigint").alias("day"),
             h.cast("bigint").alias("hour"),
             mi.cast("bigint").alias("minute"),
-            ts.alias("ts"),
-        ),
-    )
+            F.try_make_timestamp(y, mo, d, h, mi, F.lit(0), F.lit("UTC")).alias("ts"),
+        )
+
+    parsed = with_value(F.split(c, "_"), build)
+    return F.when(c.rlike(DATE_FIELD_PATTERN), with_value(parsed, lambda p: F.when(p["ts"].isNotNull(), p)))

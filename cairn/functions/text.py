@@ -30,6 +30,17 @@ def split_fields(c: Column | str) -> Column:
     return F.split(trim_ws(c), LOG_WHITESPACE_RUN)
 
 
+def with_value(value: Column, build) -> Column:
+    """Evaluates ``value`` once per row and passes it to ``build``.
+
+    Catalyst does not share a sub-expression that several conditional
+    branches use, so a parser that refers to ``split(line)`` ten times would
+    split ten times. Binding the value as a lambda variable of a one-element
+    ``transform`` computes it once.
+    """
+    return F.transform(F.array(value), build)[0]
+
+
 def tokens(c: Column | str, separators: str = LOG_WHITESPACE_RUN) -> Column:
     """Maximal runs of non-separator characters, in order, never empty.
 

@@ -37,7 +37,7 @@ def matrix_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Row numbers come from a distributed dense index over (matrix, line_no): a
     matrix may be most of the data, so no single task numbers a whole matrix.
     """
-    rows = parse_rows(lines.dropDuplicates(["matrix_name", "line_no"]))
+    rows = parse_rows(lines.select("matrix_name", "line_no", "line").distinct())
     check = rows.groupBy("matrix_name").agg(
         F.bool_and("ok").alias("ok"),
         F.min(F.size("vals")).alias("lo"),

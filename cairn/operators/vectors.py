@@ -15,7 +15,7 @@ from cairn.operators.ordering import is_sorted
 
 def vector_set(vectors: DataFrame, set_name: str) -> DataFrame:
     """The vectors of one set, one row per id (copies collapse)."""
-    return vectors.where(F.col("set_name") == set_name).select("vec_id", "vec").dropDuplicates(["vec_id"])
+    return vectors.where(F.col("set_name") == set_name).select("vec_id", "vec").distinct()
 
 
 def components(vecs: DataFrame, index: int) -> DataFrame:

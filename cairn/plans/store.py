@@ -128,3 +128,38 @@ _CUR_SQL = """_cur AS (SELECT table_name, row_key, family, qualifier, value, ver
 
 SCAN_CURRENT_CELLS_SQL = f"""WITH {_CUR_SQL}
 SELECT table_name, row_key, qualifier, value, version_ts FROM _cur WHERE family = 'defaultcf'"""
+
+_DATA_SQL = _CUR_SQL + """,
+  _data AS (SELECT table_name, row_key, qualifier, value FROM _cur WHERE family = 'defaultcf')"""
+
+
+def _pivot_sql(table: str, id_col: str, quals: list[str]) -> str:
+    cols = ", ".join(f"max(CASE WHEN qualifier = '{q}' THEN decode(value) END) AS {q}" for q in quals)
+    return f"SELECT decode(row_key) AS {id_col}, {cols} FROM _data WHERE table_name = '{table}' GROUP BY row_key"
+
+
+MIGRATE_STORES_SQL = f"WITH {_DATA_SQL} " + _pivot_sql("magasin", "idmag", ["adresse"])
+MIGRATE_CATEGORIES_SQL = f"WITH {_DATA_SQL} " + _pivot_sql("categorie", "idcat", ["designation"])
+MIGRATE_PRODUCTS_SQL = f"WITH {_DATA_SQL} " + _pivot_sql("produit", "idproduit", ["designation", "prix", "categorie"])
+MIGRATE_SALES_SQL = f"WITH {_DATA_SQL} " + _pivot_sql("vente", "idvente", ["client", "produit", "magasin", "date"])
+
+MIGRATE_STORE_TABLES_SQL = f"""WITH {_DATA_SQL}
+SELECT table_name, count(DISTINCT row_key)::BIGINT AS n_rows FROM _data
+WHERE table_name IN ('client', 'magasin', 'categorie', 'produit', 'vente') GROUP BY table_name"""
+
+_TABLES_SQL = f"""{_DATA_SQL},
+  v AS ({_pivot_sql("vente", "idvente", ["produit"])}),
+  p AS ({_pivot_sql("produit", "idproduit", ["categorie"])}),
+  c AS ({_pivot_sql("categorie", "idcat", ["designation"])})"""
+
+SALES_COUNT_BY_CATEGORY_SQL = f"""WITH {_TABLES_SQL}
+SELECT c.idcat, c.designation, count(v.idvente)::BIGINT AS n_sales
+FROM c LEFT JOIN p ON p.categorie = c.idcat LEFT JOIN v ON v.produit = p.idproduit
+GROUP BY c.idcat, c.designation"""
+
+DENORMALIZE_SALES_SQL = f"""WITH {_TABLES_SQL}
+SELECT v.idvente, v.produit, p.categorie AS category_id, c.designation AS category
+FROM v LEFT JOIN p ON v.produit = p.idproduit LEFT JOIN c ON p.categorie = c.idcat"""
+
+DENORMALIZED_CATEGORY_COUNTS_SQL = f"""SELECT category, count(*)::BIGINT AS n_sales
+FROM ({DENORMALIZE_SALES_SQL}) GROUP BY category"""

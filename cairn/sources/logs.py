@@ -15,35 +15,37 @@ Line formats (fields split on runs of white space after trimming):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.parse import ascii_digits_to_long, log_date
-from cairn.functions.text import plus_keywords, split_fields, trim_ws
+from cairn.functions.text import plus_keywords, split_fields, with_value
 
 LINE_KEY = ["log_file", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(log_file, line_no)``; copies collapse map-side before the shuffle."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per ``(log_file, line_no)``.
+
+    Rows repeating an identifier are whole copies, so keeping any one line per
+    identifier is exact. Aggregating the line (rather than ``distinct``) keeps
+    the validation filters of later steps above the shuffle: parsing then runs
+    spread over all shuffle partitions, however few input splits there are,
+    while copies still merge map-side in the partial aggregation.
+    """
+    return lines.groupBy(*LINE_KEY).agg(F.max("line").alias("line"))
 
 
 # ---------------------------------------------------------------- listens
 
-def parse_listen_lines(lines: DataFrame) -> DataFrame:
-    """Adds typed listen fields and a rejection ``reason`` (null for good lines)."""
-    f = split_fields("line")
+def _listen_fields(f: Column) -> Column:
     n_local, n_radio, n_skip = (ascii_digits_to_long(F.get(f, k)) for k in (2, 3, 4))
     reason = (
-        F.when(trim_ws("line") == "", F.lit("empty"))
+        F.when((F.size(f) == 1) & (F.get(f, 0) == ""), F.lit("empty"))
         .when(F.size(f) != 5, F.lit("field_count"))
         .when(n_local.isNull() | n_radio.isNull() | n_skip.isNull(), F.lit("bad_counter"))
     )
-    return lines.select(
-        "log_file",
-        "line_no",
-        "line",
+    return F.struct(
         reason.alias("reason"),
         F.get(f, 0).alias("user_id"),
         F.get(f, 1).alias("track_id"),
@@ -53,32 +55,36 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_listen_lines(lines: DataFrame) -> DataFrame:
+    """Adds typed listen fields and a rejection ``reason`` (null for good lines).
+
+    The line is split once; every field and check reads that one array.
+    """
+    p = with_value(split_fields("line"), _listen_fields)
+    return lines.select("log_file", "line_no", "line", p.alias("p")).select(
+        "log_file", "line_no", "line", "p.*"
+    )
+
+
 def load_listens(lines: DataFrame) -> DataFrame:
     """Typed listens: one row per distinct well-formed line."""
-    parsed = parse_listen_lines(lines).where(F.col("reason").isNull())
-    return distinct_lines(
-        parsed.select("log_file", "line_no", "user_id", "track_id", "n_local", "n_radio", "n_skip")
-    )
+    parsed = parse_listen_lines(distinct_lines(lines)).where(F.col("reason").isNull())
+    return parsed.select("log_file", "line_no", "user_id", "track_id", "n_local", "n_radio", "n_skip")
 
 
 def rejected_listens(lines: DataFrame) -> DataFrame:
     """Quarantine output: every distinct malformed line with the first rule it breaks."""
-    bad = parse_listen_lines(lines).where(F.col("reason").isNotNull())
-    return distinct_lines(bad.select("log_file", "line_no", "line", "reason"))
+    bad = parse_listen_lines(distinct_lines(lines)).where(F.col("reason").isNotNull())
+    return bad.select("log_file", "line_no", "line", "reason")
 
 
 # ---------------------------------------------------------------- sales
 
-def parse_sale_lines(lines: DataFrame) -> DataFrame:
-    """Adds typed sale fields and ``ok`` (true for well-formed lines)."""
-    f = split_fields("line")
+def _sale_fields(f: Column) -> Column:
     date = log_date(F.get(f, 0))
     price = ascii_digits_to_long(F.get(f, 2))
-    ok = (trim_ws("line") != "") & (F.size(f) == 5) & date.isNotNull() & price.isNotNull()
-    return lines.select(
-        "log_file",
-        "line_no",
-        "line",
+    ok = (F.size(f) == 5) & (F.get(f, 0) != "") & date.isNotNull() & price.isNotNull()
+    return F.struct(
         F.coalesce(ok, F.lit(False)).alias("ok"),
         date.alias("date"),
         F.get(f, 1).alias("store"),
@@ -88,6 +94,12 @@ def parse_sale_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_sale_lines(lines: DataFrame) -> DataFrame:
+    """Adds typed sale fields and ``ok`` (true for well-formed lines)."""
+    p = with_value(split_fields("line"), _sale_fields)
+    return lines.select("log_file", "line_no", "line", p.alias("p")).select("log_file", "line_no", "line", "p.*")
+
+
 SALE_COLUMNS = ["log_file", "line_no", "ts", "store", "price", "product", "category"]
 
 
@@ -97,30 +109,25 @@ def load_sales(lines: DataFrame, with_parts: bool = False) -> DataFrame:
     With ``with_parts`` the integer ``year`` and ``month`` of the date are kept
     too, for grouping without any time-zone conversion.
     """
-    parsed = parse_sale_lines(lines).where("ok")
+    parsed = parse_sale_lines(distinct_lines(lines)).where("ok")
     cols = [F.col(c) for c in ("log_file", "line_no")] + [F.col("date.ts").alias("ts")]
     cols += [F.col(c) for c in ("store", "price", "product", "category")]
     if with_parts:
         cols += [F.col("date.year").alias("year"), F.col("date.month").alias("month")]
-    return distinct_lines(parsed.select(*cols))
+    return parsed.select(*cols)
 
 
 def rejected_sales(lines: DataFrame) -> DataFrame:
-    return distinct_lines(parse_sale_lines(lines).where(~F.col("ok")).select("log_file", "line_no", "line"))
+    return parse_sale_lines(distinct_lines(lines)).where(~F.col("ok")).select("log_file", "line_no", "line")
 
 
 # ---------------------------------------------------------------- searches
 
-def parse_search_lines(lines: DataFrame) -> DataFrame:
-    """Adds typed search fields, the keyword array and ``ok``."""
-    f = split_fields("line")
+def _search_fields(f: Column) -> Column:
     date = log_date(F.get(f, 0))
     words = plus_keywords(F.get(f, 2))
-    ok = (trim_ws("line") != "") & (F.size(f) == 3) & date.isNotNull() & (F.size(words) > 0)
-    return lines.select(
-        "log_file",
-        "line_no",
-        "line",
+    ok = (F.size(f) == 3) & (F.get(f, 0) != "") & date.isNotNull() & (F.size(words) > 0)
+    return F.struct(
         F.coalesce(ok, F.lit(False)).alias("ok"),
         date.alias("date"),
         F.get(f, 1).alias("client"),
@@ -129,20 +136,26 @@ def parse_search_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_search_lines(lines: DataFrame) -> DataFrame:
+    """Adds typed search fields, the keyword array and ``ok``."""
+    p = with_value(split_fields("line"), _search_fields)
+    return lines.select("log_file", "line_no", "line", p.alias("p")).select("log_file", "line_no", "line", "p.*")
+
+
 def load_searches(lines: DataFrame, with_parts: bool = False) -> DataFrame:
     """Typed searches: one row per distinct well-formed line.
 
     ``words`` holds the keyword list; with ``with_parts`` the integer month,
     hour and minute of the date are kept for slotting.
     """
-    parsed = parse_search_lines(lines).where("ok")
+    parsed = parse_search_lines(distinct_lines(lines)).where("ok")
     cols = [F.col("log_file"), F.col("line_no"), F.col("date.ts").alias("ts"), F.col("client"), F.col("keywords"),
             F.size("words").cast("bigint").alias("n_keywords"), F.col("words")]
     if with_parts:
         cols += [F.col("date.month").alias("month"), F.col("date.hour").alias("hour"),
                  F.col("date.minute").alias("minute")]
-    return distinct_lines(parsed.select(*cols))
+    return parsed.select(*cols)
 
 
 def rejected_searches(lines: DataFrame) -> DataFrame:
-    return distinct_lines(parse_search_lines(lines).where(~F.col("ok")).select("log_file", "line_no", "line"))
+    return parse_search_lines(distinct_lines(lines)).where(~F.col("ok")).select("log_file", "line_no", "line")

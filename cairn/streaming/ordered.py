@@ -27,8 +27,12 @@ def read_progress(tables: BatchTables, batch_id: int) -> tuple[int | None, dt.da
 
 
 def new_rows(batch: DataFrame, max_seq: int | None, key: str = "arrival_seq") -> DataFrame:
-    """The batch without redeliveries: one row per key, none already seen."""
-    rows = batch.dropDuplicates([key])
+    """The batch without redeliveries: one row per key, none already seen.
+
+    Redeliveries are whole copies of a row, so ``distinct`` removes them with a
+    hash aggregation.
+    """
+    rows = batch.distinct()
     return rows if max_seq is None else rows.where(F.col(key) > F.lit(max_seq))
 
 

@@ -56,7 +56,7 @@ def stream_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over every distinct arrival (late ones too): four times the share of
     well-formed points inside the unit circle."""
-    rows = parse_points(read_table(spark, data_dir, "point_stream").dropDuplicates(["arrival_seq"]))
+    rows = parse_points(read_table(spark, data_dir, "point_stream").distinct())
     return rows.where("ok").agg(*inside())
 
 

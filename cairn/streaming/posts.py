@@ -59,7 +59,7 @@ def extract_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_stream").dropDuplicates(["arrival_seq"])
+    return read_table(spark, data_dir, "post_stream").distinct()
 
 
 def tag_totals(posts: DataFrame) -> DataFrame:
