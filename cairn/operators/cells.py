@@ -94,12 +94,16 @@ def category_counts(enriched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- mutations
 
 def _checked(mutations: DataFrame) -> DataFrame:
-    """Mutations, failing the job on any kind other than the four known ones."""
-    bad = ~F.col("op").isin(*MUTATION_KINDS)
-    return mutations.where(
-        F.when(bad, F.raise_error(F.concat(F.lit("unknown mutation kind: "), F.coalesce("op", F.lit("null")))))
-        .otherwise(F.lit(True))
-    )
+    """Mutations, after failing on any kind other than the four known ones.
+
+    The check is its own small job (it stops at the first offending row): a
+    check inside the plan would be skipped, because each branch of the plan
+    only reads the rows of its own kind.
+    """
+    bad = mutations.where(~F.col("op").isin(*MUTATION_KINDS) | F.col("op").isNull()).select("op").limit(1).collect()
+    if bad:
+        raise ValueError(f"unknown mutation kind: {bad[0]['op']!r}")
+    return mutations
 
 
 def _latest_delete(state: DataFrame, deletes: DataFrame) -> Column:

@@ -96,8 +96,10 @@ def deliver_messages(spark: SparkSession, data_dir: str, out_dir: str | None = N
 CURRENT_SUBSCRIPTIONS_SQL = """SELECT client, topic, max(seq)::BIGINT AS since_seq, count(*)::BIGINT AS n_requests
 FROM topic_log WHERE kind = 'subscribe' GROUP BY client, topic"""
 
-LATEST_BY_TOPIC_SQL = """SELECT topic, arg_max(payload, seq) AS payload, max(seq)::BIGINT AS seq,
-       count(*)::BIGINT AS n_published FROM topic_log WHERE kind = 'publish' GROUP BY topic"""
+LATEST_BY_TOPIC_SQL = """SELECT topic, payload, seq::BIGINT AS seq, n::BIGINT AS n_published FROM (
+  SELECT topic, payload, seq, count(*) OVER (PARTITION BY topic) AS n,
+         row_number() OVER (PARTITION BY topic ORDER BY seq DESC) AS r
+  FROM topic_log WHERE kind = 'publish') WHERE r = 1"""
 
 DELIVER_MESSAGES_SQL = """WITH s AS (SELECT client, topic, max(seq) AS since FROM topic_log WHERE kind = 'subscribe' GROUP BY ALL)
 SELECT s.client AS subscriber, p.topic, p.payload, min(p.seq)::BIGINT AS first_seq
