@@ -29,6 +29,12 @@ def load_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return materialize(ops.entries(rows), f"{out}/entries")
 
 
+def invalid_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrices that cannot load, with the reason: ``ragged`` rows or a ``non_integer`` value."""
+    _, invalid = ops.matrix_rows(read_table(spark, data_dir, "matrix_lines"))
+    return invalid
+
+
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.shapes(_rows(spark, data_dir))
 
@@ -106,6 +112,16 @@ _MATRIX_ROWS_SQL = """_ml AS (SELECT DISTINCT ON (matrix_name, line_no) matrix_n
             FROM _mv WHERE matrix_name IN (SELECT matrix_name FROM _ok)),
   ment AS (SELECT matrix_name, i, (generate_subscripts(vals, 1) - 1)::BIGINT AS j, unnest(vals) AS v FROM mrows)"""
 
+INVALID_MATRICES_SQL = """WITH _ml AS (SELECT DISTINCT ON (matrix_name, line_no) matrix_name, line_no, line FROM matrix_lines),
+  _mt AS (SELECT matrix_name,
+            CASE WHEN trim(line, E' \\t\\r\\n') = '' THEN []::VARCHAR[]
+                 ELSE regexp_split_to_array(trim(line, E' \\t\\r\\n'), '[ \\t\\r\\n]+') END AS toks FROM _ml),
+  _m AS (SELECT matrix_name,
+           bool_and(NOT list_contains(list_transform(toks, lambda t: regexp_full_match(t, '[+-]?[0-9]+')
+                                                     AND TRY_CAST(t AS BIGINT) IS NOT NULL), false)) AS ok,
+           min(len(toks)) AS lo, max(len(toks)) AS hi FROM _mt GROUP BY matrix_name)
+SELECT matrix_name, CASE WHEN NOT ok THEN 'non_integer' ELSE 'ragged' END AS reason FROM _m WHERE NOT ok OR lo <> hi"""
+
 LOAD_MATRIX_SQL = f"WITH {_MATRIX_ROWS_SQL} SELECT matrix_name, i, j, v FROM ment"
 
 MATRIX_SHAPE_SQL = f"""WITH {_MATRIX_ROWS_SQL}

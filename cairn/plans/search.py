@@ -26,6 +26,11 @@ def load_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return materialize(typed, f"{out}/searches")
 
 
+def rejected_search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search load's quarantine: every distinct malformed line with its position."""
+    return logs.rejected_searches(read_table(spark, data_dir, "search_lines"))
+
+
 def assign_time_slots(spark: SparkSession, data_dir: str, slot_minutes: int = 30) -> DataFrame:
     slotted = ops.assign_time_slots(_searches(spark, data_dir), slot_minutes)
     return slotted.select("log_file", "line_no", "month", "hour", "slot_start", "keywords")
@@ -58,6 +63,10 @@ def search_slot_summary_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_SEARCHES_SQL = f"""WITH {SQL_SEARCHES}
 SELECT log_file, line_no, ts, client, keywords, len(words)::BIGINT AS n_keywords FROM searches"""
 
+REJECTED_SEARCH_LINES_SQL = f"""WITH {SQL_SEARCHES}
+SELECT log_file, line_no, line FROM (SELECT DISTINCT ON (log_file, line_no) log_file, line_no, line FROM search_lines) d
+WHERE NOT EXISTS (SELECT 1 FROM searches s WHERE s.log_file = d.log_file AND s.line_no = d.line_no)"""
+
 ASSIGN_TIME_SLOTS_SQL = f"""WITH {SQL_SEARCHES}
 SELECT log_file, line_no, month, hour, (floor(minute / 30) * 30)::BIGINT AS slot_start, keywords FROM searches"""
 
