@@ -20,10 +20,11 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed searches written to ``<out>/searches``; malformed lines to ``<out>/rejected``."""
     out = output_dir(spark, out_dir, "load_searches")
-    lines = read_table(spark, data_dir, "search_lines")
-    materialize(logs.rejected_searches(lines), f"{out}/rejected")
-    typed = logs.load_searches(lines).drop("words")
-    return materialize(typed, f"{out}/searches")
+    parsed = logs.parse_search_lines(logs.distinct_lines(read_table(spark, data_dir, "search_lines"))).persist()
+    materialize(parsed.where(~F.col("ok")).select("log_file", "line_no", "line"), f"{out}/rejected")
+    res = materialize(logs.typed_searches(parsed.where("ok")).drop("words"), f"{out}/searches")
+    parsed.unpersist()
+    return res
 
 
 def rejected_search_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,10 +66,13 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+LISTEN_COLUMNS = ["log_file", "line_no", "user_id", "track_id", "n_local", "n_radio", "n_skip"]
+
+
 def load_listens(lines: DataFrame) -> DataFrame:
     """Typed listens: one row per distinct well-formed line."""
     parsed = parse_listen_lines(distinct_lines(lines)).where(F.col("reason").isNull())
-    return parsed.select("log_file", "line_no", "user_id", "track_id", "n_local", "n_radio", "n_skip")
+    return parsed.select(*LISTEN_COLUMNS)
 
 
 def rejected_listens(lines: DataFrame) -> DataFrame:
@@ -109,7 +112,11 @@ def load_sales(lines: DataFrame, with_parts: bool = False) -> DataFrame:
     With ``with_parts`` the integer ``year`` and ``month`` of the date are kept
     too, for grouping without any time-zone conversion.
     """
-    parsed = parse_sale_lines(distinct_lines(lines)).where("ok")
+    return typed_sales(parse_sale_lines(distinct_lines(lines)).where("ok"), with_parts)
+
+
+def typed_sales(parsed: DataFrame, with_parts: bool = False) -> DataFrame:
+    """The typed columns of parsed, well-formed sale lines."""
     cols = [F.col(c) for c in ("log_file", "line_no")] + [F.col("date.ts").alias("ts")]
     cols += [F.col(c) for c in ("store", "price", "product", "category")]
     if with_parts:
@@ -148,7 +155,11 @@ def load_searches(lines: DataFrame, with_parts: bool = False) -> DataFrame:
     ``words`` holds the keyword list; with ``with_parts`` the integer month,
     hour and minute of the date are kept for slotting.
     """
-    parsed = parse_search_lines(distinct_lines(lines)).where("ok")
+    return typed_searches(parse_search_lines(distinct_lines(lines)).where("ok"), with_parts)
+
+
+def typed_searches(parsed: DataFrame, with_parts: bool = False) -> DataFrame:
+    """The typed columns of parsed, well-formed search lines."""
     cols = [F.col("log_file"), F.col("line_no"), F.col("date.ts").alias("ts"), F.col("client"), F.col("keywords"),
             F.size("words").cast("bigint").alias("n_keywords"), F.col("words")]
     if with_parts:

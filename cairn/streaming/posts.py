@@ -81,10 +81,20 @@ TREND_SCHEMA = "window_start timestamp, window_end timestamp, rank bigint, tag s
 
 
 def _tag_partials(length: str, slide: str | None):
+    """Partial tag counts per window of the on-time rows of a batch.
+
+    For sliding windows, rows are first counted per (slide-long bucket, tag):
+    every row of a bucket belongs to the same windows, so each bucket count is
+    copied into the ``length / slide`` windows instead of each row.
+    """
     def partials(rows: DataFrame) -> DataFrame:
         tags = hashtag_rows(rows)
-        w = F.window("ts", length, slide) if slide else F.window("ts", length)
-        per = tags.groupBy(w.alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
+        if slide:
+            buckets = tags.groupBy(F.window("ts", slide).alias("b"), "tag").agg(F.count(F.lit(1)).alias("n"))
+            per = buckets.groupBy(F.window(F.col("b.start"), length, slide).alias("w"), "tag") \
+                .agg(F.sum("n").alias("n"))
+        else:
+            per = tags.groupBy(F.window("ts", length).alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
         return per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
     return partials
 
