@@ -117,10 +117,10 @@ def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     return prod.groupBy("i", "j").agg(F.sum(F.col("v") * F.col("w")).cast("bigint").alias("v"))
 
 
-def gram(rows: DataFrame, n_cols: int) -> DataFrame:
+def gram(rows: DataFrame) -> DataFrame:
     """``aᵀa`` of a tall row-form matrix: every row adds its outer product.
 
-    Each task folds its rows into an ``n_cols x n_cols`` partial with exact
+    Each task folds its rows into a ``cols x cols`` partial with exact
     64-bit NumPy arithmetic; only the partials (one per batch of rows) are
     shuffled and summed.
     """

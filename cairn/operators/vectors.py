@@ -23,7 +23,7 @@ def components(vecs: DataFrame, index: int) -> DataFrame:
     (null when absent or null)."""
     return vecs.select(
         "vec_id",
-        F.size("vec").cast("bigint").alias("length"),
+        F.when(F.col("vec").isNotNull(), F.size("vec")).cast("bigint").alias("length"),
         F.get(F.col("vec"), index).alias("element"),
     )
 

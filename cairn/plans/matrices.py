@@ -89,9 +89,7 @@ def matrix_multiply_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _rows(spark, data_dir).where(F.col("matrix_name") == "a")
-    n_cols = rows.select(F.max(F.size("vals"))).first()[0] or 0
-    return ops.gram(rows, n_cols)
+    return ops.gram(_rows(spark, data_dir).where(F.col("matrix_name") == "a"))
 
 
 def matrix_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,3 +237,18 @@ def test_delivery_rules(spark):
     d = folder(spark, {"topic_log": reqs})
     got = {(r.topic, r.payload, r.first_seq) for r in topics.deliver_messages(spark, d).collect()}
     assert got == {("news", "3", 3), ("x", "a", 5), ("x", "b", 7)}
+
+
+def test_join_counts_equal_denormalized_counts_on_clean_data(spark):
+    t0 = ts("2026-01-01 00:00:00")
+
+    def cell(t, rk, q, v):
+        return (t, rk.encode(), "defaultcf", q, v.encode(), t0)
+
+    cells = [cell("categorie", f"C{c}", "designation", f"cat{c}") for c in range(3)]
+    cells += [cell("produit", f"P{p}", "categorie", f"C{p % 3}") for p in range(7)]
+    cells += [cell("vente", f"V{v}", "produit", f"P{(v * v) % 7}") for v in range(50)]
+    d = folder(spark, {"store_cells": cells})
+    by_join = {r.designation: r.n_sales for r in store.sales_count_by_category(spark, d).collect()}
+    by_table = {r.category: r.n_sales for r in store.denormalized_category_counts(spark, d).collect()}
+    assert by_join == by_table
