@@ -4,7 +4,7 @@ delivery of distinct payloads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.plans.common import output_dir
@@ -58,6 +58,13 @@ def deliver(subs: DataFrame, deliveries: DataFrame, batch: DataFrame) -> tuple[D
     A (client, topic) subscription starts at its latest subscribe; a new
     subscribe clears what was delivered before it. Publishes after the start
     are delivered once per distinct payload, keeping the first delivering seq.
+
+    Publishes are not paired with every subscriber of their topic. The start
+    points of a topic's subscriptions (clamped to just before the batch's first
+    publish, so older subscriptions share one point) cut its publishes into
+    segments; each publish falls in exactly one segment, and repeats of a
+    payload collapse per segment. A subscriber then takes the first occurrence
+    of each payload over the segments after its start.
     """
     new_subs = batch.where(F.col("kind") == "subscribe").groupBy("client", "topic") \
         .agg(F.max("seq").alias("since_seq"))
@@ -65,10 +72,25 @@ def deliver(subs: DataFrame, deliveries: DataFrame, batch: DataFrame) -> tuple[D
     moved = new_subs.select(F.col("client").alias("subscriber"), "topic", F.col("since_seq").alias("_moved"))
     kept = deliveries.join(moved, ["subscriber", "topic"], "left") \
         .where(F.col("_moved").isNull() | (F.col("first_seq") > F.col("_moved"))).drop("_moved")
+
     pubs = batch.where((F.col("kind") == "publish") & F.col("payload").isNotNull()).select("topic", "payload", "seq")
-    fresh = pubs.join(subs_now, "topic").where(F.col("seq") > F.col("since_seq")).select(
-        F.col("client").alias("subscriber"), "topic", "payload", F.col("seq").alias("first_seq")
+    first_pub = pubs.groupBy("topic").agg((F.min("seq") - 1).alias("_lo"))
+    starts = subs_now.join(first_pub, "topic").select(
+        "client", "topic", F.greatest("since_seq", "_lo").alias("start")
     )
+    cuts = starts.select("topic", "start").distinct()
+    segments = cuts.withColumn("end", F.lead("start").over(Window.partitionBy("topic").orderBy("start")))
+    s = segments.alias("s")
+    placed = pubs.alias("p").join(
+        s,
+        (F.col("p.topic") == F.col("s.topic")) & (F.col("p.seq") > F.col("s.start"))
+        & (F.col("s.end").isNull() | (F.col("p.seq") <= F.col("s.end"))),
+    ).select(F.col("p.topic").alias("topic"), F.col("s.start").alias("segment"), "p.payload", "p.seq")
+    firsts = placed.groupBy("topic", "segment", "payload").agg(F.min("seq").alias("first_seq"))
+    st = starts.alias("st")
+    fresh = st.join(
+        firsts.alias("f"), (F.col("st.topic") == F.col("f.topic")) & (F.col("f.segment") >= F.col("st.start"))
+    ).select(F.col("st.client").alias("subscriber"), F.col("st.topic").alias("topic"), "f.payload", "f.first_seq")
     merged = kept.unionByName(fresh).groupBy("subscriber", "topic", "payload") \
         .agg(F.min("first_seq").alias("first_seq"))
     return subs_now, merged

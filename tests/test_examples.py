@@ -252,3 +252,39 @@ def test_join_counts_equal_denormalized_counts_on_clean_data(spark):
     by_join = {r.designation: r.n_sales for r in store.sales_count_by_category(spark, d).collect()}
     by_table = {r.category: r.n_sales for r in store.denormalized_category_counts(spark, d).collect()}
     assert by_join == by_table
+
+
+def test_delivery_in_batches_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    t = ts("2026-03-02 00:00:00")
+    reqs = []
+    for seq in range(1, 400):
+        if rng.random() < 0.15:
+            reqs.append((seq, t, "subscribe", f"t{rng.randrange(3)}", f"c{rng.randrange(5)}", None))
+        else:
+            payload = None if rng.random() < 0.05 else f"p{rng.randrange(6)}"
+            reqs.append((seq, t, "publish", f"t{rng.randrange(3)}", f"c{rng.randrange(5)}", payload))
+    since = {}
+    for seq, _, kind, topic, client, _ in reqs:
+        if kind == "subscribe":
+            since[(client, topic)] = seq
+    expected = {}
+    for seq, _, kind, topic, _, payload in reqs:
+        if kind != "publish" or payload is None:
+            continue
+        for (client, top), start in since.items():
+            if top == topic and seq > start:
+                key = (client, topic, payload)
+                expected[key] = min(expected.get(key, seq), seq)
+    schema = "seq bigint, ts timestamp, kind string, topic string, client string, payload string"
+    subs = spark.createDataFrame([], topics.SUB_STATE)
+    dels = spark.createDataFrame([], topics.DELIVERY_SCHEMA)
+    for lo in range(0, len(reqs), 90):
+        batch = spark.createDataFrame(reqs[lo:lo + 90], schema)
+        subs, dels = topics.deliver(subs, dels, batch)
+        subs, dels = spark.createDataFrame(subs.collect(), topics.SUB_STATE), \
+            spark.createDataFrame(dels.collect(), topics.DELIVERY_SCHEMA)
+    got = {(r.subscriber, r.topic, r.payload): r.first_seq for r in dels.collect()}
+    assert got == expected
