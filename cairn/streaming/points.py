@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.parse import finite_double
 from cairn.functions.text import split_fields, trim_ws
+from cairn.operators.ordering import ordered_partitions
 from cairn.plans.common import output_dir
 from cairn.sources.tables import read_table, stream_table
 from cairn.streaming.ordered import new_rows, read_progress, write_progress
@@ -86,26 +87,44 @@ def windowed_hit_ratio(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.run(stream_table(spark, data_dir, "point_stream", max_files_per_trigger))
 
 
-# Older windows weigh less than 2^-64 in the average, below double precision.
+# Inside a partition, windows older than this many weigh less than 2^-64 in the
+# average, below double precision, so the frame of the in-partition fold is cut there.
 SMOOTHING_FRAME = 64
 
 
-def smooth(ratios: DataFrame, previous: float | None) -> DataFrame:
+def smooth(ratios: DataFrame, previous: float | None, n_partitions: int | None = None) -> DataFrame:
     """Running average ``s = (s_prev + r) / 2`` over windows in start order;
     the first window of a fresh stream starts the average at its own ratio.
 
-    The closed windows of one batch are one row each, so this ordered step
-    handles one row per five seconds of event time, not per point.
+    The recurrence is affine, so it is scanned in parallel: windows are range
+    partitioned by start, each partition folds its own windows from 0, and the
+    value carried into partition ``p`` is composed from the partitions before
+    it (one row each): ``s_in(p) = s_in(p-1) / 2^m + last(p-1)`` where ``m`` is
+    the number of windows of partition ``p-1``.
     """
-    w = Window.orderBy("window_start")
-    frame = w.rowsBetween(-(SMOOTHING_FRAME - 1), Window.currentRow)
-    rn = F.row_number().over(w)
-    first = F.first("ratio").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start = F.lit(previous).cast("double") if previous is not None else first
-    init = F.when(rn <= SMOOTHING_FRAME, start).otherwise(F.lit(0.0))
-    recent = F.collect_list("ratio").over(frame)
-    value = F.aggregate(recent, init, lambda acc, r: (acc + r) / 2)
-    return ratios.select("window_start", "ratio", value.alias("smoothed"))
+    parts = ordered_partitions(ratios.select("window_start", "ratio"), ["window_start"], n_partitions)
+    inside = Window.partitionBy("_pid").orderBy("_idx")
+    frame = inside.rowsBetween(-(SMOOTHING_FRAME - 1), Window.currentRow)
+    local = parts.withColumn("_local", F.aggregate(F.collect_list("ratio").over(frame), F.lit(0.0),
+                                                   lambda acc, r: (acc + r) / 2))
+    summary = local.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("_m"),
+        F.max_by("_local", "_idx").alias("_last"),
+        F.min_by("ratio", "_idx").alias("_first"),
+    )
+    ordered = Window.orderBy("_pid")
+    first_ratio = F.first("_first").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    s0 = F.lit(previous).cast("double") if previous is not None else first_ratio
+    earlier = F.collect_list(F.struct("_m", "_last")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    # Folding the earlier partitions' (count, last) pairs in order gives the value carried in.
+    carried = summary.select(
+        "_pid",
+        F.aggregate(earlier, s0, lambda acc, q: acc * F.pow(F.lit(2.0), -q["_m"]) + q["_last"]).alias("_in"),
+    )
+    out = local.join(F.broadcast(carried), "_pid").withColumn(
+        "smoothed", F.col("_in") * F.pow(F.lit(2.0), -(F.col("_idx") + 1)) + F.col("_local")
+    )
+    return out.select("window_start", "ratio", "smoothed")
 
 
 def smoothed_hit_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None,
