@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cairn.functions.text import with_value
 
 # A log date is day_month_year_hour_minute, unpadded, e.g. 1_1_2015_3_1.
 DATE_FIELD_PATTERN = r"^[0-9]+_[0-9]+_[0-9]+_[0-9]+_[0-9]+$"
@@ -31,23 +30,22 @@ def finite_double(c: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
-def log_date(c: Column) -> Column:
-    """Parses ``d_M_yyyy_H_m`` into ``struct(year, month, day, hour, minute, ts)``.
+def log_date(text: Column, parts: Column) -> Column:
+    """``struct(year, month, day, hour, minute, ts)`` of a ``d_M_yyyy_H_m`` field.
 
-    ``ts`` is the UTC instant, seconds 0; it is null unless the five parts name a
-    real calendar minute. The integer parts come from the text itself, so month,
-    hour and year never depend on the session time zone.
+    ``parts`` must be ``split(text, "_")``, computed once by the caller. ``ts``
+    is the UTC instant, seconds 0; it is null unless the text is five
+    underscore-separated integers naming a real calendar minute. The integer
+    parts come from the text itself, so month, hour and year never depend on
+    the session time zone.
     """
-    def build(parts: Column) -> Column:
-        d, mo, y, h, mi = (F.get(parts, k).try_cast("int") for k in range(5))
-        return F.struct(
-            y.cast("bigint").alias("year"),
-            mo.cast("bigint").alias("month"),
-            d.cast("bigint").alias("day"),
-            h.cast("bigint").alias("hour"),
-            mi.cast("bigint").alias("minute"),
-            F.try_make_timestamp(y, mo, d, h, mi, F.lit(0), F.lit("UTC")).alias("ts"),
-        )
-
-    parsed = with_value(F.split(c, "_"), build)
-    return F.when(c.rlike(DATE_FIELD_PATTERN), with_value(parsed, lambda p: F.when(p["ts"].isNotNull(), p)))
+    d, mo, y, h, mi = (F.get(parts, k).try_cast("int") for k in range(5))
+    ts = F.when(text.rlike(DATE_FIELD_PATTERN), F.try_make_timestamp(y, mo, d, h, mi, F.lit(0), F.lit("UTC")))
+    return F.struct(
+        y.cast("bigint").alias("year"),
+        mo.cast("bigint").alias("month"),
+        d.cast("bigint").alias("day"),
+        h.cast("bigint").alias("hour"),
+        mi.cast("bigint").alias("minute"),
+        ts.alias("ts"),
+    )

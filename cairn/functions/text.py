@@ -7,7 +7,7 @@ form feed as a separator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that separate fields of log lines and tokens of posts.
@@ -30,15 +30,20 @@ def split_fields(c: Column | str) -> Column:
     return F.split(trim_ws(c), LOG_WHITESPACE_RUN)
 
 
-def with_value(value: Column, build) -> Column:
-    """Evaluates ``value`` once per row and passes it to ``build``.
+def parse_once(df: DataFrame, keep: list[str], staged: dict[str, Column], build) -> DataFrame:
+    """Computes each ``staged`` column once per row, then the fields ``build``
+    makes from them (a struct), as top-level columns next to ``keep``.
 
-    Catalyst does not share a sub-expression that several conditional
-    branches use, so a parser that refers to ``split(line)`` ten times would
-    split ten times. Binding the value as a lambda variable of a one-element
-    ``transform`` computes it once.
+    Catalyst does not share a sub-expression between conditional branches or
+    between a filter and a projection, so a parser that refers to
+    ``split(line)`` ten times would split ten times. Here the staged values are
+    projected first and the fields come from a one-row ``inline`` generator:
+    filters on the fields stay above it and no projection folds into it, while
+    everything remains generated code.
     """
-    return F.transform(F.array(value), build)[0]
+    staged_df = df.select(*keep, *[c.alias(n) for n, c in staged.items()])
+    row = build(*[F.col(n) for n in staged])
+    return staged_df.select(*keep, F.inline(F.array(row)))
 
 
 def tokens(c: Column | str, separators: str = LOG_WHITESPACE_RUN) -> Column:

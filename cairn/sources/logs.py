@@ -19,21 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.parse import ascii_digits_to_long, log_date
-from cairn.functions.text import plus_keywords, split_fields, with_value
+from cairn.functions.text import parse_once, plus_keywords, split_fields
 
 LINE_KEY = ["log_file", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(log_file, line_no)``.
-
-    Rows repeating an identifier are whole copies, so keeping any one line per
-    identifier is exact. Aggregating the line (rather than ``distinct``) keeps
-    the validation filters of later steps above the shuffle: parsing then runs
-    spread over all shuffle partitions, however few input splits there are,
-    while copies still merge map-side in the partial aggregation.
-    """
-    return lines.groupBy(*LINE_KEY).agg(F.max("line").alias("line"))
+    """One row per ``(log_file, line_no)``: rows repeating an identifier are
+    whole copies, so a hash ``distinct`` merges them map-side before one shuffle."""
+    return lines.select(*LINE_KEY, "line").distinct()
 
 
 # ---------------------------------------------------------------- listens
@@ -58,35 +52,36 @@ def _listen_fields(f: Column) -> Column:
 def parse_listen_lines(lines: DataFrame) -> DataFrame:
     """Adds typed listen fields and a rejection ``reason`` (null for good lines).
 
-    The line is split once; every field and check reads that one array.
+    Each line is split once; every field and check reads that one array.
     """
-    p = with_value(split_fields("line"), _listen_fields)
-    return lines.select("log_file", "line_no", "line", p.alias("p")).select(
-        "log_file", "line_no", "line", "p.*"
-    )
+    return parse_once(lines, [*LINE_KEY, "line"], {"_f": split_fields("line")}, _listen_fields)
 
 
 LISTEN_COLUMNS = ["log_file", "line_no", "user_id", "track_id", "n_local", "n_radio", "n_skip"]
 
 
 def load_listens(lines: DataFrame) -> DataFrame:
-    """Typed listens: one row per distinct well-formed line."""
-    parsed = parse_listen_lines(distinct_lines(lines)).where(F.col("reason").isNull())
-    return parsed.select(*LISTEN_COLUMNS)
+    """Typed listens: one row per distinct well-formed line.
+
+    Lines are parsed and filtered where they are read, and copies then merge
+    in a hash aggregation on the typed row (a copy is a whole-row repeat), so
+    malformed lines never reach the shuffle and no sort is needed.
+    """
+    return parse_listen_lines(lines).where(F.col("reason").isNull()).select(*LISTEN_COLUMNS).distinct()
 
 
 def rejected_listens(lines: DataFrame) -> DataFrame:
     """Quarantine output: every distinct malformed line with the first rule it breaks."""
-    bad = parse_listen_lines(distinct_lines(lines)).where(F.col("reason").isNotNull())
-    return bad.select("log_file", "line_no", "line", "reason")
+    bad = parse_listen_lines(lines).where(F.col("reason").isNotNull())
+    return bad.select("log_file", "line_no", "line", "reason").distinct()
 
 
 # ---------------------------------------------------------------- sales
 
-def _sale_fields(f: Column) -> Column:
-    date = log_date(F.get(f, 0))
+def _sale_fields(f: Column, d: Column) -> Column:
+    date = log_date(F.get(f, 0), d)
     price = ascii_digits_to_long(F.get(f, 2))
-    ok = (F.size(f) == 5) & (F.get(f, 0) != "") & date.isNotNull() & price.isNotNull()
+    ok = (F.size(f) == 5) & (F.get(f, 0) != "") & date["ts"].isNotNull() & price.isNotNull()
     return F.struct(
         F.coalesce(ok, F.lit(False)).alias("ok"),
         date.alias("date"),
@@ -99,8 +94,9 @@ def _sale_fields(f: Column) -> Column:
 
 def parse_sale_lines(lines: DataFrame) -> DataFrame:
     """Adds typed sale fields and ``ok`` (true for well-formed lines)."""
-    p = with_value(split_fields("line"), _sale_fields)
-    return lines.select("log_file", "line_no", "line", p.alias("p")).select("log_file", "line_no", "line", "p.*")
+    staged = lines.select(*LINE_KEY, "line", split_fields("line").alias("_f"))
+    staged = staged.select(*LINE_KEY, "line", "_f", F.split(F.get(F.col("_f"), 0), "_").alias("_d"))
+    return parse_once(staged, [*LINE_KEY, "line"], {"_f": F.col("_f"), "_d": F.col("_d")}, _sale_fields)
 
 
 SALE_COLUMNS = ["log_file", "line_no", "ts", "store", "price", "product", "category"]
@@ -112,7 +108,7 @@ def load_sales(lines: DataFrame, with_parts: bool = False) -> DataFrame:
     With ``with_parts`` the integer ``year`` and ``month`` of the date are kept
     too, for grouping without any time-zone conversion.
     """
-    return typed_sales(parse_sale_lines(distinct_lines(lines)).where("ok"), with_parts)
+    return typed_sales(parse_sale_lines(lines).where("ok"), with_parts).distinct()
 
 
 def typed_sales(parsed: DataFrame, with_parts: bool = False) -> DataFrame:
@@ -125,15 +121,14 @@ def typed_sales(parsed: DataFrame, with_parts: bool = False) -> DataFrame:
 
 
 def rejected_sales(lines: DataFrame) -> DataFrame:
-    return parse_sale_lines(distinct_lines(lines)).where(~F.col("ok")).select("log_file", "line_no", "line")
+    return parse_sale_lines(lines).where(~F.col("ok")).select("log_file", "line_no", "line").distinct()
 
 
 # ---------------------------------------------------------------- searches
 
-def _search_fields(f: Column) -> Column:
-    date = log_date(F.get(f, 0))
-    words = plus_keywords(F.get(f, 2))
-    ok = (F.size(f) == 3) & (F.get(f, 0) != "") & date.isNotNull() & (F.size(words) > 0)
+def _search_fields(f: Column, d: Column, words: Column) -> Column:
+    date = log_date(F.get(f, 0), d)
+    ok = (F.size(f) == 3) & (F.get(f, 0) != "") & date["ts"].isNotNull() & (F.size(words) > 0)
     return F.struct(
         F.coalesce(ok, F.lit(False)).alias("ok"),
         date.alias("date"),
@@ -145,8 +140,11 @@ def _search_fields(f: Column) -> Column:
 
 def parse_search_lines(lines: DataFrame) -> DataFrame:
     """Adds typed search fields, the keyword array and ``ok``."""
-    p = with_value(split_fields("line"), _search_fields)
-    return lines.select("log_file", "line_no", "line", p.alias("p")).select("log_file", "line_no", "line", "p.*")
+    staged = lines.select(*LINE_KEY, "line", split_fields("line").alias("_f"))
+    staged = staged.select(*LINE_KEY, "line", "_f", F.split(F.get(F.col("_f"), 0), "_").alias("_d"),
+                           plus_keywords(F.get(F.col("_f"), 2)).alias("_w"))
+    return parse_once(staged, [*LINE_KEY, "line"], {"_f": F.col("_f"), "_d": F.col("_d"), "_w": F.col("_w")},
+                      _search_fields)
 
 
 def load_searches(lines: DataFrame, with_parts: bool = False) -> DataFrame:
@@ -155,7 +153,7 @@ def load_searches(lines: DataFrame, with_parts: bool = False) -> DataFrame:
     ``words`` holds the keyword list; with ``with_parts`` the integer month,
     hour and minute of the date are kept for slotting.
     """
-    return typed_searches(parse_search_lines(distinct_lines(lines)).where("ok"), with_parts)
+    return typed_searches(parse_search_lines(lines).where("ok"), with_parts).distinct()
 
 
 def typed_searches(parsed: DataFrame, with_parts: bool = False) -> DataFrame:
@@ -169,4 +167,4 @@ def typed_searches(parsed: DataFrame, with_parts: bool = False) -> DataFrame:
 
 
 def rejected_searches(lines: DataFrame) -> DataFrame:
-    return parse_search_lines(distinct_lines(lines)).where(~F.col("ok")).select("log_file", "line_no", "line")
+    return parse_search_lines(lines).where(~F.col("ok")).select("log_file", "line_no", "line").distinct()

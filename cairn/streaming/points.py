@@ -4,11 +4,11 @@ per five-second window, and its running exponential average."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.parse import finite_double
-from cairn.functions.text import split_fields, trim_ws
+from cairn.functions.text import parse_once, split_fields
 from cairn.operators.ordering import ordered_partitions
 from cairn.plans.common import output_dir
 from cairn.sources.tables import read_table, stream_table
@@ -20,12 +20,15 @@ POINT_SCHEMA = "arrival_seq bigint, ts timestamp, x double, y double"
 REJECT_SCHEMA = "arrival_seq bigint, ts timestamp, source string, line string"
 
 
-def parse_points(rows: DataFrame) -> DataFrame:
-    """Adds ``x``, ``y`` and ``ok``: exactly two finite decimal numbers."""
-    f = split_fields("line")
+def _point_fields(f: Column) -> Column:
     x, y = finite_double(F.get(f, 0)), finite_double(F.get(f, 1))
-    ok = (trim_ws("line") != "") & (F.size(f) == 2) & x.isNotNull() & y.isNotNull()
-    return rows.withColumn("x", x).withColumn("y", y).withColumn("ok", F.coalesce(ok, F.lit(False)))
+    ok = (F.size(f) == 2) & (F.get(f, 0) != "") & x.isNotNull() & y.isNotNull()
+    return F.struct(x.alias("x"), y.alias("y"), F.coalesce(ok, F.lit(False)).alias("ok"))
+
+
+def parse_points(rows: DataFrame) -> DataFrame:
+    """Adds ``x``, ``y`` and ``ok``: exactly two finite decimal numbers (the line is split once)."""
+    return parse_once(rows, rows.columns, {"_f": split_fields("line")}, _point_fields)
 
 
 def inside(scale: float = 4.0) -> list:
