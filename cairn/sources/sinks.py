@@ -111,27 +111,29 @@ def _text_writable(c: Column) -> Column:
     return F.concat(head, data)
 
 
-def export_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value") -> None:
+def export_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value") -> str:
     """Writes ``(key BIGINT, value STRING)`` rows as uncompressed SequenceFiles
-    with ``LongWritable`` keys and ``Text`` values, replacing ``path``.
-
-    Keys and values are serialized JVM-side (8-byte big-endian keys, Hadoop
-    ``Text`` values) and the raw pairs are written through Hadoop's binary
-    SequenceFile output format, which records the declared key and value classes
-    in the file header. PySpark itself would write small integers as
-    ``IntWritable``, hence the raw route.
+    with ``LongWritable`` keys and ``Text`` values, as the next version
+    ``<path>/v<N>`` of the export; returns that folder.
+
+    A new export replaces the earlier ones for readers of the folder
+    (:func:`read_sequence_file` reads the newest committed version) without
+    removing anything. Keys and values are serialized JVM-side (8-byte
+    big-endian keys, Hadoop ``Text`` values) and the raw pairs are written
+    through Hadoop's binary SequenceFile output format, which records the
+    declared key and value classes in the file header. PySpark itself would
+    write small integers as ``IntWritable``, hence the raw route.
     """
     spark = df.sparkSession
-    fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+    versions = list_versions(spark, path)
+    target = f"{path.rstrip('/')}/v{(versions[-1] + 1) if versions else 1}"
     raw = df.select(
         F.unhex(F.lpad(F.hex(F.col(key).cast("bigint")), 16, "0")).alias("k"),
         _text_writable(F.col(value)).alias("v"),
     )
     pairs = raw.rdd.map(tuple)
     pairs.saveAsNewAPIHadoopFile(
-        path,
+        target,
         _SEQ_BINARY_FORMAT,
         keyClass="org.apache.hadoop.io.BytesWritable",
         valueClass="org.apache.hadoop.io.BytesWritable",
@@ -141,11 +143,15 @@ def export_sequence_file(df: DataFrame, path: str, key: str = "key", value: str
             "mapreduce.output.fileoutputformat.compress": "false",
         },
     )
+    return target
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
-    """Reads ``LongWritable``/``Text`` SequenceFiles back as ``(key, value)`` rows."""
+    """Reads ``LongWritable``/``Text`` SequenceFiles back as ``(key, value)``
+    rows: the newest version of an export folder, or ``path`` itself."""
+    versions = list_versions(spark, path)
+    target = f"{path.rstrip('/')}/v{versions[-1]}" if versions else path
     rdd = spark.sparkContext.sequenceFile(
-        path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
+        target, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
     )
     return spark.createDataFrame(rdd, "key bigint, value string")
