@@ -17,7 +17,7 @@ from cairn.operators.ordering import with_row_index
 
 # A right operand with at most this many cells is broadcast to the tasks of a
 # product; larger operands use a shuffle join on the inner index.
-BROADCAST_CELLS = 4_000_000
+BROADCAST_CELLS = 1_000_000
 
 
 def parse_rows(lines: DataFrame) -> DataFrame:

@@ -130,3 +130,14 @@ def test_plans_have_no_cartesian_products_or_python(spark, tiny, job):
     plan = _plan(job(spark, tiny))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_top_k_plans_limit_before_the_shuffle(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from cairn.operators.ordering import top_k_per_group
+
+    assert "TakeOrderedAndProject" in _plan(listening.top_ten_tracks(spark, tiny))
+    df = spark.range(1000).select((F.col("id") % 7).alias("w"), F.col("id").alias("n"))
+    plan = _plan(top_k_per_group(df, ["w"], [F.col("n").desc()], 10))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
