@@ -21,7 +21,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# DuckDB SQL fragments used by the reference queries of several modules.
+# DuckDB SQL fragments shared by the result statements of several modules.
 # Log white space (space, tab, CR, LF) for trim, and the field split pattern.
 SQL_WS = "E' \\t\\r\\n'"
 SQL_SPLIT = "'[ \\t\\r\\n]+'"

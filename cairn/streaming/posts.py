@@ -138,7 +138,7 @@ def trending_sliding(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      max_files_per_trigger)
 
 
-# DuckDB reference queries. A row is late when its ts is more than an hour
+# DuckDB statements of the results. A row is late when its ts is more than an hour
 # before the largest ts of all earlier arrivals.
 _POSTS_SQL = """_posts AS (SELECT DISTINCT ON (arrival_seq) arrival_seq, ts, author, value FROM post_stream),
   _tags AS (SELECT arrival_seq, ts, (k - 1)::BIGINT AS position, t[k] AS tag FROM (

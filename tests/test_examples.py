@@ -1,4 +1,4 @@
-"""The reference's literal examples and the edge cases of the semantic rules,
+"""Worked examples and the edge cases of the semantic rules,
 on small tables built here (all values are made up for the tests)."""
 
 from __future__ import annotations

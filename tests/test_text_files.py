@@ -1,4 +1,7 @@
-"""Line scans of raw text files: numbering, and the loaders on top of them."""
+"""Line scans of raw text files: numbering, and the loaders on top of them.
+
+The log lines written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
