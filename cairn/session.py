@@ -50,4 +50,7 @@ def durable(df: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle partition count, or its default parallelism when
+    the setting is not a number (some platforms use ``auto``)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(value) if str(value).isdigit() else spark.sparkContext.defaultParallelism
