@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cairn.functions.parse import signed_integer_to_long
 from cairn.functions.text import split_fields, trim_ws
 from cairn.operators.ordering import with_row_index
+from cairn.sources.tables import spread
 
 # A right operand with at most this many cells is broadcast to the tasks of a
 # product; larger operands use a shuffle join on the inner index.
@@ -37,7 +38,7 @@ def matrix_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Row numbers come from a distributed dense index over (matrix, line_no): a
     matrix may be most of the data, so no single task numbers a whole matrix.
     """
-    rows = parse_rows(lines.select("matrix_name", "line_no", "line").distinct())
+    rows = parse_rows(spread(lines).select("matrix_name", "line_no", "line").distinct())
     check = rows.groupBy("matrix_name").agg(
         F.bool_and("ok").alias("ok"),
         F.min(F.size("vals")).alias("lo"),

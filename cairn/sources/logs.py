@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.parse import ascii_digits_to_long, log_date
 from cairn.functions.text import parse_once, plus_keywords, split_fields
+from cairn.sources.tables import spread
 
 LINE_KEY = ["log_file", "line_no"]
 
@@ -54,7 +55,7 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
 
     Each line is split once; every field and check reads that one array.
     """
-    return parse_once(lines, [*LINE_KEY, "line"], {"_f": split_fields("line")}, _listen_fields)
+    return parse_once(spread(lines), [*LINE_KEY, "line"], {"_f": split_fields("line")}, _listen_fields)
 
 
 LISTEN_COLUMNS = ["log_file", "line_no", "user_id", "track_id", "n_local", "n_radio", "n_skip"]
@@ -94,7 +95,7 @@ def _sale_fields(f: Column, d: Column) -> Column:
 
 def parse_sale_lines(lines: DataFrame) -> DataFrame:
     """Adds typed sale fields and ``ok`` (true for well-formed lines)."""
-    staged = lines.select(*LINE_KEY, "line", split_fields("line").alias("_f"))
+    staged = spread(lines).select(*LINE_KEY, "line", split_fields("line").alias("_f"))
     staged = staged.select(*LINE_KEY, "line", "_f", F.split(F.get(F.col("_f"), 0), "_").alias("_d"))
     return parse_once(staged, [*LINE_KEY, "line"], {"_f": F.col("_f"), "_d": F.col("_d")}, _sale_fields)
 
@@ -140,7 +141,7 @@ def _search_fields(f: Column, d: Column, words: Column) -> Column:
 
 def parse_search_lines(lines: DataFrame) -> DataFrame:
     """Adds typed search fields, the keyword array and ``ok``."""
-    staged = lines.select(*LINE_KEY, "line", split_fields("line").alias("_f"))
+    staged = spread(lines).select(*LINE_KEY, "line", split_fields("line").alias("_f"))
     staged = staged.select(*LINE_KEY, "line", "_f", F.split(F.get(F.col("_f"), 0), "_").alias("_d"),
                            plus_keywords(F.get(F.col("_f"), 2)).alias("_w"))
     return parse_once(staged, [*LINE_KEY, "line"], {"_f": F.col("_f"), "_d": F.col("_d"), "_w": F.col("_w")},

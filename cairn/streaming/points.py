@@ -11,7 +11,7 @@ from cairn.functions.parse import finite_double
 from cairn.functions.text import parse_once, split_fields
 from cairn.operators.ordering import ordered_partitions
 from cairn.plans.common import output_dir
-from cairn.sources.tables import read_table, stream_table
+from cairn.sources.tables import read_table, spread, stream_table
 from cairn.streaming.ordered import new_rows, read_progress, write_progress
 from cairn.streaming.runner import BatchTables, run_batches
 from cairn.streaming.windows import WindowedJob
@@ -60,7 +60,7 @@ def stream_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over every distinct arrival (late ones too): four times the share of
     well-formed points inside the unit circle."""
-    rows = parse_points(read_table(spark, data_dir, "point_stream").distinct())
+    rows = parse_points(spread(read_table(spark, data_dir, "point_stream")).distinct())
     return rows.where("ok").agg(*inside())
 
 
