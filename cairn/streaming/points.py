@@ -39,7 +39,7 @@ def inside(scale: float = 4.0) -> list:
 
 
 def stream_points(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """Streams typed points into ``<out>/points`` and malformed lines into
     ``<out>/rejected``; late rows are kept. Resumes from its checkpoint."""
     out = output_dir(spark, out_dir, "stream_points")
@@ -53,7 +53,8 @@ def stream_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
         write_progress(tables, batch_id, rows, prev)
         rows.unpersist()
 
-    run_batches(stream_table(spark, data_dir, "point_stream", max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_batches(stream_table(spark, data_dir, "point_stream", max_files_per_trigger), handle, f"{out}/_checkpoint",
+                once=not continuous)
     return tables.all("points", POINT_SCHEMA)
 
 
@@ -82,12 +83,12 @@ def _ratio(windows: DataFrame) -> DataFrame:
 
 
 def windowed_hit_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """Per five-second window with a point: counts and four times the inside share."""
     out = output_dir(spark, out_dir, "windowed_hit_ratio")
     job = WindowedJob(spark, out, [], ["n_points", "n_inside"], WINDOW_STATE, _point_partials,
                       lambda w, b, t, c: _ratio(w), RATIO_SCHEMA)
-    return job.run(stream_table(spark, data_dir, "point_stream", max_files_per_trigger))
+    return job.run(stream_table(spark, data_dir, "point_stream", max_files_per_trigger), continuous)
 
 
 # Inside a partition, windows older than this many weigh less than 2^-64 in the
@@ -131,7 +132,7 @@ def smooth(ratios: DataFrame, previous: float | None, n_partitions: int | None =
 
 
 def smoothed_hit_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """The running exponential average of the window ratios; the last value is
     committed with each batch, so a restart continues the average."""
     out = output_dir(spark, out_dir, "smoothed_hit_ratio")
@@ -148,7 +149,7 @@ def smoothed_hit_ratio(spark: SparkSession, data_dir: str, out_dir: str | None =
         return res
 
     job = WindowedJob(spark, out, [], ["n_points", "n_inside"], WINDOW_STATE, _point_partials, close, SMOOTH_SCHEMA)
-    return job.run(stream_table(spark, data_dir, "point_stream", max_files_per_trigger))
+    return job.run(stream_table(spark, data_dir, "point_stream", max_files_per_trigger), continuous)
 
 
 _POINTS_SQL = """_pd AS (SELECT DISTINCT ON (arrival_seq) arrival_seq, ts, source, line FROM point_stream),

@@ -27,7 +27,7 @@ def hashtag_rows(posts: DataFrame) -> DataFrame:
 
 
 def _stateless(spark: SparkSession, data_dir: str, out: str, transform, schema: str,
-               max_files_per_trigger: int | None) -> DataFrame:
+               max_files_per_trigger: int | None, continuous: bool = False) -> DataFrame:
     tables = BatchTables(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -37,25 +37,26 @@ def _stateless(spark: SparkSession, data_dir: str, out: str, transform, schema:
         write_progress(tables, batch_id, rows, prev)
         rows.unpersist()
 
-    run_batches(stream_table(spark, data_dir, "post_stream", max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_batches(stream_table(spark, data_dir, "post_stream", max_files_per_trigger), handle, f"{out}/_checkpoint",
+                once=not continuous)
     return tables.all("rows", schema)
 
 
 def ingest_post_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """Ingests the post stream into ``<out>/rows``, each arrival once, late
     rows included; a stopped job resumes from its checkpoint without loss or
     duplicates."""
     out = output_dir(spark, out_dir, "ingest_post_stream")
     return _stateless(spark, data_dir, out, lambda rows: rows.select(*POST_COLUMNS), INGEST_SCHEMA,
-                      max_files_per_trigger)
+                      max_files_per_trigger, continuous)
 
 
 def extract_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """Streams one row per hashtag occurrence (late posts kept) into ``<out>/rows``."""
     out = output_dir(spark, out_dir, "extract_hashtags")
-    return _stateless(spark, data_dir, out, hashtag_rows, TAG_SCHEMA, max_files_per_trigger)
+    return _stateless(spark, data_dir, out, hashtag_rows, TAG_SCHEMA, max_files_per_trigger, continuous)
 
 
 def _all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,33 +110,34 @@ def _emit_top10(windows: DataFrame, batch_id: int, tables, commit: bool) -> Data
 
 
 def _windowed(spark: SparkSession, data_dir: str, out: str, length: str, slide: str | None, emit, schema: str,
-              max_files_per_trigger: int | None) -> DataFrame:
+              max_files_per_trigger: int | None, continuous: bool) -> DataFrame:
     job = WindowedJob(spark, out, ["tag"], ["n"], COUNT_STATE, _tag_partials(length, slide), emit, schema)
-    return job.run(stream_table(spark, data_dir, "post_stream", max_files_per_trigger))
+    return job.run(stream_table(spark, data_dir, "post_stream", max_files_per_trigger), continuous)
 
 
 def hashtag_counts_sliding(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """Tag counts per 30-second window sliding by 3 seconds, each window
     emitted once closed (late rows, one hour behind, are dropped)."""
     out = output_dir(spark, out_dir, "hashtag_counts_sliding")
     return _windowed(spark, data_dir, out, "30 seconds", "3 seconds", _emit_counts, COUNT_STATE,
-                     max_files_per_trigger)
+                     max_files_per_trigger, continuous)
 
 
 def trending_tumbling(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """The ten most frequent tags of every one-second window."""
     out = output_dir(spark, out_dir, "trending_tumbling")
-    return _windowed(spark, data_dir, out, "1 second", None, _emit_top10, TREND_SCHEMA, max_files_per_trigger)
+    return _windowed(spark, data_dir, out, "1 second", None, _emit_top10, TREND_SCHEMA, max_files_per_trigger,
+                     continuous)
 
 
 def trending_sliding(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """The ten most frequent tags of every 30-second window sliding by 3 seconds."""
     out = output_dir(spark, out_dir, "trending_sliding")
     return _windowed(spark, data_dir, out, "30 seconds", "3 seconds", _emit_top10, TREND_SCHEMA,
-                     max_files_per_trigger)
+                     max_files_per_trigger, continuous)
 
 
 # DuckDB statements of the results. A row is late when its ts is more than an hour

@@ -27,7 +27,7 @@ LATEST_SCHEMA = "topic string, payload string, seq bigint, n_published bigint"
 
 
 def latest_by_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """Keeps each topic's latest publish (null payloads included) as streaming
     aggregation state; each batch's changed topics are merged into the next
     version of ``<out>/latest``."""
@@ -42,8 +42,9 @@ def latest_by_topic(spark: SparkSession, data_dir: str, out_dir: str | None = No
         kept = current.join(changed.select("topic"), "topic", "left_anti")
         write_new_version(kept.unionByName(changed), f"{out}/latest")
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoint")
+    writer = writer.trigger(processingTime="1 second") if continuous else writer.trigger(availableNow=True)
+    query = writer.start()
     query.awaitTermination()
     return read_latest_version(spark, f"{out}/latest", LATEST_SCHEMA)
 
@@ -97,7 +98,7 @@ def deliver(subs: DataFrame, deliveries: DataFrame, batch: DataFrame) -> tuple[D
 
 
 def deliver_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """Streams the request log and maintains the delivery table; subscriptions
     and deliveries are committed per batch, so a restart neither loses nor
     repeats a delivery."""
@@ -111,7 +112,8 @@ def deliver_messages(spark: SparkSession, data_dir: str, out_dir: str | None = N
         tables.write("subscriptions", batch_id, subs_now)
         tables.write("deliveries", batch_id, dels_now)
 
-    run_batches(stream_table(spark, data_dir, "topic_log", max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_batches(stream_table(spark, data_dir, "topic_log", max_files_per_trigger), handle, f"{out}/_checkpoint",
+                once=not continuous)
     return tables.latest("deliveries", DELIVERY_SCHEMA)
 
 

@@ -65,8 +65,10 @@ class WindowedJob:
         merged.unpersist()
         rows.unpersist()
 
-    def run(self, stream: DataFrame) -> DataFrame:
-        run_batches(stream, self.handle, f"{self.out}/_checkpoint")
+    def run(self, stream: DataFrame, continuous: bool = False) -> DataFrame:
+        """Processes the available input and returns the result; with
+        ``continuous`` keeps running on new input (the call then blocks)."""
+        run_batches(stream, self.handle, f"{self.out}/_checkpoint", once=not continuous)
         return self.result()
 
     def result(self) -> DataFrame:
