@@ -106,24 +106,36 @@ def _checked(mutations: DataFrame) -> DataFrame:
     return mutations
 
 
-def _latest_delete(state: DataFrame, deletes: DataFrame) -> Column:
+def _latest_delete(state: DataFrame, deletes: DataFrame) -> DataFrame:
     """Joins the latest covering delete of each cell into ``state`` (as ``del_seq``).
 
     A delete covers every cell of its row, restricted to its family and to its
-    qualifier when they are not null. Deletes are reduced to one row per target
-    first, so each join has a unique key on the delete side.
+    qualifier when they are not null. Deletes are reduced to one row per row
+    key holding the latest whole-row delete and small maps from family,
+    qualifier and (family, qualifier) to their latest delete, so the store is
+    joined once, on its row key, whatever the kinds of delete.
     """
     fam, qual = F.col("family").isNull(), F.col("qualifier").isNull()
-    kinds = [
-        ("_d_row", ["table_name", "row_key"], fam & qual),
-        ("_d_fam", ["table_name", "row_key", "family"], ~fam & qual),
-        ("_d_qual", ["table_name", "row_key", "qualifier"], fam & ~qual),
-        ("_d_cell", CELL, ~fam & ~qual),
-    ]
-    for name, keys, cond in kinds:
-        d = deletes.where(cond).groupBy(*keys).agg(F.max("seq").alias(name))
-        state = state.join(d, keys, "left")
-    return state.withColumn("del_seq", F.greatest(*[F.col(n) for n, _, _ in kinds])).drop(*[n for n, _, _ in kinds])
+    targets = deletes.groupBy("table_name", "row_key", "family", "qualifier").agg(F.max("seq").alias("seq"))
+
+    def entries(cond: Column, key: Column) -> Column:
+        return F.map_from_entries(F.filter(F.collect_list(F.when(cond, F.struct(key.alias("k"), F.col("seq")))),
+                                           lambda e: e.isNotNull()))
+
+    per_row = targets.groupBy("table_name", "row_key").agg(
+        F.max(F.when(fam & qual, F.col("seq"))).alias("_d_row"),
+        entries(~fam & qual, F.col("family")).alias("_d_fam"),
+        entries(fam & ~qual, F.col("qualifier")).alias("_d_qual"),
+        entries(~fam & ~qual, F.struct("family", "qualifier")).alias("_d_cell"),
+    )
+    joined = state.join(per_row, ["table_name", "row_key"], "left")
+    del_seq = F.greatest(
+        F.col("_d_row"),
+        F.try_element_at("_d_fam", F.col("family")),
+        F.try_element_at("_d_qual", F.col("qualifier")),
+        F.try_element_at("_d_cell", F.struct("family", "qualifier")),
+    )
+    return joined.withColumn("del_seq", del_seq).drop("_d_row", "_d_fam", "_d_qual", "_d_cell")
 
 
 def apply_mutations(store: DataFrame, mutations: DataFrame) -> DataFrame:
