@@ -62,3 +62,24 @@ def test_stop_and_resume_matches_one_run(spark, tiny, out_dir, table, order, job
     expected = duck(tiny).sql(sql).fetchall()
     assert multiset(resumed.collect()) == multiset(expected)
     assert multiset(again.collect()) == multiset(expected)
+
+
+def test_late_rows_leave_windows_but_stay_in_totals(spark, out_dir):
+    from .builders import folder, ts
+
+    # Made-up posts: the third arrives 90 minutes behind the latest earlier arrival,
+    # the fourth only 30 minutes behind; the last repeats an arrival (a redelivery).
+    rows = [
+        (1, ts("2026-03-02 10:00:00"), "a", "#x hello"),
+        (2, ts("2026-03-02 12:00:00"), "b", "#x #y"),
+        (3, ts("2026-03-02 10:30:00"), "c", "#late"),
+        (4, ts("2026-03-02 11:30:00"), "d", "#x"),
+        (4, ts("2026-03-02 11:30:00"), "d", "#x"),
+    ]
+    d = folder(spark, {"post_stream": rows})
+    tumbling = {(r.window_start, r.tag): r.n for r in posts.trending_tumbling(spark, d, f"{out_dir}/t").collect()}
+    assert ("#late" not in {tag for _, tag in tumbling})
+    assert tumbling[(ts("2026-03-02 11:30:00"), "#x")] == 1
+    totals = {r.tag: r.n for r in posts.hashtag_totals(spark, d).collect()}
+    assert totals == {"#x": 3, "#y": 1, "#late": 1}
+    assert posts.ingest_post_stream(spark, d, f"{out_dir}/i").count() == 4
