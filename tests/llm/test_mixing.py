@@ -8,7 +8,7 @@ SCHEMA = "doc_id bigint, text string, source string, lang string, tokens string,
 
 
 def test_margins_meet_given_targets(spark):
-    rows = [(i, "word " * (1 + i % 7) + ("password" if i % 5 == 0 else ""), "big" if i % 10 else "small", "en" if i % 3 else None, "x", 1) for i in range(6000)]
+    rows = [(i, "word " * (1 + i % 11) + ("password" if i % 7 == 0 else ""), "big" if i % 10 else "small", "en" if i % 3 else None, "x", 1) for i in range(6000)]
     odd = [(7000, None, "big", "en", "x", 1), (7001, "", "big", "en", "x", 1), (None, "a b", None, "en", "x", 1), (1, rows[1][1], "big", "en", "x", 1)]
     share = lambda values: spark.createDataFrame(values, "value string, target double")
     targets = {
