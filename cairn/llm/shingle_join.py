@@ -188,21 +188,25 @@ def may_be_similar(similar: Similarity, a: str, b: str) -> Column:
     return apart * (100 + similar.percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - similar.percent)
 
 
-def cross_pairs(similar: Similarity):
-    """Members of common hashes -> pairs of different groups that may be similar. Rows come sorted by
-    hash and block; a run of equal ones is compared as a whole."""
+def cross_pairs(similar: Similarity, closest: bool):
+    """Members of common hashes -> pairs of different groups that may be similar; if ``closest``, only
+    each member with the closest of another group. Rows come sorted by hash and block; a run of
+    equal ones is compared as a whole."""
     names = ["hash", "low", "high"]
 
     def compare(run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         node, group, size, block = (np.asarray(run[name]) for name in ("node", "group", "size", "block"))
         bits = np.stack([np.asarray(run[name]) for name in SKETCH_NAMES], axis=1).view(np.uint64)
         found, one_block = [], run["low"][0].as_py() == run["high"][0].as_py()
-        for i in range(len(node) - 1):
-            rest = slice(i + 1, None)
+        for i in range(len(node)):
+            rest = slice(0 if closest else i + 1, None)
             apart = np.bitwise_count(bits[i] ^ bits[rest]).sum(axis=1)
             near = apart * (100 + similar.percent) <= (size[i] + size[rest]) * (100 - similar.percent)
             near &= (group[i] != group[rest]) & ((block[i] != block[rest]) | one_block)
-            found.append(np.stack((np.full(near.sum(), node[i]), node[rest][near])))
+            if closest and near.any():
+                near = [np.where(near, apart, 64 * SKETCH + 1).argmin()]
+            others = node[rest][near]
+            found.append(np.stack((np.full(len(others), node[i]), others)))
         both = np.concatenate(found, axis=1)
         return both.min(axis=0), both.max(axis=0)
 
@@ -290,6 +294,24 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similar: Similarity) -> Da
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify(similar), "a bigint, b bigint")
 
 
+def members_apart(common: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of all common hashes whose members are in different groups, sorted for ``cross_pairs``.
+
+    Of more than ``BLOCK`` members every two blocks are a run of their own, so that no task
+    compares more at once.
+    """
+    by_hash = Window.partitionBy("hash")
+    groups = components.withColumnRenamed("component", "group")
+    members = common.join(nodes.drop("doc_id"), "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    members = members.withColumns({"least": F.min("group").over(by_hash), "most": F.max("group").over(by_hash), "n": F.count("*").over(by_hash)})
+    blocks = F.ceil(F.col("n") / BLOCK).cast("bigint")
+    members = members.where("least <> most").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    members = members.select("hash", "low", "high", "node", "group", "size", "block", *SKETCH_NAMES)
+    return members.repartition("hash", "low", "high").sortWithinPartitions("hash", "low", "high")
+
+
 def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deletions: int | None = None) -> DataFrame:
     """Every document with the component of similar documents it belongs to.
 
@@ -325,21 +347,13 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deleti
     a, b = nodes.select(F.col("node").alias("a"), facts.alias("x")), nodes.select(F.col("node").alias("b"), facts.alias("y"))
     nearest = common.where("node <> first").groupBy(F.col("node").alias("a")).agg(F.mode("first").alias("b"))
     nearest = nearest.join(a, "a").join(b, "b").where(may_be_similar(similar, "x", "y")).select("a", "b")
-    stars = durable(similar_pairs(nearest, texts, similar))
+    links = durable(similar_pairs(nearest, texts, similar))
 
-    # Step 2: pairs of different groups under a common hash, large runs in blocks.
-    up = stars.select(F.col("a").alias("b"), F.col("b").alias("top"))
-    groups = stars.join(up, "b", "left").select(F.col("a").alias("node"), F.coalesce("top", "b").alias("group"))
-    members = common.join(nodes.drop("doc_id"), "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    members = members.withColumns({"least": F.min("group").over(by_hash), "most": F.max("group").over(by_hash), "n": F.count("*").over(by_hash)})
-    blocks = F.ceil(F.col("n") / BLOCK).cast("bigint")
-    members = members.where("least <> most").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    members = members.select("hash", "low", "high", "node", "group", "size", "block", *SKETCH_NAMES)
-    members = members.repartition("hash", "low", "high").sortWithinPartitions("hash", "low", "high")
-    others = members.mapInArrow(cross_pairs(similar), "a bigint, b bigint").distinct()
-    links = durable(stars.union(similar_pairs(others, texts, similar)))
+    # Step 2: pairs of different groups under a common hash; first the closest ones, which leaves few groups to tell apart.
+    for closest in (True, False):
+        members = members_apart(common, nodes, connected_components(links))
+        pairs = members.mapInArrow(cross_pairs(similar, closest), "a bigint, b bigint").distinct()
+        links = durable(links.union(similar_pairs(pairs, texts, similar)).distinct())
 
     components = connected_components(links)
     degrees = links.union(links.select("b", "a")).toDF("node", "other").groupBy("node").agg(F.count("*").alias("links"))
