@@ -30,7 +30,7 @@ from cairn.session import durable
 BAND_GROWTH = 1.25
 #: The chance that a shingle of a text is also in an unrelated one, and the cost of a candidate pair
 #: against that of a hash; together they decide where one-deletion neighbourhoods pay.
-SHARED, PAIR_COST = 0.05, 20.0
+SHARED, PAIR_COST = 0.05, 0.1
 #: Members of a common hash that are compared in one task at most.
 BLOCK = 2048
 #: Words of 64 bits in a sketch, and bits of a shingle's hash within a text.
