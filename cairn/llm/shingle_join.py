@@ -8,18 +8,19 @@ sets with a common hash are candidates. The allocation is chosen per band by exp
 
 Equal sets are one node throughout. Candidates are compared in two steps: every node with
 the node it shares most segments with, which joins up groups of copies, and then only pairs
-of different groups, by bit sketches that never exclude a similar pair. What remains is
+of different groups, by sketches that never exclude a similar pair. What remains is
 verified on the texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
@@ -31,10 +32,12 @@ BAND_GROWTH = 1.25
 #: The chance that a shingle of a text is also in an unrelated one, and the cost of a candidate pair
 #: against that of a hash; together they decide where one-deletion neighbourhoods pay.
 SHARED, PAIR_COST = 0.05, 0.1
+#: Numbers of segments beyond those needed that an allocation may have.
+SPARE_SEGMENTS = (1, 2, 3, 5, 8, 12)
 #: Members of a common hash that are compared in one task at most.
 BLOCK = 2048
-#: Words of 64 bits in a sketch, and bits of a shingle's hash within a text.
-SKETCH, HASH_BITS = 4, 48
+#: Bins of a sketch, which counts a set's shingles by their hashes, and bits of a shingle's hash within a text.
+BINS, HASH_BITS = 256, 48
 #: Bits of the filter that keeps texts no pair needs from being shuffled.
 FILTER_BITS = 1 << 26
 
@@ -50,6 +53,10 @@ class Similarity:
         """How many shingles two similar sets can differ in, given the smaller size."""
         return smaller * (100 - self.percent) // self.percent
 
+    def allows(self, apart, sizes):
+        """Whether sets of these summed sizes can be similar if they differ in so many shingles."""
+        return apart * (100 + self.percent) <= sizes * (100 - self.percent)
+
     def holds(self, both, a, b):
         return 100 * both >= self.percent * (a + b - both)
 
@@ -84,19 +91,21 @@ def describe(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, shingles, bounds in shingle_sets(batch.column(1), words):
-                sketch = np.zeros((end - begin, 64 * SKETCH), bool)
                 docs = np.repeat(np.arange(end - begin), np.diff(bounds))
-                odd = np.bincount(docs * 64 * SKETCH + (mix(shingles) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=sketch.size) & 1
-                bits = np.packbits(odd.astype(bool).reshape(sketch.shape), axis=1).view(np.int64)
+                bins = docs * BINS + (mix(shingles) % np.uint64(BINS)).astype(np.int64)
+                counts = np.minimum(np.bincount(bins, minlength=(end - begin) * BINS), 255).astype(np.uint8)
+                places = np.arange(end - begin + 1, dtype=np.int32) * BINS
+                sketch = pa.Array.from_buffers(pa.binary(), end - begin, [None, pa.py_buffer(places), pa.py_buffer(counts)])
                 yield pa.record_batch(
-                    [batch.column(0).slice(begin, end - begin), pa.array(np.diff(bounds)), pa.array(node_ids(shingles, bounds)), *map(pa.array, bits.T.copy())],
-                    names=["doc_id", "size", "node", *SKETCH_NAMES],
+                    [batch.column(0).slice(begin, end - begin), pa.array(np.diff(bounds)), pa.array(node_ids(shingles, bounds)), sketch],
+                    names=["doc_id", "size", "node", "sketch"],
                 )
 
     return run
 
 
-SKETCH_NAMES = [f"bits{i}" for i in range(SKETCH)]
+def sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
 
 
 @dataclass
@@ -106,6 +115,7 @@ class Allocation:
     starts: np.ndarray
     segments: np.ndarray
     deletions: np.ndarray
+    spare: np.ndarray
 
 
 def band_starts(largest: int) -> np.ndarray:
@@ -115,23 +125,34 @@ def band_starts(largest: int) -> np.ndarray:
     return np.array(starts)
 
 
+def at_least(k: int, mean: np.ndarray) -> np.ndarray:
+    """The chance that a Poisson variable is ``k`` or more."""
+    return np.clip(1 - sum(np.exp(-mean) * mean**i / math.factorial(i) for i in range(k)), 0, 1)
+
+
 def allocate(similar: Similarity, sets_by_size: dict[int, int], deletions: int | None = None) -> Allocation:
-    """Chooses per band between whole segments and half as many with one-deletion neighbourhoods.
+    """Chooses per band between whole segments and half as many with one-deletion neighbourhoods, and how
+    many segments more than needed there are.
 
-    ``deletions`` forces a choice. One more segment than needed lets empty ones be left out.
+    With ``spare`` more, similar sets agree in ``spare`` + 1 segments, so that agreement on empty
+    ones counts only for sets with more than ``spare`` of them. The costs are those of hashes, of pairs that
+    share a segment by chance, and of pairs that share an empty one. ``deletions`` forces a choice.
     """
     starts = band_starts(max(sets_by_size, default=1))
     apart = similar.most_apart(np.append(starts[1:], starts[-1] + 1) - 1)
     sizes = np.array(list(sets_by_size), np.int64)
     counts = np.bincount(np.searchsorted(starts, sizes, "right") - 1, [*sets_by_size.values()], len(starts)) if len(sizes) else np.zeros(len(starts))
+    options = [(d, spare) for d in ((0, 1) if deletions is None else (deletions,)) for spare in SPARE_SEGMENTS]
     costs = []
-    for d in (0, 1):
-        segments = apart // (d + 1) + 2
+    for d, spare in options:
+        segments = apart // (d + 1) + 1 + spare
         members = starts / segments
         hashes = segments + d * starts
-        costs.append(counts * hashes + PAIR_COST * counts**2 * hashes * SHARED ** np.maximum(members - d, 0))
-    chosen = (costs[1] < costs[0]).astype(int) if deletions is None else np.full(len(starts), deletions)
-    return Allocation(starts, apart // (chosen + 1) + 2, chosen)
+        empty = 1 - at_least(d + 1, members)
+        filed = counts * empty * at_least(spare, segments * empty)
+        costs.append(counts * hashes + PAIR_COST * (counts**2 * hashes * SHARED ** np.maximum(members - d, 0) + segments * filed**2))
+    chosen = np.array(options)[np.argmin(costs, axis=0)]
+    return Allocation(starts, apart // (chosen[:, 0] + 1) + 1 + chosen[:, 1], chosen[:, 0], chosen[:, 1])
 
 
 def segment_hashes(shingles: np.ndarray, bounds: np.ndarray, similar: Similarity, plan: Allocation) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +178,7 @@ def segment_hashes(shingles: np.ndarray, bounds: np.ndarray, similar: Similarity
         loose = plan.deletions[band]
         small = members <= loose[owner]
         # Agreement on empty subsets only counts for sets with several segments that can be empty.
-        several = np.bincount(owner, small, len(own)) >= 2
+        several = np.bincount(owner, small, len(own)) > plan.spare[band]
         whole = (members > 0) | several[owner]
         hashes.append(mix(subsets[whole] ^ name[whole]))
         owners.append(own[owner[whole]])
@@ -182,10 +203,18 @@ def file_sets(similar: Similarity, plan: Allocation):
     return run
 
 
-def may_be_similar(similar: Similarity, a: str, b: str) -> Column:
-    """False only for pairs whose sketches differ in more bits than similar sets can in shingles."""
-    apart = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in SKETCH_NAMES), F.lit(0))
-    return apart * (100 + similar.percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - similar.percent)
+def drop_unlike(similar: Similarity):
+    """Pairs with their sizes and sketches -> those that may be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 1 << 15):
+                part = batch.slice(begin, 1 << 15)
+                apart = np.abs(sketches(part["sketch_a"]) - sketches(part["sketch_b"])).sum(axis=1)
+                good = similar.allows(apart, np.asarray(part["size_a"]) + np.asarray(part["size_b"]))
+                yield part.select(["a", "b"]).filter(pa.array(good))
+
+    return run
 
 
 def cross_pairs(similar: Similarity, closest: bool):
@@ -196,16 +225,21 @@ def cross_pairs(similar: Similarity, closest: bool):
 
     def compare(run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         node, group, size, block = (np.asarray(run[name]) for name in ("node", "group", "size", "block"))
-        bits = np.stack([np.asarray(run[name]) for name in SKETCH_NAMES], axis=1).view(np.uint64)
+        counts = sketches(run["sketch"])
+        parity = np.packbits((counts & 1).astype(bool), axis=1).view(np.uint64)
         found, one_block = [], run["low"][0].as_py() == run["high"][0].as_py()
         for i in range(len(node)):
             rest = slice(0 if closest else i + 1, None)
-            apart = np.bitwise_count(bits[i] ^ bits[rest]).sum(axis=1)
-            near = apart * (100 + similar.percent) <= (size[i] + size[rest]) * (100 - similar.percent)
+            # Whether bins hold odd or even numbers is quick to compare, and rules most pairs out.
+            near = similar.allows(np.bitwise_count(parity[i] ^ parity[rest]).sum(axis=1), size[i] + size[rest])
             near &= (group[i] != group[rest]) & ((block[i] != block[rest]) | one_block)
-            if closest and near.any():
-                near = [np.where(near, apart, 64 * SKETCH + 1).argmin()]
-            others = node[rest][near]
+            near = np.flatnonzero(near) + rest.start
+            apart = np.abs(counts[i] - counts[near]).sum(axis=1)
+            good = similar.allows(apart, size[i] + size[near])
+            near, apart = near[good], apart[good]
+            if closest and len(near):
+                near = near[[apart.argmin()]]
+            others = node[near]
             found.append(np.stack((np.full(len(others), node[i]), others)))
         both = np.concatenate(found, axis=1)
         return both.min(axis=0), both.max(axis=0)
@@ -302,13 +336,13 @@ def members_apart(common: DataFrame, nodes: DataFrame, components: DataFrame) ->
     """
     by_hash = Window.partitionBy("hash")
     groups = components.withColumnRenamed("component", "group")
-    members = common.join(nodes.drop("doc_id"), "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    members = common.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     members = members.withColumns({"least": F.min("group").over(by_hash), "most": F.max("group").over(by_hash), "n": F.count("*").over(by_hash)})
     blocks = F.ceil(F.col("n") / BLOCK).cast("bigint")
-    members = members.where("least <> most").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
+    members = members.where("least <> most").join(nodes.drop("doc_id"), "node").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    members = members.select("hash", "low", "high", "node", "group", "size", "block", *SKETCH_NAMES)
+    members = members.select("hash", "low", "high", "node", "group", "size", "block", "sketch")
     return members.repartition("hash", "low", "high").sortWithinPartitions("hash", "low", "high")
 
 
@@ -328,10 +362,9 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deleti
     """
     similar = Similarity(words, percent)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    fields = ", ".join(f"{name} bigint" for name in ("doc_id", "size", "node", *SKETCH_NAMES))
-    sets = durable(documents.mapInArrow(describe(words), fields))
+    sets = durable(documents.mapInArrow(describe(words), "doc_id bigint, size bigint, node bigint, sketch binary"))
     filled = sets.where("size > 0")
-    nodes = durable(filled.groupBy("node", "size", *SKETCH_NAMES).agg(F.min("doc_id").alias("doc_id")))
+    nodes = durable(filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     sizes = {row["size"]: row["count"] for row in nodes.groupBy("size").count().toLocalIterator()}
     plan = allocate(similar, sizes, deletions)
 
@@ -343,10 +376,9 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deleti
     # Step 1: each node with the one it shares most segments with.
     owners = common.select("node").distinct().join(nodes, "node").select("node", "doc_id")
     texts = durable(needed_texts(documents, owners))
-    facts = F.struct("size", *SKETCH_NAMES)
-    a, b = nodes.select(F.col("node").alias("a"), facts.alias("x")), nodes.select(F.col("node").alias("b"), facts.alias("y"))
+    a, b = (nodes.select("node", "size", "sketch").toDF(x, f"size_{x}", f"sketch_{x}") for x in "ab")
     nearest = common.where("node <> first").groupBy(F.col("node").alias("a")).agg(F.mode("first").alias("b"))
-    nearest = nearest.join(a, "a").join(b, "b").where(may_be_similar(similar, "x", "y")).select("a", "b")
+    nearest = nearest.join(a, "a").join(b, "b").mapInArrow(drop_unlike(similar), "a bigint, b bigint")
     links = durable(similar_pairs(nearest, texts, similar))
 
     # Step 2: pairs of different groups under a common hash; first the closest ones, which leaves few groups to tell apart.
