@@ -39,12 +39,15 @@ def current_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
         # The newest change folded into the base; removed products leave no row,
         # so the watermark is kept beside the table.
         mark = spark.read.parquet(f"{base_dir}/v{versions[-1]}_mark").first()["max_change_id"]
-        merged = ops.current_catalogue(changes.where(F.col("change_id") > mark), base)
+        newer = changes if mark is None else changes.where(F.col("change_id") > mark)
+        merged = ops.current_catalogue(newer, base)
     else:
+        mark = None
         merged = ops.current_catalogue(changes)
-    n, res = write_new_version(merged, base_dir)
-    changes.agg(F.max("change_id").alias("max_change_id")).write.mode("overwrite").parquet(f"{base_dir}/v{n}_mark")
-    return res
+    # The mark never falls, and is there before the version that needs it: a version counts once it is whole.
+    highest = F.greatest(F.max("change_id"), F.lit(mark).cast("bigint")).alias("max_change_id")
+    changes.agg(highest).write.mode("overwrite").parquet(f"{base_dir}/v{versions[-1] + 1 if versions else 1}_mark")
+    return write_new_version(merged, base_dir)[1]
 
 
 def products_in_price_range(spark: SparkSession, data_dir: str, lo: float = 5.0, hi: float = 100.0) -> DataFrame:

@@ -26,14 +26,25 @@ def read_progress(tables: BatchTables, batch_id: int) -> tuple[int | None, dt.da
     return (row.max_seq, row.max_ts) if row else (None, None)
 
 
-def new_rows(batch: DataFrame, max_seq: int | None, key: str = "arrival_seq") -> DataFrame:
-    """The batch without redeliveries: one row per key, none already seen.
+def new_rows(batch: DataFrame, tables: BatchTables, batch_id: int, max_seq: int | None, in_order: bool = False,
+             key: str = "arrival_seq") -> DataFrame:
+    """The batch without redeliveries: one row per key, none that an earlier batch had.
 
-    Redeliveries are whole copies of a row, so ``distinct`` removes them with a
-    hash aggregation.
+    Redeliveries are whole copies of a row, so ``distinct`` removes them within a batch. Files
+    may come in any order: a row below the largest key seen is dropped only if its own key was seen. Jobs
+    whose windows close as rows arrive (``in_order``) can't take such a row any more, and fail.
     """
     rows = batch.distinct()
-    return rows if max_seq is None else rows.where(F.col(key) > F.lit(max_seq))
+    if max_seq is None:
+        return rows
+    behind = rows.where(F.col(key) <= F.lit(max_seq))
+    first = behind.agg(F.min(key)).first()[0]
+    if first is None:
+        return rows
+    seen = tables.all("seen", f"{key} bigint", before=batch_id).where(F.col(key) >= F.lit(first))
+    if in_order and not behind.join(seen, key, "left_anti").isEmpty():
+        raise ValueError(f"rows with a {key} of up to {max_seq} arrived after later ones; deliver files in order")
+    return rows.join(seen, key, "left_anti")
 
 
 def with_lateness(rows: DataFrame, prev_max_ts: dt.datetime | None, delay_seconds: int,
@@ -54,5 +65,6 @@ def write_progress(tables: BatchTables, batch_id: int, rows: DataFrame, prev: tu
     seqs = [v for v in (prev_seq, agg.s) if v is not None]
     tss = [v for v in (prev_ts, agg.t) if v is not None]
     rec = (max(seqs) if seqs else None, max(tss) if tss else None)
+    tables.write("seen", batch_id, rows.select(key))
     tables.write("progress", batch_id, rows.sparkSession.createDataFrame([rec], PROGRESS_SCHEMA))
     return rec[1]

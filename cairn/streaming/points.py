@@ -47,7 +47,7 @@ def stream_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = read_progress(tables, batch_id)
-        rows = parse_points(new_rows(batch, prev[0])).persist()
+        rows = parse_points(new_rows(batch, tables, batch_id, prev[0])).persist()
         tables.write("points", batch_id, rows.where("ok").select("arrival_seq", "ts", "x", "y"))
         tables.write("rejected", batch_id, rows.where(~F.col("ok")).select("arrival_seq", "ts", "source", "line"))
         write_progress(tables, batch_id, rows, prev)

@@ -32,7 +32,7 @@ def _stateless(spark: SparkSession, data_dir: str, out: str, transform, schema:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = read_progress(tables, batch_id)
-        rows = new_rows(batch, prev[0]).persist()
+        rows = new_rows(batch, tables, batch_id, prev[0]).persist()
         tables.write("rows", batch_id, transform(rows))
         write_progress(tables, batch_id, rows, prev)
         rows.unpersist()

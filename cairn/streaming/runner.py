@@ -48,9 +48,9 @@ class BatchTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name, ids[-1]))
 
-    def all(self, name: str, schema: str) -> DataFrame:
-        """The union of every batch's rows of an append-only output."""
-        ids = self.batches(name)
+    def all(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+        """The union of the rows that every batch (earlier than ``before``) appended."""
+        ids = [b for b in self.batches(name) if before is None or b < before]
         if not ids:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.path(name, b) for b in ids])

@@ -49,7 +49,7 @@ class WindowedJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         prev = read_progress(self.tables, batch_id)
-        rows = new_rows(batch, prev[0]).persist()
+        rows = new_rows(batch, self.tables, batch_id, prev[0], in_order=True).persist()
         on_time = with_lateness(rows, prev[1], self.delay).where(~F.col("late"))
         part = self.partials(on_time)
         state = self.tables.latest("open", self.state_schema, before=batch_id)
