@@ -60,11 +60,14 @@ THIS SOFTWARE."""
 FULL_TEXTS = {"MIT": [MIT, MIT.removeprefix("MIT License")], "ISC": [ISC, ISC.removeprefix("ISC License")]}
 
 
+def has_notice(text: Column) -> Column:
+    return text.contains("copyright") | text.contains("(c)") | text.contains("©") | text.contains("rights")
+
+
 def plain_words(text: Column) -> Column:
-    """Lower-case words without punctuation and copyright lines, a blank between each two."""
-    noticed = F.lower(text).rlike(r"copyright|\(c\)|©|rights")
-    text = F.when(noticed, F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text)
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " "))
+    """The words of a lower-case text without punctuation and copyright lines, a blank between each two."""
+    text = F.when(has_notice(text), F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text)
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]++", " "))
 
 
 def usual_spelling(words: Column) -> Column:
@@ -83,7 +86,7 @@ def known_licenses(spark: SparkSession, texts: dict[str, list[str]] | None = Non
     if texts is None:
         texts = {name: NOTICES.get(name, []) + FULL_TEXTS.get(name, []) for name in {**NOTICES, **FULL_TEXTS}}
     rows = spark.createDataFrame([(name, text) for name, own in texts.items() for text in own], "license_id string, text string")
-    words = plain_words(F.col("text"))
+    words = plain_words(F.lower("text"))
     return rows.select("license_id", digest(words).alias("digest"), F.length(words).alias("size"))
 
 
@@ -104,7 +107,10 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     parts = F.transform(F.array_distinct(F.concat(F.array("text"), paragraphs, lines)), lambda x: F.struct(x.alias("text"), (x == F.col("text")).alias("whole")))
     units = (
         documents.where(F.length("text") >= least)
+        .select("doc_id", F.lower("text").alias("text"))
         .select("doc_id", F.explode(F.filter(parts, lambda x: F.length(x["text"]) >= least)).alias("part"))
+        # A part with more letters than any licence is none, unless copyright lines go first; counting stops there.
+        .where((F.length("part.text") <= most) | ~F.col("part.text").rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{most + 1}}}+") | has_notice(F.col("part.text")))
         .select("doc_id", "part.whole", plain_words(F.col("part.text")).alias("words"))
         .where(F.length("words").between(max(least, 1), most))
         .select("doc_id", "whole", digest(F.col("words")).alias("digest"))
