@@ -257,10 +257,11 @@ def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
 
 
 def labelled_documents(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the toxic label of those that grammars may be fitted to; a fifth is held out."""
+    """A bounded sample of labelled documents that grammars may be fitted to; a fifth of the labels is held out."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     labels = labels.where((crc_remainder(F.col("doc_id"), 5) != 0) & F.col("toxic").isNotNull())
-    return documents.select("doc_id", "text").join(labels, "doc_id")
+    # The sample is bounded, so it goes to the documents; their texts need no shuffle.
+    return documents.select("doc_id", "text").join(F.broadcast(labelled_sample(labels, "toxic", "doc_id", TEXTS_PER_CLASS)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
