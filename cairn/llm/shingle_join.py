@@ -5,6 +5,8 @@ so when the universe of shingles is cut into more than H segments, the sets agre
 them (or in half as many segments, when those may differ by one shingle). Each segment's
 subset is hashed, and where the allocation says so its subsets without one shingle too;
 sets with a common hash are candidates. The allocation is chosen per band by expected cost.
+With more segments than needed, each set leaves out those whose shingles are all common in the
+corpus, so that passages which many texts share don't make candidates.
 
 Equal sets are one node throughout. Candidates are compared in two steps: every node with
 the node it shares most segments with, which joins up groups of copies, and then only pairs
@@ -14,12 +16,12 @@ verified on the texts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +31,13 @@ from cairn.session import durable
 
 #: A size band ends where sizes are this many times those at its start.
 BAND_GROWTH = 1.25
-#: The chance that a shingle of a text is also in an unrelated one, and the cost of a candidate pair
-#: against that of a hash; together they decide where one-deletion neighbourhoods pay.
-SHARED, PAIR_COST = 0.05, 0.1
-#: Numbers of segments beyond those needed that an allocation may have.
-SPARE_SEGMENTS = (1, 2, 3, 5, 8, 12)
+#: The chance that a shingle of a text is also in an unrelated one, the share of a text that passages common to
+#: many texts may make up, and the cost of a candidate pair against that of a hash; together they decide the allocation.
+SHARED, PASSAGES, PAIR_COST = 0.05, 0.3, 0.1
+#: Segments beyond those needed that an allocation may have, as shares of the shingles that similar sets can differ in.
+SPARE_SHARES = (0, 0.1, 0.2, 0.3, 0.5, 0.8)
+#: Cells of the table that counts the corpus's shingles by their hashes, and how many of them make a row.
+CELLS, CELLS_A_ROW = 1 << 23, 1 << 14
 #: Members of a common hash that are compared in one task at most.
 BLOCK = 2048
 #: Bins of a sketch, which counts a set's shingles by their hashes, and bits of a shingle's hash within a text.
@@ -80,17 +84,66 @@ def sum_runs(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def take_sets(shingles: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles and bounds of some of the sets."""
+    sizes = np.diff(bounds)[rows]
+    new = np.concatenate(([0], np.cumsum(sizes)))
+    return shingles[np.arange(new[-1]) + np.repeat(bounds[rows] - new[:-1], sizes)], new
+
+
 def node_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A 64-bit identity of each set."""
     return mix(sum_runs(mix(shingles), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(CELLS - 1)).astype(np.int64)
+
+
+def pack(counts: np.ndarray) -> bytes:
+    """Compresses counts, all lowest bytes first, as most of the others are zero."""
+    return pa.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, CELLS_A_ROW * 4, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def count_rows(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Parts of the count table as rows: no doc_id, the part's number as size, its compressed counts as sketch."""
+    packed = [pack(part) for part in counts.values()]
+    columns = [pa.nulls(len(counts), pa.int64()), pa.array(list(counts), pa.int64()), pa.nulls(len(counts), pa.int64()), pa.array(packed, pa.binary())]
+    return pa.record_batch(columns, names=["doc_id", "size", "node", "sketch"])
+
+
+def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums the rows of the same part of the count table."""
+    total = {}
+    for batch in batches:
+        for part, packed in zip(batch["size"].to_pylist(), batch["sketch"], strict=True):
+            counts = unpack(packed.as_buffer())
+            total[part] = total[part] + counts if part in total else counts
+    if total:
+        yield count_rows(total)
+
+
+def commonness(counted: DataFrame) -> np.ndarray:
+    """How common the shingles of each cell are, as a logarithm in a byte; its size is fixed."""
+    table = np.zeros((CELLS // CELLS_A_ROW, CELLS_A_ROW), np.uint8)
+    for row in counted.repartition("size").mapInArrow(add_counts, counted.schema).toLocalIterator():
+        table[row["size"]] = np.log2(unpack(row["sketch"]) + 1.0) * 7
+    return table.ravel()
+
+
 def describe(words: int):
-    """doc_id, text -> doc_id, size, node and sketch of the text's set."""
+    """doc_id, text -> doc_id, size, node and sketch of the text's set; then, without a doc_id, the counts of all shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for begin, end, shingles, bounds in shingle_sets(batch.column(1), words):
+                np.add.at(seen, cells(shingles), np.uint32(1))
                 docs = np.repeat(np.arange(end - begin), np.diff(bounds))
                 bins = docs * BINS + (mix(shingles) % np.uint64(BINS)).astype(np.int64)
                 counts = np.minimum(np.bincount(bins, minlength=(end - begin) * BINS), 255).astype(np.uint8)
@@ -100,6 +153,8 @@ def describe(words: int):
                     [batch.column(0).slice(begin, end - begin), pa.array(np.diff(bounds)), pa.array(node_ids(shingles, bounds)), sketch],
                     names=["doc_id", "size", "node", "sketch"],
                 )
+        if seen.any():
+            yield count_rows(dict(enumerate(seen.reshape(-1, CELLS_A_ROW))))
 
     return run
 
@@ -125,38 +180,43 @@ def band_starts(largest: int) -> np.ndarray:
     return np.array(starts)
 
 
-def at_least(k: int, mean: np.ndarray) -> np.ndarray:
-    """The chance that a Poisson variable is ``k`` or more."""
-    return np.clip(1 - sum(np.exp(-mean) * mean**i / math.factorial(i) for i in range(k)), 0, 1)
-
-
 def allocate(similar: Similarity, sets_by_size: dict[int, int], deletions: int | None = None) -> Allocation:
     """Chooses per band between whole segments and half as many with one-deletion neighbourhoods, and how
     many segments more than needed there are.
 
-    With ``spare`` more, similar sets agree in ``spare`` + 1 segments, so that agreement on empty
-    ones counts only for sets with more than ``spare`` of them. The costs are those of hashes, of pairs that
-    share a segment by chance, and of pairs that share an empty one. ``deletions`` forces a choice.
+    With ``spare`` more, similar sets agree in ``spare`` + 1 segments, so that each set can leave out its
+    ``spare`` most common ones. With neighbourhoods, agreement on empty segments counts only for sets
+    with more than ``spare`` of them. The costs are those of hashes, of pairs that share a
+    segment by chance, and of pairs that share an empty or common one. ``deletions`` forces a choice.
     """
     starts = band_starts(max(sets_by_size, default=1))
     apart = similar.most_apart(np.append(starts[1:], starts[-1] + 1) - 1)
     sizes = np.array(list(sets_by_size), np.int64)
     counts = np.bincount(np.searchsorted(starts, sizes, "right") - 1, [*sets_by_size.values()], len(starts)) if len(sizes) else np.zeros(len(starts))
-    options = [(d, spare) for d in ((0, 1) if deletions is None else (deletions,)) for spare in SPARE_SEGMENTS]
-    costs = []
-    for d, spare in options:
-        segments = apart // (d + 1) + 1 + spare
-        members = starts / segments
-        hashes = segments + d * starts
-        empty = 1 - at_least(d + 1, members)
-        filed = counts * empty * at_least(spare, segments * empty)
-        costs.append(counts * hashes + PAIR_COST * (counts**2 * hashes * SHARED ** np.maximum(members - d, 0) + segments * filed**2))
-    chosen = np.array(options)[np.argmin(costs, axis=0)]
-    return Allocation(starts, apart // (chosen[:, 0] + 1) + 1 + chosen[:, 1], chosen[:, 0], chosen[:, 1])
-
-
-def segment_hashes(shingles: np.ndarray, bounds: np.ndarray, similar: Similarity, plan: Allocation) -> tuple[np.ndarray, np.ndarray]:
-    """All hashes under which each set is filed, and the number of its set."""
+    options, costs = [], []
+    for d in (0, 1) if deletions is None else (deletions,):
+        for share in SPARE_SHARES:
+            needed = apart // (d + 1) + 1
+            spare = 1 + (share * apart).astype(np.int64)
+            segments = needed + spare
+            members = starts / segments
+            if d:
+                empty = np.exp(-members) * (1 + members)
+                by_chance = (segments + starts) * SHARED ** np.maximum(members - 1, 0)
+                common = segments * empty**2 * (segments * empty > spare)
+            else:
+                by_chance = needed * SHARED ** np.maximum(members, 1)
+                common = PASSAGES * np.maximum(segments * np.exp(-(1 - PASSAGES) * members) - spare, 0)
+            hashes = segments + starts if d else needed
+            options.append((segments, np.full(len(starts), d), spare))
+            costs.append(counts * hashes + PAIR_COST * counts**2 * (by_chance + common))
+    best = np.argmin(costs, axis=0)
+    return Allocation(starts, *np.array(options)[best, :, np.arange(len(starts))].T)
+
+
+def segment_hashes(shingles: np.ndarray, bounds: np.ndarray, similar: Similarity, plan: Allocation, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes under which each set is filed, and the number of its set. ``common`` tells how common
+    the shingles of each cell are; any table gives the same links, a good one fewer candidates."""
     sizes = np.diff(bounds)
     highest = np.searchsorted(plan.starts, sizes, "right") - 1
     # A set meets smaller ones in their band: as many bands down as a similar set can be smaller.
@@ -166,7 +226,7 @@ def segment_hashes(shingles: np.ndarray, bounds: np.ndarray, similar: Similarity
         own = np.flatnonzero((highest - down >= lowest) & (sizes > 0))
         band = highest[own] - down
         docs = np.repeat(np.arange(len(own)), sizes[own])
-        values = shingles[np.arange(len(docs)) + np.repeat(bounds[own] - (np.cumsum(sizes[own]) - sizes[own]), sizes[own])]
+        values, _ = take_sets(shingles, bounds, own)
         segments = plan.segments[band]
         first = np.cumsum(segments) - segments
         # Shingles are sorted, so that those of a segment follow each other.
@@ -179,7 +239,15 @@ def segment_hashes(shingles: np.ndarray, bounds: np.ndarray, similar: Similarity
         small = members <= loose[owner]
         # Agreement on empty subsets only counts for sets with several segments that can be empty.
         several = np.bincount(owner, small, len(own)) > plan.spare[band]
-        whole = (members > 0) | several[owner]
+        # Segments in the order of their rarest shingle. Of those that two sets agree in, the first is
+        # ahead of at least ``spare`` others in both sets, and so is filed by both.
+        rarest = np.full(len(members), 255, np.uint64)
+        rarest[members > 0] = np.minimum.reduceat(common[cells(values)], cuts[:-1][members > 0]) if len(values) else 0
+        fewest = np.uint64(255) - np.minimum(members, 255).astype(np.uint64)
+        order = np.lexsort((rarest << np.uint64(56) | fewest << np.uint64(48) | mix(subsets ^ name) >> np.uint64(16), owner))
+        ahead = np.zeros(len(members), bool)
+        ahead[order] = np.arange(len(members)) - first[owner] < (segments - plan.spare[band])[owner]
+        whole = np.where(loose[owner] > 0, (members > 0) | several[owner], ahead)
         hashes.append(mix(subsets[whole] ^ name[whole]))
         owners.append(own[owner[whole]])
         cut = (loose[docs] > 0) & ((members[place] > 1) | several[docs])
@@ -188,13 +256,18 @@ def segment_hashes(shingles: np.ndarray, bounds: np.ndarray, similar: Similarity
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def file_sets(similar: Similarity, plan: Allocation):
-    """text -> hash, node: where each set is filed."""
+def file_sets(similar: Similarity, plan: Allocation, common: Broadcast[np.ndarray]):
+    """text -> hash, node: where each set is filed. Copies within a task are filed once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filed = set()
         for batch in batches:
             for _, _, shingles, bounds in shingle_sets(batch.column(0), similar.words):
-                hashes, owners = segment_hashes(shingles, bounds, similar, plan)
+                ids, rows = np.unique(node_ids(shingles, bounds), return_index=True)
+                rows = rows[[node not in filed for node in ids.tolist()]]
+                filed.update(ids.tolist())
+                shingles, bounds = take_sets(shingles, bounds, rows)
+                hashes, owners = segment_hashes(shingles, bounds, similar, plan, common.value)
                 nodes = node_ids(shingles, bounds)[owners]
                 for at in range(0, len(hashes), 1 << 18):
                     part = slice(at, at + (1 << 18))
@@ -336,7 +409,7 @@ def members_apart(common: DataFrame, nodes: DataFrame, components: DataFrame) ->
     """
     by_hash = Window.partitionBy("hash")
     groups = components.withColumnRenamed("component", "group")
-    members = common.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    members = common.select("hash", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     members = members.withColumns({"least": F.min("group").over(by_hash), "most": F.max("group").over(by_hash), "n": F.count("*").over(by_hash)})
     blocks = F.ceil(F.col("n") / BLOCK).cast("bigint")
     members = members.where("least <> most").join(nodes.drop("doc_id"), "node").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
@@ -362,22 +435,27 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deleti
     """
     similar = Similarity(words, percent)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    sets = durable(documents.mapInArrow(describe(words), "doc_id bigint, size bigint, node bigint, sketch binary"))
+    described = durable(documents.mapInArrow(describe(words), "doc_id bigint, size bigint, node bigint, sketch binary"))
+    table = documents.sparkSession.sparkContext.broadcast(commonness(described.where("doc_id is null")))
+    sets = described.where("doc_id is not null")
     filled = sets.where("size > 0")
     nodes = durable(filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     sizes = {row["size"]: row["count"] for row in nodes.groupBy("size").count().toLocalIterator()}
     plan = allocate(similar, sizes, deletions)
 
     by_hash = Window.partitionBy("hash")
-    filed = documents.select("text").mapInArrow(file_sets(similar, plan), "hash bigint, node bigint")
-    common = filed.select("hash", "node", F.min("node").over(by_hash).alias("first"), F.max("node").over(by_hash).alias("last"))
-    common = durable(common.where("first <> last").select("hash", "node", "first").distinct())
+    filed = documents.select("text").mapInArrow(file_sets(similar, plan, table), "hash bigint, node bigint").repartition("hash").distinct()
+    filed = filed.withColumns({"first": F.min("node").over(by_hash), "last": F.max("node").over(by_hash), "members": F.bit_xor(F.xxhash64("node")).over(by_hash)})
+    # Hashes with the same members are one from here on.
+    common = filed.where("first <> last").groupBy(F.col("members").alias("hash"), "node", "first").agg(F.count("*").alias("shared"))
+    common = durable(common)
 
     # Step 1: each node with the one it shares most segments with.
     owners = common.select("node").distinct().join(nodes, "node").select("node", "doc_id")
     texts = durable(needed_texts(documents, owners))
     a, b = (nodes.select("node", "size", "sketch").toDF(x, f"size_{x}", f"sketch_{x}") for x in "ab")
-    nearest = common.where("node <> first").groupBy(F.col("node").alias("a")).agg(F.mode("first").alias("b"))
+    nearest = common.where("node <> first").groupBy(F.col("node").alias("a"), "first").agg(F.sum("shared").alias("shared"))
+    nearest = nearest.groupBy("a").agg(F.max_by("first", "shared").alias("b"))
     nearest = nearest.join(a, "a").join(b, "b").mapInArrow(drop_unlike(similar), "a bigint, b bigint")
     links = durable(similar_pairs(nearest, texts, similar))
 
