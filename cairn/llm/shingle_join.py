@@ -43,7 +43,7 @@ BLOCK = 2048
 #: Bins of a sketch, which counts a set's shingles by their hashes, and bits of a shingle's hash within a text.
 BINS, HASH_BITS = 256, 48
 #: Bits of the filter that keeps texts no pair needs from being shuffled.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 24
 
 
 @dataclass(frozen=True)

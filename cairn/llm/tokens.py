@@ -17,8 +17,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_CODES = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
-#: Bytes hashed in one piece; keeps the working arrays of a task near 100 MB.
-PIECE_BYTES = 2 << 20
+#: Bytes hashed in one piece; keeps the working arrays of a task near 25 MB.
+PIECE_BYTES = 1 << 19
 
 
 def word_bytes(separators: list[int]) -> np.ndarray:
