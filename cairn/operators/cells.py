@@ -78,11 +78,12 @@ def sales_count_by_category(sales: DataFrame, products: DataFrame, categories: D
 
 def denormalize_sales(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every sale with its product's category id and the category's name
-    (null when unmatched). The product side has one row per key; a product
-    holding a large share of the sales is split by adaptive skew handling."""
+    (null when unmatched). Products get their category names first, so that sales
+    are joined once, on the product; a product holding a large share of them is split by
+    adaptive skew handling."""
     p = products.select(F.col("idproduit").alias("produit"), F.col("categorie").alias("category_id"))
     c = categories.select(F.col("idcat").alias("category_id"), F.col("designation").alias("category"))
-    return sales.select("idvente", "produit").join(p, "produit", "left").join(c, "category_id", "left") \
+    return sales.select("idvente", "produit").join(p.join(c, "category_id", "left"), "produit", "left") \
         .select("idvente", "produit", "category_id", "category")
 
 

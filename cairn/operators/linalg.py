@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cairn.functions.parse import signed_integer_to_long
 from cairn.functions.text import split_fields, trim_ws
 from cairn.operators.ordering import with_row_index
-from cairn.sources.tables import spread
 
 # A right operand with at most this many cells is broadcast to the tasks of a
 # product; larger operands use a shuffle join on the inner index.
@@ -38,7 +37,7 @@ def matrix_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Row numbers come from a distributed dense index over (matrix, line_no): a
     matrix may be most of the data, so no single task numbers a whole matrix.
     """
-    rows = parse_rows(spread(lines).select("matrix_name", "line_no", "line").distinct())
+    rows = parse_rows(lines.select("matrix_name", "line_no", "line").distinct())
     check = rows.groupBy("matrix_name").agg(
         F.bool_and("ok").alias("ok"),
         F.min(F.size("vals")).alias("lo"),
@@ -123,7 +122,8 @@ def gram(rows: DataFrame) -> DataFrame:
 
     Each task folds its rows into a ``cols x cols`` partial with exact
     64-bit NumPy arithmetic; only the partials (one per batch of rows) are
-    shuffled and summed.
+    shuffled and summed. A value beyond 64 bits fails the job: no product is larger
+    than the largest square sum, so a partial only overflows when the result does.
     """
     import numpy as np
     import pandas as pd
@@ -133,7 +133,12 @@ def gram(rows: DataFrame) -> DataFrame:
             if len(pdf) == 0:
                 continue
             m = np.stack(pdf["vals"].to_numpy()).astype(np.int64)
-            g = m.T @ m
+            largest = max(int(m.max(initial=0)), -int(m.min(initial=0)))
+            if largest**2 * len(m) >= 1 << 63:
+                exact = m.astype(object)
+                g = (exact.T @ exact).astype(np.int64)  # raises OverflowError
+            else:
+                g = m.T @ m
             ii, jj = np.indices(g.shape)
             yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "v": g.ravel()})
 

@@ -20,10 +20,9 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed searches written to ``<out>/searches``; malformed lines to ``<out>/rejected``."""
     out = output_dir(spark, out_dir, "load_searches")
-    parsed = logs.parse_search_lines(read_table(spark, data_dir, "search_lines")).persist()
+    parsed = logs.parse_search_lines(read_table(spark, data_dir, "search_lines"))
     materialize(parsed.where(~F.col("ok")).select("log_file", "line_no", "line").distinct(), f"{out}/rejected")
     res = materialize(logs.typed_searches(parsed.where("ok")).drop("words").distinct(), f"{out}/searches")
-    parsed.unpersist()
     return res
 
 

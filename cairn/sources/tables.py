@@ -38,16 +38,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the scan yields fewer partitions than
-    the cluster has (one unsplittable file, a few large row groups), so that
-    CPU-heavy parsing does not run in a handful of tasks. Inputs with enough
-    splits, as large tables have, are returned unchanged: no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads table ``name`` as a file stream: new files become new micro-batches.
 

@@ -54,11 +54,11 @@ class WindowedJob:
         part = self.partials(on_time)
         state = self.tables.latest("open", self.state_schema, before=batch_id)
         merged = self._merge(state, part).persist()
-        max_ts = write_progress(self.tables, batch_id, rows, prev)
-        if max_ts is None:
+        max_us = write_progress(self.tables, batch_id, rows, prev)
+        if max_us is None:
             closed_cut = None
         else:
-            closed_cut = F.lit(max_ts) - F.expr(f"INTERVAL {int(self.delay)} SECONDS")
+            closed_cut = F.timestamp_micros(F.lit(max_us)) - F.expr(f"INTERVAL {int(self.delay)} SECONDS")
         is_closed = (F.col("window_end") <= closed_cut) if closed_cut is not None else F.lit(False)
         self.tables.write("emitted", batch_id, self.close(merged.where(is_closed), batch_id, self.tables, True))
         self.tables.write("open", batch_id, merged.where(~is_closed))

@@ -1,20 +1,26 @@
 """Worked examples and the edge cases of the semantic rules,
-on small tables built here (all values are made up for the tests)."""
+on small tables built here. The four sentences of the letter count are a known
+example with a known total; the other values are made up for the tests."""
 
 from __future__ import annotations
 
+import time
+
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from cairn.operators import catalogue as cat
-from cairn.operators import linalg, vectors
+from cairn.operators import cells, linalg, vectors
 from cairn.operators.ordering import is_sorted
 from cairn.plans import catalogue, listening, matrices, retail, search, store, text
 from cairn.streaming import points, topics
+from cairn.streaming.ordered import read_progress, with_lateness, write_progress
+from cairn.streaming.runner import BatchTables
 
 from .builders import folder, lines, ts
 
-CATALOGUE = [("peluche", 10.5), ("tondeuse", 250.6), ("table", 90.0), ("saladier", 20.0),
-             ("casserole", 35.0), ("fourchette", 2.0)]
+CATALOGUE = [("lantern", 14.25), ("kayak", 612.0), ("stool", 48.5), ("pencil", 0.75), ("kettle", 31.0)]
 
 
 def _price_log(items, start=1):
@@ -28,14 +34,14 @@ def test_letter_count_example(spark):
 
 
 def test_weighted_average_example_and_true_mean(spark):
-    df = spark.createDataFrame([(10.0, 1), (10.0, 1), (20.0, 2), (0.0, 2), (8.0, 3), (12.0, 3)], "v double, w bigint")
-    assert cat.weighted_average(df, "v", "w").first()["avg"] == 10.0
-    df2 = spark.createDataFrame([(10.0, 2), (20.0, 2)], "v double, w bigint")
-    assert cat.weighted_average(df2, "v", "w").first()["avg"] == 15.0
+    df = spark.createDataFrame([(7.0, 1), (3.0, 4), (6.0, 5)], "v double, w bigint")
+    assert cat.weighted_average(df, "v", "w").first()["avg"] == 4.9
+    df2 = spark.createDataFrame([(1.5, 3), (4.5, 3)], "v double, w bigint")
+    assert cat.weighted_average(df2, "v", "w").first()["avg"] == 3.0
 
 
 def test_sortedness_examples(spark):
-    df = spark.createDataFrame([([3, 4, 5, 6, 10],), ([13, 4, 6, 7, 49],), ([],), ([1],), ([2, 2],)], "v array<bigint>")
+    df = spark.createDataFrame([([-7, 0, 2, 31],), ([5, 8, 1],), ([],), ([1],), ([2, 2],)], "v array<bigint>")
     got = df.select(is_sorted(F.col("v"), True).alias("a"), is_sorted(F.col("v"), False).alias("d")).collect()
     assert [(r.a, r.d) for r in got] == [(True, False), (False, False), (True, True), (True, True), (True, True)]
 
@@ -43,16 +49,16 @@ def test_sortedness_examples(spark):
 def test_catalogue_examples(spark):
     d = folder(spark, {"price_list": _price_log(CATALOGUE)})
     in_range = {r.product for r in catalogue.products_in_price_range(spark, d, 5.0, 100.0).collect()}
-    assert in_range == {"peluche", "table", "saladier", "casserole"}
+    assert in_range == {"lantern", "stool", "kettle"}
     halves = {r.product: (r.old_price, r.price) for r in catalogue.apply_discount(spark, d, 50).collect()}
     assert all(new == old / 2 for old, new in halves.values())
     assert {r.price for r in catalogue.apply_discount(spark, folder(spark, {"price_list": _price_log(
-        [("x", 100.0)])}), 20).collect()} == {80.0}
+        [("x", 60.0)])}), 25).collect()} == {45.0}
     current = cat.current_catalogue(spark.read.parquet(f"{d}/price_list.parquet"))
-    req = spark.createDataFrame([("baguette",), ("peluche",)], "product string")
-    removed = cat.remove_products(current, spark.createDataFrame([("peluche",), ("nothing",)], "product string"))
+    req = spark.createDataFrame([("anvil",), ("kettle",)], "product string")
+    removed = cat.remove_products(current, spark.createDataFrame([("kettle",), ("nothing",)], "product string"))
     got = {r.product: r.price for r in cat.lookup_prices(removed, req).collect()}
-    assert got == {"baguette": -1.0, "peluche": -1.0}
+    assert got == {"anvil": -1.0, "kettle": -1.0}
 
 
 def test_catalogue_removal_and_last_write(spark):
@@ -77,13 +83,13 @@ def test_catalogue_versions_in_batches(spark, out_dir):
 
 
 def test_vector_examples(spark):
-    x = spark.createDataFrame([(1, [1, 4, 1]), (2, [2, -1, 4]), (3, [1, 2])], "vec_id bigint, vec array<bigint>")
-    y = spark.createDataFrame([(1, [2, -1, 4]), (2, [1, 4, 1]), (3, [1, 2, 3])], "vec_id bigint, vec array<bigint>")
+    x = spark.createDataFrame([(1, [5, 0, -3]), (2, [3, 7]), (3, [8, 6])], "vec_id bigint, vec array<bigint>")
+    y = spark.createDataFrame([(1, [6, 2, 9]), (2, [-2, 10]), (3, [4])], "vec_id bigint, vec array<bigint>")
     sums, bad = vectors.add(vectors.paired(x, y))
-    assert {r.vec_id: r.vec for r in sums.collect()}[1] == [3, 3, 5]
+    assert {r.vec_id: r.vec for r in sums.collect()}[1] == [11, 2, 6]
     assert [r.vec_id for r in bad.collect()] == [3]
     rows = {r.k: r.row for r in vectors.outer_products(vectors.paired(x, y)).where("vec_id = 2").collect()}
-    assert rows == {0: [2, 8, 2], 1: [-1, -4, -1], 2: [4, 16, 4]}
+    assert rows == {0: [-6, 30], 1: [-14, 70]}
 
 
 def test_compare_vectors_nulls(spark):
@@ -94,9 +100,9 @@ def test_compare_vectors_nulls(spark):
 
 
 def test_matrix_from_rows_example(spark):
-    d = folder(spark, {"matrix_lines": [("m", 10, "0 1 2"), ("m", 20, "3 4 5"), ("m", 30, "6 7 8")]})
+    d = folder(spark, {"matrix_lines": [("m", 10, "20 21"), ("m", 20, "30 31"), ("m", 30, "40 41")]})
     ent = matrices.load_matrix(spark, d).collect()
-    assert all(r.v == 3 * r.i + r.j for r in ent) and len(ent) == 9
+    assert all(r.v == 20 + 10 * r.i + r.j for r in ent) and len(ent) == 6
 
 
 def test_ragged_and_non_integer_matrices_are_rejected(spark, out_dir):
@@ -130,6 +136,38 @@ def test_product_transpose_identity(spark):
     assert btat == {(j, i): v for (i, j), v in ab.items()}
 
 
+def test_gram_is_exact_or_fails(spark):
+    rows = spark.createDataFrame([(0, [3_000_000_000, -1]), (1, [2, 5])], "i bigint, vals array<bigint>")
+    assert {(r.i, r.j): r.v for r in linalg.gram(rows).collect()} == {
+        (0, 0): 9_000_000_000_000_000_004, (0, 1): -2_999_999_990, (1, 0): -2_999_999_990, (1, 1): 26}
+    with pytest.raises(PythonException, match="OverflowError"):
+        linalg.gram(spark.createDataFrame([(0, [4_000_000_000])], "i bigint, vals array<bigint>")).collect()
+
+
+def test_sales_are_joined_once(spark):
+    sales = spark.createDataFrame([(1, 10), (2, 11), (3, 12), (4, None)], "idvente bigint, produit bigint")
+    products = spark.createDataFrame([(10, 7), (11, 8)], "idproduit bigint, categorie bigint")
+    names = spark.createDataFrame([(7, "tools")], "idcat bigint, designation string")
+    got = sorted(tuple(r) for r in cells.denormalize_sales(sales, products, names).collect())
+    assert got == [(1, 10, 7, "tools"), (2, 11, 8, None), (3, 12, None, None), (4, None, None, None)]
+
+
+def test_stream_mark_ignores_the_machine_time_zone(spark, out_dir, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        tables = BatchTables(spark, out_dir)
+        # This hour comes twice on clocks in New York.
+        rows = spark.sql("SELECT 1L AS arrival_seq, timestamp_micros(1793514600000000) AS ts")
+        assert write_progress(tables, 0, rows, (None, None)) == 1793514600000000
+        assert read_progress(tables, 1) == (1, 1793514600000000)
+        late = with_lateness(spark.sql("SELECT 2L AS arrival_seq, timestamp_micros(1793511000000000 - x) AS ts FROM VALUES (0), (1) t(x)").where("unix_micros(ts) < 1793511000000000"), 1793514600000000, 3600)
+        assert late.first().late
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_listen_edge_cases(spark):
     d = folder(spark, {"listen_lines": lines(
         "u1 t1 1 0 0", "u1 t1 1 0 0", "u1 t2 1 0 0", "u1 t10 1 0 0", "u1 t3 0 0 4",
