@@ -36,3 +36,16 @@ def test_documents_are_sampled_to_tempered_shares(spark, sf001):
     largest = lambda rows: max(r.n for r in rows) / sum(r.n for r in rows)
     assert largest(expected.collect()) < largest(today.collect())
     assert found.count() == spark.read.parquet(f"{sf001}/documents.parquet").count()
+
+
+def test_a_tiny_source_does_not_shrink_the_sample(spark):
+    rows = [(i, "word " * 50, "big" if i % 4 else "small", "en" if i % 3 else "de", "x", 1) for i in range(6000)]
+    tiny = (7000, "word " * 20, "tiny", "en", "x", 1)
+    kept = {}
+    for name, own in (("without", rows), ("with", [*rows, tiny])):
+        found = mix_sources(spark.createDataFrame(own, SCHEMA)).cache()
+        kept[name] = found.agg(F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")).first()[0]
+    assert abs(kept["without"] - 0.5) < 0.002 and abs(kept["with"] - 0.5) < 0.002
+    assert found.where("doc_id = 7000").first().probability > 0.999
+    share = {r.source: r.p for r in found.groupBy("source").agg(F.avg("probability").alias("p")).collect()}
+    assert share["big"] < share["small"] < 1
