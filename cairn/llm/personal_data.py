@@ -24,9 +24,10 @@ FORMS = {
 }
 #: What a text has if the form can match at all; quicker to look for.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
-#: Two words and an identifier-like token: a phone number, or up to 40 letters, digits and inner signs with a digit.
-TOKEN = rf"(?:{FORMS['phone']}|(?=[^\s\d]{{0,39}}\d)[A-Za-z0-9][A-Za-z0-9@+._/-]{{4,38}}[A-Za-z0-9](?![^\s.,;:!?)]))"
-WORDS = r"(?<!\S)[^\s\d]{1,30}[ \t]+[^\s\d]{1,30}[ \t]+"
+#: An identifier-like token: personal data of any form, or up to 40 letters, digits and inner signs with a digit.
+TOKEN = rf"(?:{FORMS['phone']}|{FORMS['email']}|[0-9](?:[ -]?[0-9]){{13,18}}+(?![0-9])|(?=[^\s\d]{{0,39}}\d)[A-Za-z0-9][A-Za-z0-9@+._/-]{{4,38}}[A-Za-z0-9](?![^\s.,;:!?)]))"
+#: What stands before it: two words, or one that begins a line, and perhaps an opening sign.
+WORDS = r"(?:(?<!\S)[^\s\d]{1,30}[ \t]+|(?<![^\n])[ \t]*)[^\s\d]{1,30}[ \t]+[<(\[\"']?"
 #: Turns of scoring; different tokens that a pattern must precede, and how many of them must be personal data.
 TURNS, LEAST_TOKENS, CONFIDENT = 3, 5, 0.8
 SPANS = "array<struct<start:bigint,end:bigint,text:string>>"
@@ -83,7 +84,7 @@ def scan_forms(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     none = F.array().cast("array<string>")
     found = {kind: F.when(F.col("text").rlike(SIGNS[kind]), F.regexp_extract_all("text", F.lit(form), F.lit(0))).otherwise(none) for kind, form in FORMS.items()}
-    found["context"] = F.when(F.col("text").rlike("[0-9]"), F.regexp_extract_all("text", F.lit(WORDS + TOKEN), F.lit(0))).otherwise(none)
+    found["context"] = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(WORDS + TOKEN), F.lit(0))).otherwise(none)
     rows = rows.withColumns({f"_{kind}": hits for kind, hits in found.items()})
     spans = [valid_places(kind, F.col("text"), F.col(f"_{kind}")).alias(kind) for kind in FORMS]
     return rows.select("doc_id", *spans, places(F.col("text"), WORDS + TOKEN, F.col("_context")).alias("context"))

@@ -63,6 +63,16 @@ def test_contexts_find_unseen_identifiers(spark):
     assert {i: own for i, own in found.items() if own} == {20: ["handle77x4"]}
 
 
+def test_seeds_of_every_form_give_patterns(spark):
+    card = lambda i: next(f"4111 1111 11{i} 111{d}" for d in range(10) if luhn(f"4111111111{i}111{d}"))
+    texts = [f"you can write to {name}@example.org today" for name in ("anna", "ben", "carla", "dan", "eva", "finn")]
+    texts += [f"A line.\nPhone: +44 20 7946 00{i}" for i in range(10, 16)] + [f"he paid with {card(i)} then" for i in range(10, 16)]
+    texts += ["or write to handle77x4 instead", "Phone: ext77x41", "she paid with wallet-77x4 then", "my phone: ext77x41"]
+    rows = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: [texts[r.doc_id][x.start : x.end] for x in r.spans if x.kind == "id"] for r in find_personal_data(rows).collect()}
+    assert {i: own for i, own in found.items() if own} == {18: ["handle77x4"], 19: ["ext77x41"], 20: ["wallet-77x4"]}
+
+
 def test_documents_follow_the_rules(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
     import hashlib
