@@ -1,7 +1,8 @@
 """Finds secrets such as access keys and passwords, with a random forest against false positives.
 
-Every long token with a digit, or all in capitals, is a candidate. Its length, the transitions between its
-characters, how much of it the document's own words cover, its document's path and the
+Every long token with a digit, or all in capitals, is a candidate, and so is every value that a
+credential's name assigns, however short and of whatever characters. Its length, the transitions between its
+characters, how much of it the document's other words cover, its document's path and the
 words before it are the features. A forest trained on labelled findings tells secrets from
 identifiers, checksums and numbers.
 """
@@ -9,6 +10,7 @@ identifiers, checksums and numbers.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,18 +33,31 @@ FINDINGS_PER_KIND, TREES, DEPTH = 10_000, 20, 6
 #: Findings that are sent to all executors to mark documents; more are joined by a shuffle.
 BROADCAST_FINDINGS = 1_000_000
 
+#: Words of a lower-case text that stand alone.
+WORD = re.compile(rb"(?<![\w+/-])[a-z]{3,}(?![\w+/-])")
 NAMED = re.compile(r"(?i)(?:key|token|secret|passw(?:or)?d|pwd|auth|bearer|credentials?)\W{0,4}$")
+#: A credential's name with = or : and its value, in quotes or up to white space; in lower case.
+ASSIGNED = re.compile(
+    rb"(?:key|token|secret|passw(?:or)?d|passphrase|pwd|auth|bearer|credentials?)[\"']?[ \t]{0,4}[=:]{1,2}>?[ \t]{0,4}"
+    rb"(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?([^\s\"']\S*))"
+)
+#: What ends a value without quotes but belongs to the text around it.
+CLOSING = b".,;:)]}>\"'`"
+PASSWORD = re.compile(r"(?i)(?:passw(?:or)?d|passphrase|pwd)[\"']?\s{0,4}[=:]{1,2}>?[\s\"']{0,5}$")
+#: Values that rather speak of others: variables, calls, placeholders, masks and single plain words.
+REFERENCE = re.compile(r"^[$<{%*\[]|^[A-Za-z_][\w.]*[(\[]|^[A-Za-z][a-z]*$")
 HARMLESS = re.compile(r"(?i)(?:sha\d*|md5|commit|checksum|digest|uuid|order|invoice|isbn|example|dummy)\W{0,4}$")
 TEST_PATH = re.compile(r"(?i)test|example|sample|mock|fixture|\.lock|docs?/")
 #: Forms that services give their keys: AWS, GitHub, Slack, Google, Stripe.
 ISSUED = r"^(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|[sr]k_live_[A-Za-z0-9]{16,})$"
-FEATURES = ("length", "digits", "capitals", "transitions", "variety", "hexadecimal", "coverage", "named", "harmless", "test_path", "issued")
+FEATURES = ("length", "digits", "capitals", "transitions", "variety", "hexadecimal", "coverage", "named", "harmless", "test_path", "issued", "password", "reference")
 CANDIDATE = "doc_id bigint, start bigint, end bigint, value string, before string, " + ", ".join(f"{x} double" for x in FEATURES)
 
 
-def features_of(value: str, before: str, path: str, words: set[str]) -> tuple[float, ...]:
+def features_of(value: str, before: str, path: str, words: Counter[bytes]) -> tuple[float, ...]:
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in value]
-    runs = re.findall(r"[a-z]{3,}", value.lower())
+    lower = value.lower().encode()
+    runs, own = re.findall(rb"[a-z]{3,}", lower), Counter(WORD.findall(lower))
     return (
         len(value),
         kinds.count("d") / len(value),
@@ -50,14 +65,29 @@ def features_of(value: str, before: str, path: str, words: set[str]) -> tuple[fl
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / len(value),
         len(set(value)) / min(len(value), 36),
         float(all(c in "0123456789abcdefABCDEF" for c in value)),
-        sum(len(run) for run in runs if run in words) / len(value),
+        sum(len(run) for run in runs if words[run] > own[run]) / len(value),
         float(bool(NAMED.search(before))),
         float(bool(HARMLESS.search(before))),
         float(bool(TEST_PATH.search(path))),
         float(bool(re.match(ISSUED, value))),
+        float(bool(PASSWORD.search(before))),
+        float(bool(REFERENCE.search(value))),
     )
 
 
+def assigned_values(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The start and end bytes of the values that credentials' names assign, as rows."""
+    raw, found = data.tobytes().lower(), []
+    for first, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        for match in ASSIGNED.finditer(raw, first, end):
+            start, stop = match.span(match.lastindex)
+            if match.lastindex == 3:
+                stop = start + len(match[3].rstrip(CLOSING))
+            if stop > start:
+                found.append((start, stop))
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
 def find_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, text, path -> the candidates with their features; places are code points."""
     names = [x.split()[0] for x in CANDIDATE.split(", ")]
@@ -72,14 +102,15 @@ def find_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             capitals = np.concatenate(([0], np.cumsum((data >= 65) & (data < 91))))
             shout = (capitals[ends] - capitals[starts] == ends - starts) & (ends - starts >= 16)
             long = (ends - starts >= LEAST_LENGTH) & (shout | (digits[ends] > digits[starts]))
-            starts, ends = starts[long], ends[long]
+            tokens = np.stack((starts[long], ends[long]), axis=1)
+            starts, ends = np.unique(np.concatenate((tokens, assigned_values(data, offsets))), axis=0).T
             docs = np.searchsorted(offsets, starts, "right") - 1
-            rows, last, words, raw, characters = [], -1, set(), b"", None
+            rows, last, words, raw, characters = [], -1, Counter(), b"", None
             for doc, start, end in zip(docs.tolist(), starts.tolist(), ends.tolist(), strict=True):
                 first = int(offsets[doc])
                 if doc != last:
                     last, raw = doc, data[first : offsets[doc + 1]].tobytes()
-                    words = {x.decode() for x in re.findall(rb"(?<![\w+/-])[a-z]{3,}(?![\w+/-])", raw.lower())}
+                    words = Counter(WORD.findall(raw.lower()))
                     characters = np.concatenate(([0], np.cumsum((data[first : offsets[doc + 1]] & 0xC0) != 0x80)))
                 value = raw[start - first : end - first].decode()
                 before = raw[max(0, start - first - CONTEXT) : start - first].decode(errors="ignore")
@@ -96,11 +127,12 @@ def candidates(documents: DataFrame) -> DataFrame:
 
 
 def label_findings(found: DataFrame) -> DataFrame:
-    """Labels findings that need no reviewer: keys in the form of their service and mixed values
-    given a credential's name are secrets (1); plain numbers and values of a harmless name are not (0). The
-    others stay unlabelled."""
+    """Labels findings that need no reviewer: keys in the form of their service, mixed values given a
+    credential's name and passwords of more than letters are secrets (1); plain numbers, references and values
+    of a harmless name are not (0). The others stay unlabelled."""
     mixed = (F.col("digits") < 1) & (F.col("transitions") > 0.2) & (F.col("coverage") < 0.3)
-    secret = (F.col("issued") == 1) | ((F.col("named") == 1) & mixed)
+    password = (F.col("password") == 1) & F.col("value").rlike("[^A-Za-z]") & (F.col("coverage") < 0.3)
+    secret = (F.col("issued") == 1) | ((F.col("reference") == 0) & (password | ((F.col("named") == 1) & mixed)))
     harmless = (F.col("digits") == 1) | (F.col("harmless") == 1) | (F.col("coverage") >= 0.6) | ~F.col("value").rlike("[0-9].*[0-9]")
     return found.withColumn("secret", F.when(secret, 1).when(harmless, 0))
 
@@ -129,7 +161,8 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None) -> Dat
     documents: doc_id, text, path; other columns are ignored. findings: labelled findings to learn from,
     by default those of these documents that need no reviewer. Returns doc_id, start, end (code
     points, exclusive end), value and probability (0.5 or more). Null and empty texts have none;
-    repeated rows and values are found each time; an empty table gives an empty result.
+    repeated rows and values are found each time; an empty table gives an empty result. A key inside a
+    longer value that is a secret too is a finding of its own.
     """
     found = durable(candidates(documents))
     scored = confirm(found, label_findings(found) if findings is None else findings)
@@ -139,7 +172,7 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None) -> Dat
 def redact(documents: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replaces secrets (doc_id, start, end) in the texts; all columns and other rows stay as they are.
 
-    Rows of one doc_id must have one text. A text's length in ``n_chars`` follows the change.
+    Spans that overlap get one mark. Rows of one doc_id must have one text. A text's length in ``n_chars`` follows the change.
     """
     spans = durable(secrets.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     own = spans.toDF("_doc_id", "_spans")
@@ -148,7 +181,8 @@ def redact(documents: DataFrame, secrets: DataFrame, mark: str = "[secret]") ->
 
     def rest(done: Column, span: Column) -> Column:
         gap = F.substring(documents["text"], done["end"] + 1, span["start"] - done["end"])
-        return F.struct(span["end"].cast("int").alias("end"), F.concat(done["text"], gap, F.lit(mark)).alias("text"))
+        more = F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], gap, F.lit(mark)))
+        return F.struct(F.greatest(span["end"].cast("int"), done["end"]).alias("end"), more.alias("text"))
 
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
     end = lambda done: F.concat(done["text"], F.substring(documents["text"], done["end"] + 1, F.length(documents["text"])))
