@@ -290,32 +290,29 @@ def drop_unlike(similar: Similarity):
     return run
 
 
-def cross_pairs(similar: Similarity, closest: bool):
-    """Members of common hashes -> pairs of different groups that may be similar; if ``closest``, only
-    each member with the closest of another group. Rows come sorted by hash and block; a run of
-    equal ones is compared as a whole."""
-    names = ["hash", "low", "high"]
-
-    def compare(run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        node, group, size, block = (np.asarray(run[name]) for name in ("node", "group", "size", "block"))
-        counts = sketches(run["sketch"])
-        parity = np.packbits((counts & 1).astype(bool), axis=1).view(np.uint64)
-        found, one_block = [], run["low"][0].as_py() == run["high"][0].as_py()
-        for i in range(len(node)):
-            rest = slice(0 if closest else i + 1, None)
-            # Whether bins hold odd or even numbers is quick to compare, and rules most pairs out.
-            near = similar.allows(np.bitwise_count(parity[i] ^ parity[rest]).sum(axis=1), size[i] + size[rest])
-            near &= (group[i] != group[rest]) & ((block[i] != block[rest]) | one_block)
-            near = np.flatnonzero(near) + rest.start
-            apart = np.abs(counts[i] - counts[near]).sum(axis=1)
-            good = similar.allows(apart, size[i] + size[near])
-            near, apart = near[good], apart[good]
-            if closest and len(near):
-                near = near[[apart.argmin()]]
-            others = node[near]
-            found.append(np.stack((np.full(len(others), node[i]), others)))
-        both = np.concatenate(found, axis=1)
-        return both.min(axis=0), both.max(axis=0)
+def likely_partners(run: pa.Table, similar: Similarity, closest: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a run with the later rows of other groups that may be similar by their sketches; if
+    ``closest``, with the closest of all rows. Two rows of one block meet only where the run is that block."""
+    group, size, block = (np.asarray(run[name]) for name in ("group", "size", "block"))
+    counts = sketches(run["sketch"])
+    parity = np.packbits((counts & 1).astype(bool), axis=1).view(np.uint64)
+    one_block = run["low"][0].as_py() == run["high"][0].as_py()
+    for i in range(len(group)):
+        rest = slice(0 if closest else i + 1, None)
+        # Whether bins hold odd or even numbers is quick to compare, and rules most pairs out.
+        near = similar.allows(np.bitwise_count(parity[i] ^ parity[rest]).sum(axis=1), size[i] + size[rest])
+        near &= (group[i] != group[rest]) & ((block[i] != block[rest]) | one_block)
+        near = np.flatnonzero(near) + rest.start
+        apart = np.abs(counts[i] - counts[near]).sum(axis=1)
+        good = similar.allows(apart, size[i] + size[near])
+        near, apart = near[good], apart[good]
+        yield i, near[[apart.argmin()]] if closest and len(near) else near
+
+
+def each_run(compare, names: list[str], distinct: bool):
+    """Applies ``compare`` to each run of rows with equal hash, low and high, by which they come sorted.
+    Its two arrays are the columns ``names`` of the result."""
+    keys_of = ["hash", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -327,18 +324,65 @@ def cross_pairs(similar: Similarity, closest: bool):
             yield from emit(held, True)
 
     def emit(table: pa.Table, last: bool):
-        keys = np.stack([np.asarray(table[name]).astype(np.int64) for name in names], axis=1)
+        keys = np.stack([np.asarray(table[name]).astype(np.int64) for name in keys_of], axis=1)
         cuts = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(keys)] if last else []))
         found = [compare(table.slice(a, b - a)) for a, b in zip(cuts[:-1].astype(int), cuts[1:].astype(int), strict=True) if b - a > 1]
         if found:
-            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-            pairs = np.unique(np.stack((a, b)), axis=1)
-            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+            rows = np.stack([np.concatenate(x) for x in zip(*found, strict=True)])
+            rows = np.unique(rows, axis=1) if distinct else rows
+            yield pa.record_batch([pa.array(rows[0]), pa.array(rows[1])], names=names)
         return table.slice(int(cuts[-1]))
 
     return run
 
 
+def cross_pairs(similar: Similarity, closest: bool):
+    """Members of common hashes -> pairs of different groups that may be similar; if ``closest``, only
+    each member with the closest of another group."""
+
+    def compare(run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        node = np.asarray(run["node"])
+        both = np.concatenate([np.stack((np.full(len(near), node[i]), node[near])) for i, near in likely_partners(run, similar, closest)], axis=1)
+        return both.min(axis=0), both.max(axis=0)
+
+    return each_run(compare, ["a", "b"], True)
+
+
+def in_common(own: np.ndarray, values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many values some of the sets share with the sorted set ``own``."""
+    if not len(own):
+        return np.zeros(len(rows), np.int64)
+    found = [np.zeros(0, np.int64)]
+    for at in range(0, len(rows), 256):
+        others, cuts = take_sets(values, bounds, rows[at : at + 256])
+        same = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+        found.append(sum_runs(same.astype(np.uint64), cuts).astype(np.int64))
+    return np.concatenate(found)
+
+
+def count_similar(similar: Similarity):
+    """Members of common hashes with their texts and all their hashes -> node, links: how many members are
+    similar to each. A pair counts under the lowest hash that both have, so that sums count it once."""
+
+    def compare(run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        node, size, links = np.asarray(run["node"]), np.asarray(run["size"]), np.zeros(len(run), np.int64)
+        sets = [(shingles, np.diff(bounds)) for chunk in run["text"].chunks for _, _, shingles, bounds in shingle_sets(chunk, similar.words)]
+        shingles, bounds = np.concatenate([x for x, _ in sets]), np.concatenate(([0], np.cumsum(np.concatenate([x for _, x in sets]))))
+        lists = run["hashes"].combine_chunks()
+        hashes, places = np.asarray(lists.flatten()), np.concatenate(([0], np.cumsum(np.asarray(lists.value_lengths()))))
+        this = run["hash"][0].as_py()
+        for i, near in likely_partners(run, similar):
+            own = hashes[places[i] : places[i + 1]]
+            near = near[in_common(own[own < this], hashes, places, near) == 0]
+            both = in_common(shingles[bounds[i] : bounds[i + 1]], shingles, bounds, near)
+            near = near[similar.holds(both, size[i], size[near])]
+            links[near] += 1
+            links[i] += len(near)
+        return node[links > 0], links[links > 0]
+
+    return each_run(compare, ["node", "links"], False)
+
+
 def verify(similar: Similarity):
     """a, b and their texts -> the pairs that are similar."""
 
@@ -401,35 +445,38 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similar: Similarity) -> Da
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify(similar), "a bigint, b bigint")
 
 
-def members_apart(common: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of all common hashes whose members are in different groups, sorted for ``cross_pairs``.
+def members_apart(common: DataFrame, nodes: DataFrame, components: DataFrame | None = None) -> DataFrame:
+    """The members of all common hashes whose members are in different groups, sorted for ``each_run``.
+    Without ``components`` each node is a group. Further columns of ``nodes`` stay.
 
     Of more than ``BLOCK`` members every two blocks are a run of their own, so that no task
     compares more at once.
     """
     by_hash = Window.partitionBy("hash")
-    groups = components.withColumnRenamed("component", "group")
-    members = common.select("hash", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    members = common.select("hash", "node").withColumn("group", F.col("node"))
+    if components is not None:
+        members = members.drop("group").join(components, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     members = members.withColumns({"least": F.min("group").over(by_hash), "most": F.max("group").over(by_hash), "n": F.count("*").over(by_hash)})
     blocks = F.ceil(F.col("n") / BLOCK).cast("bigint")
     members = members.where("least <> most").join(nodes.drop("doc_id"), "node").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    members = members.select("hash", "low", "high", "node", "group", "size", "block", "sketch")
+    members = members.select("hash", "low", "high", "group", "block", *(x for x in nodes.columns if x != "doc_id"))
     return members.repartition("hash", "low", "high").sortWithinPartitions("hash", "low", "high")
 
 
-def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deletions: int | None = None) -> DataFrame:
+def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deletions: int | None = None, count_links: bool = True) -> DataFrame:
     """Every document with the component of similar documents it belongs to.
 
     documents: doc_id, text; other columns are ignored. Words are runs of other than ASCII white
     space, ASCII letters compared without case. A text's set is that of its distinct runs of
     ``words`` words; a shorter text has one run, all its words. Documents link if their sets'
     Jaccard similarity is at least ``percent`` per cent. ``deletions`` (0 or 1) overrides the
-    allocation of neighbourhoods.
+    allocation of neighbourhoods. Without ``count_links``, which compares all pairs inside groups of
+    similar texts, n_links is null.
 
     Returns per doc_id: n_shingles, component_id (the smallest doc_id it reaches by links, its own
-    included), n_links (links to different texts that were followed, 0 for none). Null, empty and blank texts
+    included), n_links (how many different sets link to its own, 0 for none). Null, empty and blank texts
     have no shingles and no links. Rows of one doc_id are one document with the links of
     them all; rows with a null doc_id are left out. An empty table gives an empty result.
     """
@@ -466,8 +513,14 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deleti
         links = durable(links.union(similar_pairs(pairs, texts, similar)).distinct())
 
     components = connected_components(links)
-    degrees = links.union(links.select("b", "a")).toDF("node", "other").groupBy("node").agg(F.count("*").alias("links"))
-    joined = nodes.select("node", "doc_id").join(components, "node", "left").join(degrees, "node", "left")
+    joined = nodes.select("node", "doc_id").join(components, "node", "left")
+    if count_links:
+        hashes = common.groupBy("node").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
+        members = members_apart(common, nodes.join(texts, "node").join(hashes, "node"))
+        degrees = members.mapInArrow(count_similar(similar), "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
+        joined = joined.join(degrees, "node", "left")
+    else:
+        joined = joined.withColumn("links", F.lit(None).cast("bigint"))
     joined = joined.withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = joined.join(smallest, "component").select("node", "component_id", "links")
@@ -475,7 +528,7 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deleti
     return found.groupBy("doc_id").agg(
         F.max("size").alias("n_shingles"),
         F.least("doc_id", F.min(F.when(F.col("size") > 0, F.col("component_id")))).alias("component_id"),
-        F.coalesce(F.max(F.when(F.col("size") > 0, F.col("links"))), F.lit(0)).alias("n_links"),
+        F.coalesce(F.max(F.when(F.col("size") > 0, F.col("links"))), F.lit(0 if count_links else None)).cast("bigint").alias("n_links"),
     )
 
 

@@ -36,7 +36,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = shingle_join.link_similar(docs, words=5, percent=80)
+    found = shingle_join.link_similar(docs, words=5, percent=80, count_links=False)
     return without(docs, found.where("doc_id <> component_id"))
 
 

@@ -68,6 +68,18 @@ def test_edited_texts_match_brute_force(spark, words, percent, deletions):
     assert found == brute_force(rows, words, percent)
 
 
+@pytest.mark.parametrize(("percent", "deletions", "block"), [(80, None, 2048), (60, 1, 4)])
+def test_links_match_brute_force(spark, monkeypatch, percent, deletions, block):
+    monkeypatch.setattr("cairn.llm.shingle_join.BLOCK", block)
+    rows = [*edited_texts(7), (1000, "x y"), (1001, "X  y"), (1002, "")]
+    sets = {i: frozenset(shingles(t, 3)) for i, t in rows}
+    different = set(sets.values()) - {frozenset()}
+    alike = lambda a, b: a != b and 100 * len(a & b) >= percent * len(a | b)
+    expected = {i: sum(alike(own, other) for other in different) if own else 0 for i, own in sets.items()}
+    found = link_similar(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA), 3, percent, deletions)
+    assert {r.doc_id: r.n_links for r in found.collect()} == expected and max(expected.values()) > 2
+
+
 def test_empty_table(spark):
     assert link_similar(spark.createDataFrame([], SCHEMA)).count() == 0
 
