@@ -2,14 +2,20 @@
 
 A text's canonical form has no case, punctuation, copyright lines or spelling variants, so
 that all renderings of a licence share one digest. The whole document and each of its
-paragraphs and lines are digested and hash-joined with the digests of known licences.
+paragraphs and lines are digested and hash-joined with the digests of known licences. Long texts are
+also found in the midst of a document: where a line begins with a licence's first words, as many lines as
+it has letters are digested.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.llm.license_digests import DIGESTS
+
 #: Spellings that licence texts use for the same word, as patterns over the canonical form.
 EQUIVALENT_SPELLINGS = {
     "licence": "license",
@@ -20,9 +26,14 @@ EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "non infringement": "noninfringement",
     "copyright owner": "copyright holder",
+    r"neither the name of(?: \S+){1,12}? nor": "neither the name of the copyright holder nor",
 }
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)(?=.*\d{4})[^\n]*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$"
 
+#: Letters of a text that is looked for inside documents, at least, and the first words that tell where.
+LONG, HEAD = 150, r"^(?:\S+ ){3}\S+"
+GAP = r"[^\p{L}\p{N}]++"
+
 #: Short notices, as they stand alone in a file, by licence identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -70,10 +81,17 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]++", " "))
 
 
+def marked_words(text: Column) -> Column:
+    """As ``plain_words``, but with a line break where the text has one or more."""
+    text = F.when(has_notice(text), F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text)
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+", "\n")
+    return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", " "), F.lit(" \n"))
+
+
 def usual_spelling(words: Column) -> Column:
     """One spelling for words that licence texts write in several ways."""
     for variant, word in EQUIVALENT_SPELLINGS.items():
-        words = F.regexp_replace(words, rf"\b{variant}\b", word)
+        words = F.regexp_replace(words, rf"\b{variant}\b".replace(" ", r"[\x20\n]"), word)
     return words
 
 
@@ -82,18 +100,49 @@ def digest(words: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
-    """license_id, digest and size (of the plain words) of licence texts, by default of the built-in ones."""
-    if texts is None:
+    """license_id, digest, size (of the plain words), length (in usual spelling) and head (the first words of long
+    texts) of licence texts, by default of the built-in ones. Texts known by their digest only have no size."""
+    builtin = texts is None
+    if builtin:
         texts = {name: NOTICES.get(name, []) + FULL_TEXTS.get(name, []) for name in {**NOTICES, **FULL_TEXTS}}
     rows = spark.createDataFrame([(name, text) for name, own in texts.items() for text in own], "license_id string, text string")
     words = plain_words(F.lower("text"))
-    return rows.select("license_id", digest(words).alias("digest"), F.length(words).alias("size"))
+    spelt = usual_spelling(words)
+    head = F.when(F.length(spelt) >= LONG, F.regexp_extract(spelt, HEAD, 0))
+    known = rows.select("license_id", digest(words).alias("digest"), F.length(words).alias("size"), F.length(spelt).alias("length"), head.alias("head"))
+    if not builtin:
+        return known
+    return known.union(spark.createDataFrame([(name, own, None, length, head) for name, head, length, own in DIGESTS], known.schema))
+
+
+def find_long_texts(documents: DataFrame, licenses: DataFrame) -> DataFrame:
+    """doc_id, whole and license_id of the long licence texts in documents, from the start of a line to the end of one."""
+    known = licenses.where("head is not null").groupBy("digest", "length", "head").agg(F.min("license_id").alias("license_id"))
+    heads = sorted(row["head"] for row in known.select("head").distinct().collect())
+    starts = "|".join(heads).replace(" ", "[ \n]") or "(?!)"
+    # In the text as written, a head's words may have another spelling.
+    written = "|".join(heads)
+    for variant, word in EQUIVALENT_SPELLINGS.items():
+        written = re.sub(rf"\b{word}\b", lambda _, both=f"(?:{word}|{variant})": both, written)
+    written = written.replace(" ?", f"(?:{GAP})?").replace(" ", GAP) or "(?!)"
+    rows = documents.select("doc_id", F.lower("text").alias("text")).where(F.col("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{written})"))
+    rows = rows.select("doc_id", usual_spelling(marked_words(F.col("text"))).alias("words"))
+    rows = rows.select("doc_id", F.split("words", rf"(?<![^\n])(?=(?:{starts})\b)", -1).alias("parts"))
+    rows = rows.select("doc_id", "parts", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("at"))
+    rows = rows.select("doc_id", "at", F.array_join(F.slice("parts", F.col("at"), F.size("parts")), "").alias("rest"))
+    rows = rows.withColumn("head", F.regexp_extract(F.translate(F.substring("rest", 1, 400), "\n", " "), HEAD, 0))
+    own = F.translate(F.expr("left(rest, length)"), "\n", " ")
+    return (
+        rows.join(F.broadcast(known), "head")
+        .where(F.expr("substring(rest, length + 1, 1) in ('', '\n')") & (F.sha2(own, 256) == F.col("digest")))
+        .select("doc_id", ((F.col("at") == 1) & (F.length("rest") == F.col("length"))).alias("whole"), "license_id")
+    )
 
 
 def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
-    """Every document with the known licences whose entire text it is, or has as a paragraph or line.
+    """Every document with the known licences whose entire text it is, or has as lines of its own.
 
-    documents: doc_id, text; licenses: license_id, digest, size; other columns are ignored.
+    documents: doc_id, text; licenses: the columns of ``known_licenses``; other columns are ignored.
     Returns per input row doc_id, licenses (the sorted ids found) and whole_text, the licence
     that makes up the whole document, or null. Null, empty and unmatched texts have no
     licences. Rows of one doc_id, or of a null one, get the licences of them all. Of
@@ -117,6 +166,8 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     )
     found = (
         units.join(known, "digest")
+        .select("doc_id", "whole", "license_id")
+        .union(find_long_texts(documents, licenses))
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.sort_array(F.collect_set("license_id")).alias("licenses"), F.min(F.when(F.col("whole"), F.col("license_id"))).alias("whole_text"))
     )

@@ -23,6 +23,21 @@ def test_licence_texts_in_any_rendering(spark):
     assert licenses.scan_licenses(rows.limit(0), licenses.known_licenses(spark)).count() == 0
 
 
+def test_long_texts_inside_documents(spark):
+    clause = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted if Someone Made Up agrees, "
+    own = {"Own-1.0": [clause + "and if this licence and\nthe name of the copyright\nowner stay with all copies of the work."]}
+    readme = "# A made-up tool\n\nRun it.\n\n## License\n\n"
+    texts = [
+        readme + licenses.MIT, readme + licenses.MIT.removeprefix("MIT License") + "\n\nThanks!", readme + licenses.MIT + " with a change",
+        readme + own["Own-1.0"][0].replace("\n", " ").replace("owner stay", "\nholder\nstay"),
+    ]
+    rows = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    known = licenses.known_licenses(spark)
+    found = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.scan_licenses(rows, known.union(licenses.known_licenses(spark, own))).collect()}
+    assert found == {0: (["MIT"], None), 1: (["MIT"], None), 2: ([], None), 3: (["Own-1.0"], None)}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= {r.license_id for r in known.where("size is null").collect()}
+
+
 def test_documents_with_notices(spark, sf001):
     found = licenses.document_licenses(spark, sf001)
     texts = spark.read.parquet(f"{sf001}/documents.parquet")
