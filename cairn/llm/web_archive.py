@@ -32,6 +32,8 @@ SPACES = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
 #: Headers of the response's record that its derivatives keep, when it has them.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID")
+#: The WARC-Date of pages that were kept without one.
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 RECORD = (
     "page_id bigint, warc_type string, record_id string, refers_to string, target_uri string, block_digest string, "
     "source_digest string, content_length bigint, text string, record binary"
@@ -113,12 +115,15 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
     return responses.select(F.col("page_id").cast("bigint"), "html", "headers").mapInArrow(derive, RECORD)
 
 
-def response_headers(page_id: Column, url: Column) -> Column:
-    """WARC headers for pages that were kept without theirs; the id follows from the page's."""
+def response_headers(page_id: Column, url: Column, date: str = UNKNOWN_DATE) -> Column:
+    """WARC headers for pages that were kept without theirs; the id follows from the page's.
+
+    date: when the pages were captured. Every record must have a date, so pages of unknown age get a fixed one.
+    """
     digest = F.sha1(F.concat_ws(" ", F.lit("response"), page_id.cast("string"), url).cast("binary"))
     parts = [F.substring(digest, start, size) for start, size in ((1, 8), (9, 4), (13, 3), (16, 3), (19, 12))]
     name = F.concat(F.lit("<urn:uuid:"), parts[0], F.lit("-"), parts[1], F.lit("-5"), parts[2], F.lit("-a"), parts[3], F.lit("-"), parts[4], F.lit(">"))
-    return F.create_map(F.lit("WARC-Record-ID"), name, F.lit("WARC-Target-URI"), F.coalesce(url, F.lit("")))
+    return F.create_map(F.lit("WARC-Record-ID"), name, F.lit("WARC-Target-URI"), F.coalesce(url, F.lit("")), F.lit("WARC-Date"), F.lit(date))
 
 
 def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:

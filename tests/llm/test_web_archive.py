@@ -45,3 +45,9 @@ def test_pages_give_two_linked_records_each(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet").count()
     assert found.count() == 2 * pages == found.select("record_id").distinct().count()
     assert found.select("refers_to").distinct().count() == pages
+
+
+def test_records_of_pages_without_headers_have_a_date(spark, tiny):
+    records = page_derivatives(spark, tiny)
+    assert records.count() > 0
+    assert records.where("not contains(cast(record as string), 'WARC-Date: 1970-01-01T00:00:00Z')").count() == 0
