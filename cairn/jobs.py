@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cairn.plans import catalogue, listening, matrices, retail, search, store, text, vectors
+from cairn.plans import catalogue, listening, matrices, ratios, retail, search, store, text, vectors
 from cairn.streaming import points, posts, topics
 
 _MODULES = (listening, retail, search, text, catalogue, store, vectors, matrices, posts, points, topics)

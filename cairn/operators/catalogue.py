@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.ordering import with_neighbour
+
 CHANGE_COLUMNS = ["product", "price", "change_id", "changed_at"]
 
 
@@ -32,6 +34,19 @@ def current_catalogue(changes: DataFrame, base: DataFrame | None = None) -> Data
     return _latest(rows).where(F.col("price").isNotNull())
 
 
+def price_history(changes: DataFrame) -> DataFrame:
+    """One row per price with the time from which and until which it was in force.
+
+    A price ends with the product's next change, be it a removal or the same price
+    again; it is open (``valid_to`` null) when none follows. Changes are spread by product and
+    order, so that a product with very many of them is worked on by several tasks.
+    """
+    rows = with_neighbour(changes.select(*CHANGE_COLUMNS), ["product", "change_id"], ["product", "changed_at"], "_next", ahead=True)
+    end = F.when(F.col("_next.product") == F.col("product"), F.col("_next.changed_at"))
+    return rows.where(F.col("price").isNotNull()) \
+        .select("product", "price", "change_id", F.col("changed_at").alias("valid_from"), end.alias("valid_to"))
+
+
 def upsert_products(changes: DataFrame) -> DataFrame:
     """Inserts and replacements only: per product, its latest non-null price."""
     return _latest(changes.where(F.col("price").isNotNull()).select(*CHANGE_COLUMNS))

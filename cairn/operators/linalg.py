@@ -8,6 +8,10 @@ matrix whose rows differ in length or hold a non-integer is invalid.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +19,8 @@ from cairn.functions.parse import signed_integer_to_long
 from cairn.functions.text import split_fields, trim_ws
 from cairn.operators.ordering import with_row_index
 
-# A right operand with at most this many cells is broadcast to the tasks of a
-# product; larger operands use a shuffle join on the inner index.
+# A right operand with at most this many cells is sent to the rows of the left one;
+# with a larger one, both are joined on the inner index by a shuffle.
 BROADCAST_CELLS = 1_000_000
 
 
@@ -30,13 +34,9 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def matrix_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid matrices as rows ``(matrix_name, i, vals)`` and the invalid ones as
-    ``(matrix_name, reason)``.
-
-    Row numbers come from a distributed dense index over (matrix, line_no): a
-    matrix may be most of the data, so no single task numbers a whole matrix.
-    """
+def valid_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows ``(matrix_name, line_no, vals)`` of valid matrices, not yet numbered, and the
+    invalid ones as ``(matrix_name, reason)``."""
     rows = parse_rows(lines.select("matrix_name", "line_no", "line").distinct())
     check = rows.groupBy("matrix_name").agg(
         F.bool_and("ok").alias("ok"),
@@ -46,7 +46,19 @@ def matrix_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(~F.col("ok"), F.lit("non_integer")).when(F.col("lo") != F.col("hi"), F.lit("ragged"))
     invalid = check.select("matrix_name", reason.alias("reason")).where(F.col("reason").isNotNull())
     good = rows.join(invalid.select("matrix_name"), "matrix_name", "left_anti")
-    indexed = with_row_index(good.select("matrix_name", "line_no", "vals"), ["matrix_name", "line_no"], "_g")
+    return good.select("matrix_name", "line_no", "vals"), invalid
+
+
+def matrix_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid matrices as rows ``(matrix_name, i, vals)`` and the invalid ones as
+    ``(matrix_name, reason)``.
+
+    Row numbers come from a distributed dense index over (matrix, line_no): a
+    matrix may be most of the data, so no single task numbers a whole matrix. Callers
+    that need some matrices only should filter ``lines`` by name, so that the others are not read.
+    """
+    good, invalid = valid_rows(lines)
+    indexed = with_row_index(good, ["matrix_name", "line_no"], "_g")
     first = indexed.groupBy("matrix_name").agg(F.min("_g").alias("_g0"))
     out = indexed.join(first, "matrix_name").select(
         "matrix_name", (F.col("_g") - F.col("_g0")).alias("i"), "vals"
@@ -117,6 +129,47 @@ def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     return prod.groupBy("i", "j").agg(F.sum(F.col("v") * F.col("w")).cast("bigint").alias("v"))
 
 
+def multiply_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Exact product of a row-form matrix ``a (i, vals)`` with cells ``b (i, j, v)``.
+
+    While ``b`` has at most :data:`BROADCAST_CELLS` cells, every row of ``a`` is multiplied
+    where it is read and no cell is shuffled; beyond that :func:`multiply` joins the
+    two. Mismatched inner dimensions and results beyond 64 bits fail the job.
+    """
+    n, columns, cells = b.agg((F.max("i") + 1).alias("n"), F.max("j") + 1, F.count(F.lit(1))).first()
+    if cells > BROADCAST_CELLS or not cells:
+        return multiply(a.select("i", F.posexplode("vals").alias("j", "v")), b)
+    width = a.agg(F.max(F.size("vals"))).first()[0]
+    if width is not None and width != n:
+        raise ValueError(f"inner dimensions differ: {width} columns against {n} rows")
+    right = np.zeros((n, columns), np.int64)
+    held = b.toArrow()
+    right[held["i"].to_numpy(), held["j"].to_numpy()] = held["v"].to_numpy()
+    shared = a.sparkSession.sparkContext.broadcast(right)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        right = shared.value
+        highest = float(np.abs(right.astype(float)).max())
+        for batch in batches:
+            left = np.asarray(batch.column(1).flatten()).reshape(-1, len(right))
+            exact = np.abs(left.astype(float)).sum(axis=1).max(initial=0) * highest < 2.0**62
+            out = left @ right if exact else (left.astype(object) @ right.astype(object)).astype(np.int64)
+            i = np.repeat(np.asarray(batch.column(0)), out.shape[1])
+            yield pa.record_batch([i, np.tile(np.arange(out.shape[1]), len(out)), out.ravel()], names=["i", "j", "v"])
+
+    return a.select("i", "vals").mapInArrow(run, "i bigint, j bigint, v bigint")
+
+
+def cells_at(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The cells of a row-form matrix ``(i, vals)`` at the positions of ``requests (request_id, i, j)``.
+
+    Requests meet whole rows on the row index, so a row's cells are never spread out. One row per
+    request; ``v`` is null for a position outside the matrix.
+    """
+    return requests.join(rows.select("i", "vals"), "i", "left") \
+        .select("request_id", "i", "j", F.when(F.col("j") >= 0, F.get("vals", F.col("j").cast("int"))).alias("v"))
+
+
 def gram(rows: DataFrame) -> DataFrame:
     """``aᵀa`` of a tall row-form matrix: every row adds its outer product.
 
@@ -125,7 +178,6 @@ def gram(rows: DataFrame) -> DataFrame:
     shuffled and summed. A value beyond 64 bits fails the job: no product is larger
     than the largest square sum, so a partial only overflows when the result does.
     """
-    import numpy as np
     import pandas as pd
 
     def partial(batches):

@@ -110,6 +110,33 @@ def prior_running_max(df: DataFrame, order_col: str, value_col: str, name: str,
     return out.withColumn(name, F.greatest("_run", "_prev")).drop("_pid", "_idx", "_prev", "_run")
 
 
+def with_neighbour(df: DataFrame, order: list[str], columns: list[str], name: str, ahead: bool = False) -> DataFrame:
+    """Adds ``name``: a struct of ``columns`` of the previous row in a total order (of
+    the next one with ``ahead``), null where there is none.
+
+    The rows at the edges of the partitions are passed on through a table with one
+    row per partition, so a key that holds most rows is still spread by its order. The
+    partition columns ``_pid`` and ``_idx`` stay, for :func:`carry_forward`.
+    """
+    parts, own = ordered_partitions(df, order), F.struct(*columns)
+    edge, near = (F.min_by, F.lead) if ahead else (F.max_by, F.lag)
+    edges = parts.groupBy("_pid").agg(edge(own, "_idx").alias("_edge"))
+    edges = edges.select("_pid", near("_edge").over(Window.orderBy("_pid")).alias("_edge"))
+    out = parts.withColumn(name, near(own).over(Window.partitionBy("_pid").orderBy("_idx")))
+    return out.join(F.broadcast(edges), "_pid").withColumn(name, F.coalesce(name, "_edge")).drop("_edge")
+
+
+def carry_forward(parts: DataFrame, value: str, name: str) -> DataFrame:
+    """Adds ``name``: the latest ``value`` that isn't null, up to and with the row itself, over the
+    order of rows numbered by ``_pid`` and ``_idx``, which are dropped."""
+    known = parts.groupBy("_pid").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_idx"))).alias("_last"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    known = known.select("_pid", F.last("_last", ignorenulls=True).over(earlier).alias("_last"))
+    running = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = parts.withColumn(name, F.last(value, ignorenulls=True).over(running)).join(F.broadcast(known), "_pid")
+    return out.withColumn(name, F.coalesce(name, "_last")).drop("_pid", "_idx", "_last")
+
+
 def is_sorted(values: Column, ascending: bool = True) -> Column:
     """True when adjacent elements of the array never decrease (or never
     increase); ties pass, as do empty and one-element arrays."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import catalogue as ops
-from cairn.plans.common import SQL_SALES, output_dir
+from cairn.plans.common import SQL_SALES, materialize, output_dir
 from cairn.sources import logs
 from cairn.sources.sinks import list_versions, write_new_version
 from cairn.sources.tables import read_table
@@ -50,6 +50,13 @@ def current_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_new_version(merged, base_dir)[1]
 
 
+def catalogue_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each product had which price, written to ``<out>/history``; a condition on
+    ``valid_from`` and ``valid_to`` gives the catalogue of any moment."""
+    out = output_dir(spark, out_dir, "catalogue_price_history")
+    return materialize(ops.price_history(_changes(spark, data_dir)), f"{out}/history")
+
+
 def products_in_price_range(spark: SparkSession, data_dir: str, lo: float = 5.0, hi: float = 100.0) -> DataFrame:
     return ops.products_in_range(_current(spark, data_dir), lo, hi).select("product", "price")
 
@@ -107,3 +114,7 @@ UPSERT_PRODUCTS_SQL = """SELECT product, price, change_id, changed_at FROM (
 
 REMOVE_PRODUCTS_SQL = f"""SELECT product, price FROM ({UPSERT_PRODUCTS_SQL})
 WHERE product NOT IN (SELECT product FROM price_list WHERE price IS NULL)"""
+
+CATALOGUE_PRICE_HISTORY_SQL = """SELECT product, price, change_id, changed_at AS valid_from, next AS valid_to
+FROM (SELECT *, lead(changed_at) OVER (PARTITION BY product ORDER BY change_id) AS next FROM price_list)
+WHERE price IS NOT NULL"""

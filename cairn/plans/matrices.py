@@ -10,14 +10,18 @@ from cairn.plans.common import materialize, output_dir
 from cairn.sources.tables import read_table
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = ops.matrix_rows(read_table(spark, data_dir, "matrix_lines"))
-    return rows
+def _lines(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> DataFrame:
+    lines = read_table(spark, data_dir, "matrix_lines")
+    return lines.where(F.col("matrix_name").isin(*names)) if names else lines
 
 
-def _entries(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    ent = ops.entries(_rows(spark, data_dir))
-    return ops.pick(ent, name) if name else ent
+def _rows(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The numbered rows of the named matrices (all without names); the filter reaches the scan."""
+    return ops.matrix_rows(_lines(spark, data_dir, names))[0]
+
+
+def _entries(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    return ops.entries(_rows(spark, data_dir, *names))
 
 
 def load_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,7 +40,7 @@ def invalid_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.shapes(_rows(spark, data_dir))
+    return ops.shapes(ops.valid_rows(read_table(spark, data_dir, "matrix_lines"))[0])
 
 
 def matrix_get(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def matrix_equals(spark: SparkSession, data_dir: str, pairs: list[tuple[str, str
     match position by position (different shapes included) is unequal.
     """
     pairs = pairs or MATRIX_PAIRS
-    ent = _entries(spark, data_dir)
+    ent = _entries(spark, data_dir, *{name for pair in pairs for name in pair})
     plist = spark.createDataFrame(pairs, "left_name string, right_name string")
     left = plist.join(ent.withColumnRenamed("matrix_name", "left_name"), "left_name") \
         .select("left_name", "right_name", "i", "j", F.col("v").alias("lv"))
@@ -70,30 +74,39 @@ def matrix_equals(spark: SparkSession, data_dir: str, pairs: list[tuple[str, str
 
 
 def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
-    ent = _entries(spark, data_dir)
+    ent = _entries(spark, data_dir, "a", "c")
     return ops.add(ops.pick(ent, "a"), ops.pick(ent, "c"))
 
 
 def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.transpose(_entries(spark, data_dir, "a"))
+    return ops.transpose(ops.pick(_entries(spark, data_dir, "a"), "a"))
 
 
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
-    ent = _entries(spark, data_dir)
-    return ops.multiply(ops.pick(ent, "a"), ops.pick(ent, "b"))
+    return ops.multiply_rows(_rows(spark, data_dir, "a"), ops.pick(_entries(spark, data_dir, "b"), "b"))
 
 
 def matrix_multiply_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    ent = _entries(spark, data_dir)
-    return ops.multiply(ops.pick(ent, "s"), ops.pick(ent, "s2"))
+    return ops.multiply_rows(_rows(spark, data_dir, "s"), ops.pick(_entries(spark, data_dir, "s2"), "s2"))
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.gram(_rows(spark, data_dir).where(F.col("matrix_name") == "a"))
+    return ops.gram(ops.valid_rows(_lines(spark, data_dir, ("a",)))[0])
 
 
 def matrix_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.to_lines(_rows(spark, data_dir).where(F.col("matrix_name") == "a"))
+    return ops.to_lines(_rows(spark, data_dir, "a"))
+
+
+def matrix_cells_at(spark: SparkSession, data_dir: str, name: str, requests: DataFrame) -> DataFrame:
+    """The cells of one matrix at the positions of ``requests (request_id, i, j)``; fails when the
+    matrix is invalid or absent."""
+    lines = _lines(spark, data_dir, (name,))
+    rows, invalid = ops.matrix_rows(lines)
+    problem = invalid.first()
+    if problem or lines.isEmpty():
+        raise ValueError(f"matrix {name!r} can't be read: {problem.reason if problem else 'no lines'}")
+    return ops.cells_at(rows, requests)
 
 
 _MATRIX_ROWS_SQL = """_ml AS (SELECT DISTINCT ON (matrix_name, line_no) matrix_name, line_no, line FROM matrix_lines),

@@ -48,7 +48,7 @@ def search_slot_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_dir(spark, out_dir, "search_slot_summary")
     slotted = ops.assign_time_slots(_searches(spark, data_dir), slot_minutes)
     res = materialize(ops.slot_summary(slotted, ["month", "hour", "slot_start"]), f"{out}/table")
-    line = F.concat(ops.slot_label(slot_minutes), F.lit(" "), F.col("top_keyword"), F.lit("\t"), F.col("n_searches"))
+    line = F.concat(ops.slot_label(), F.lit(" "), F.col("top_keyword"), F.lit("\t"), F.col("n_searches"))
     write_partitioned_text(line, res, f"{out}/text", ["month"])
     return res.select("month", "hour", "slot_start", "top_keyword", "top_count", "n_searches")
 
@@ -60,6 +60,19 @@ def search_slot_summary_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_sessions(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """The searches of each client grouped into sessions split by inactivity, with
+    the keywords of every session (``recent_search_lines``)."""
+    searches = logs.load_searches(read_table(spark, data_dir, "recent_search_lines"))
+    searches = searches.select("client", "ts", "log_file", "line_no", "words")
+    return ops.session_keywords(ops.search_sessions(searches, idle_minutes))
+
+
+def related_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every keyword, the ones most often searched together with it."""
+    return ops.related_keywords(_searches(spark, data_dir), k)
+
+
 LOAD_SEARCHES_SQL = f"""WITH {SQL_SEARCHES}
 SELECT log_file, line_no, ts, client, keywords, len(words)::BIGINT AS n_keywords FROM searches"""
 
@@ -89,3 +102,19 @@ FROM t JOIN n USING ({slot_cols}) WHERE r = 1"""
 
 SEARCH_SLOT_SUMMARY_SQL = _slot_summary_sql("(floor(minute / 30) * 30)::BIGINT", "month, hour, slot_start")
 SEARCH_SLOT_SUMMARY_HOURLY_SQL = _slot_summary_sql("0", "month, hour")
+
+SEARCH_SESSIONS_SQL = f"""WITH {SQL_SEARCHES.replace('search_lines', 'recent_search_lines')},
+  g AS (SELECT *, ts - lag(ts) OVER (PARTITION BY client ORDER BY ts, log_file, line_no) <= INTERVAL 30 MINUTE AS goes_on
+        FROM searches),
+  n AS (SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY client ORDER BY ts, log_file, line_no) AS s FROM g),
+  t AS (SELECT client, s, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS n_searches FROM n GROUP BY ALL),
+  w AS (SELECT client, s, unnest(words) AS keyword FROM n)
+SELECT client, session_start, session_end, n_searches, keyword, count(*)::BIGINT AS n FROM w JOIN t USING (client, s) GROUP BY ALL"""
+
+RELATED_KEYWORDS_SQL = f"""WITH {SQL_SEARCHES},
+  w AS (SELECT DISTINCT log_file, line_no, unnest(words) AS keyword FROM searches),
+  a AS (SELECT keyword, count(*) AS n FROM w GROUP BY keyword),
+  p AS (SELECT x.keyword, y.keyword AS related, count(*)::BIGINT AS n_together
+        FROM w x JOIN w y USING (log_file, line_no) WHERE x.keyword <> y.keyword GROUP BY ALL),
+  r AS (SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY n_together DESC, related)::BIGINT AS rank FROM p)
+SELECT keyword, rank, related, n_together, n_together / n AS share FROM r JOIN a USING (keyword) WHERE rank <= 5"""

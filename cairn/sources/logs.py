@@ -1,4 +1,4 @@
-"""Validating loaders for the three kinds of raw log lines.
+"""Validating loaders for the kinds of raw log lines.
 
 A log table has ``(log_file, line_no, line)``; a line is identified by
 ``(log_file, line_no)`` and a repeated identifier is a copy (a file read twice),
@@ -9,6 +9,7 @@ quarantine output and the typed table always partition the input exactly.
 Line formats (fields split on runs of white space after trimming):
 
 * listens:  ``user_id track_id n_local n_radio n_skip``, counters ASCII digits;
+* dated listens: ``date`` and the five fields of a listen;
 * sales:    ``date store price product category``, date ``d_M_yyyy_H_m``, price ASCII digits;
 * searches: ``date client keywords``, keywords ``+``-separated, at least one non-empty.
 """
@@ -70,6 +71,27 @@ def load_listens(lines: DataFrame) -> DataFrame:
     return parse_listen_lines(lines).where(F.col("reason").isNull()).select(*LISTEN_COLUMNS).distinct()
 
 
+DATED_LISTEN_COLUMNS = ["day", *LISTEN_COLUMNS[2:]]
+
+
+def load_dated_listens(lines: DataFrame, columns: list[str] = DATED_LISTEN_COLUMNS) -> DataFrame:
+    """Typed listens with the UTC ``day`` of their date field: one row per distinct
+    well-formed line, with its key and the wanted columns only."""
+    def fields(f: Column, d: Column) -> Column:
+        date = log_date(F.get(f, 0), d)
+        counters = [ascii_digits_to_long(F.get(f, k)).alias(n) for k, n in ((3, "n_local"), (4, "n_radio"), (5, "n_skip"))]
+        ok = (F.size(f) == 6) & date["ts"].isNotNull()
+        for c in counters:
+            ok &= c.isNotNull()
+        day = F.when(ok, F.make_date(date["year"].cast("int"), date["month"].cast("int"), date["day"].cast("int")))
+        return F.struct(day.alias("day"), F.get(f, 1).alias("user_id"), F.get(f, 2).alias("track_id"), *counters)
+
+    staged = lines.select(*LINE_KEY, split_fields("line").alias("_f"))
+    staged = staged.select(*LINE_KEY, "_f", F.split(F.get(F.col("_f"), 0), "_").alias("_d"))
+    parsed = parse_once(staged, LINE_KEY, {"_f": F.col("_f"), "_d": F.col("_d")}, fields)
+    return parsed.where(F.col("day").isNotNull()).select(*LINE_KEY, *columns).distinct()
+
+
 def rejected_listens(lines: DataFrame) -> DataFrame:
     """Quarantine output: every distinct malformed line with the first rule it breaks."""
     bad = parse_listen_lines(lines).where(F.col("reason").isNotNull())

@@ -15,6 +15,8 @@ SCHEMAS: dict[str, str] = {
     "listen_lines": LOG_LINES,
     "sale_log": LOG_LINES,
     "search_lines": LOG_LINES,
+    "dated_listen_lines": LOG_LINES,
+    "recent_search_lines": LOG_LINES,
     "post_stream": "arrival_seq bigint, ts timestamp, author string, value string",
     "point_stream": "arrival_seq bigint, ts timestamp, source string, line string",
     "topic_log": "seq bigint, ts timestamp, kind string, topic string, client string, payload string",
