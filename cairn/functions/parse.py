@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 # A log date is day_month_year_hour_minute, unpadded, e.g. 1_1_2015_3_1.
-DATE_FIELD_PATTERN = r"^[0-9]+_[0-9]+_[0-9]+_[0-9]+_[0-9]+$"
+DATE_FIELD_PATTERN = r"^[0-9]+_[0-9]+_[0-9]+_[0-9]+_[0-9]+\z"
 
 
 def ascii_digits_to_long(c: Column) -> Column:
@@ -19,6 +19,14 @@ def ascii_digits_to_long(c: Column) -> Column:
     return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
 
 
+def price_to_cents(c: Column) -> Column:
+    """Digits, optionally followed by ``.`` or ``,`` and one or two digits, as hundredths in
+    a BIGINT; null otherwise. The digits are put together as text, so no rounding occurs."""
+    whole = F.regexp_extract(c, r"^([0-9]+)(?:[.,]([0-9]{1,2}))?\z", 1)
+    part = F.regexp_extract(c, r"^([0-9]+)(?:[.,]([0-9]{1,2}))?\z", 2)
+    return F.when(whole != "", F.concat(whole, F.rpad(part, 2, "0")).try_cast("bigint"))
+
+
 def signed_integer_to_long(c: Column) -> Column:
     """An optionally signed decimal integer as a BIGINT; null otherwise."""
     return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("bigint"))

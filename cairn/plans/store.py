@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.functions.binary import utf8_text
 from cairn.operators import cells as ops
-from cairn.plans.common import materialize, output_dir
-from cairn.sources.sinks import replace_table, write_new_version
+from cairn.plans.common import materialize, output_dir, sql_date_parts
+from cairn.session import durable
+from cairn.sources.sinks import list_versions, replace_table, write_new_version
 from cairn.sources.tables import read_table
 
 
@@ -90,12 +92,51 @@ def denormalized_category_counts(spark: SparkSession, data_dir: str, out_dir: st
     return ops.category_counts(enriched)
 
 
+def store_revenue_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales, unpriced sales and revenue in cents per shop and year, written to ``<out>/report``."""
+    out = output_dir(spark, out_dir, "store_revenue_report")
+    cells = _cells(spark, data_dir)
+    tables = [ops.decoded_table(cells, table) for table in ("vente", "produit", "magasin")]
+    return materialize(ops.revenue_by_shop(*tables), f"{out}/report")
+
+
+def check_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that would be lost or wrong after a migration, with its problem."""
+    return ops.check_tables(_cells(spark, data_dir))
+
+
+def sync_migrated_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Brings the migrated tables up to date with the batch of mutations and returns the rows that changed.
+
+    The tables are versioned below ``<out>/<table>``; where there is none yet, the store as it was
+    is migrated first. Only rows that the batch names are migrated again: their ids are taken out of the
+    latest version and put back as they are now, in a new version. Ids are compared as decoded text, so that
+    row keys which decode alike are replaced together.
+    """
+    out = output_dir(spark, out_dir, "sync_migrated_tables")
+    cells, muts = _cells(spark, data_dir), read_table(spark, data_dir, "cell_mutations")
+    named = muts.select("table_name", utf8_text(F.col("row_key")).alias("row_id")).distinct()
+    touched = durable(cells.withColumn("row_id", utf8_text(F.col("row_key"))).join(named, ["table_name", "row_id"], "left_semi"))
+    before = ops.migrated_rows(ops.current_cells(touched))
+    after = durable(ops.migrated_rows(ops.apply_mutations(touched, muts)))
+    changes = materialize(ops.changed_rows(before, after), f"{out}/changes")
+    for table, target in TARGET_TABLES.items():
+        id_column, columns = ops.TABLE_SPECS[table]
+        if not list_versions(spark, f"{out}/{target}"):
+            write_new_version(ops.decoded_table(cells, table), f"{out}/{target}")
+        latest = spark.read.parquet(f"{out}/{target}/v{list_versions(spark, f'{out}/{target}')[-1]}")
+        gone = named.where(F.col("table_name") == table).select(F.col("row_id").alias(id_column))
+        fresh = after.where(F.col("table_name") == table) \
+            .select(F.col("row_id").alias(id_column), *[F.try_element_at("columns", F.lit(c)).alias(c) for c in columns])
+        write_new_version(latest.join(gone, id_column, "left_anti").unionByName(fresh), f"{out}/{target}")
+    return changes
+
+
 def _apply(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] | None) -> DataFrame:
-    store = ops.current_cells(_cells(spark, data_dir)).drop("version_ts")
     muts = read_table(spark, data_dir, "cell_mutations")
     if kinds:
         muts = muts.where(F.col("op").isin(*kinds))
-    return ops.apply_mutations(store, muts)
+    return ops.apply_mutations(_cells(spark, data_dir), muts)
 
 
 def put_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +204,14 @@ FROM v LEFT JOIN p ON v.produit = p.idproduit LEFT JOIN c ON p.categorie = c.idc
 
 DENORMALIZED_CATEGORY_COUNTS_SQL = f"""SELECT category, count(*)::BIGINT AS n_sales
 FROM ({DENORMALIZE_SALES_SQL}) GROUP BY category"""
+
+STORE_REVENUE_REPORT_SQL = f"""WITH {_DATA_SQL},
+  v AS ({_pivot_sql("vente", "idvente", ["produit", "magasin", "date"])}),
+  p AS ({_pivot_sql("produit", "idproduit", ["prix"])}),
+  m AS ({_pivot_sql("magasin", "idmag", ["adresse"])}),
+  c AS (SELECT idproduit, CASE WHEN regexp_full_match(prix, '[0-9]+([.,][0-9]{{1,2}})?')
+                               THEN round(replace(prix, ',', '.')::DECIMAL(30, 2) * 100)::BIGINT END AS cents FROM p),
+  s AS (SELECT v.magasin AS idmag, ({sql_date_parts('v.date')}).year AS year, cents FROM v LEFT JOIN c ON v.produit = c.idproduit)
+SELECT s.idmag, m.adresse, year, count(*)::BIGINT AS n_sales, count(*) FILTER (WHERE cents IS NULL)::BIGINT AS n_unpriced,
+       coalesce(sum(cents), 0)::BIGINT AS revenue_cents
+FROM s LEFT JOIN m ON s.idmag = m.idmag GROUP BY s.idmag, m.adresse, year"""

@@ -7,6 +7,8 @@ takes its target path as an argument and only ever replaces that path.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,22 +113,18 @@ def _text_writable(c: Column) -> Column:
     return F.concat(head, data)
 
 
-def export_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value") -> str:
-    """Writes ``(key BIGINT, value STRING)`` rows as uncompressed SequenceFiles
-    with ``LongWritable`` keys and ``Text`` values, as the next version
-    ``<path>/v<N>`` of the export; returns that folder.
+def export_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value") -> None:
+    """Writes ``(key BIGINT, value STRING)`` rows into the folder ``path`` as uncompressed SequenceFiles
+    with ``LongWritable`` keys and ``Text`` values, replacing what an earlier export left there.
 
-    A new export replaces the earlier ones for readers of the folder
-    (:func:`read_sequence_file` reads the newest committed version) without
-    removing anything. Keys and values are serialized JVM-side (8-byte
-    big-endian keys, Hadoop ``Text`` values) and the raw pairs are written
-    through Hadoop's binary SequenceFile output format, which records the
-    declared key and value classes in the file header. PySpark itself would
-    write small integers as ``IntWritable``, hence the raw route.
+    The files are written beside the folder and moved in once they are complete, so a failed export leaves
+    the earlier one as it was. Keys and values are serialized JVM-side (8-byte big-endian keys, Hadoop
+    ``Text`` values) and the raw pairs are written through Hadoop's binary SequenceFile output format,
+    which records the declared key and value classes in the file header. PySpark itself would write small
+    integers as ``IntWritable``, hence the raw route.
     """
     spark = df.sparkSession
-    versions = list_versions(spark, path)
-    target = f"{path.rstrip('/')}/v{(versions[-1] + 1) if versions else 1}"
+    target = f"{path.rstrip('/')}.{uuid.uuid4().hex[:12]}"
     raw = df.select(
         F.unhex(F.lpad(F.hex(F.col(key).cast("bigint")), 16, "0")).alias("k"),
         _text_writable(F.col(value)).alias("v"),
@@ -143,15 +141,18 @@ def export_sequence_file(df: DataFrame, path: str, key: str = "key", value: str
             "mapreduce.output.fileoutputformat.compress": "false",
         },
     )
-    return target
+    # Overwriting with no rows empties the folder; a partitioned write leaves no file of its own.
+    empty = spark.createDataFrame([], "value string, part int")
+    empty.write.mode("overwrite").partitionBy("part").text(path)
+    fs, new = _hadoop_fs(spark, target)
+    folder = _hadoop_fs(spark, path)[1]
+    for st in fs.listStatus(new):
+        if st.getPath().getName().startswith("part-"):
+            fs.rename(st.getPath(), folder)
+    fs.delete(new, True)
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
-    """Reads ``LongWritable``/``Text`` SequenceFiles back as ``(key, value)``
-    rows: the newest version of an export folder, or ``path`` itself."""
-    versions = list_versions(spark, path)
-    target = f"{path.rstrip('/')}/v{versions[-1]}" if versions else path
-    rdd = spark.sparkContext.sequenceFile(
-        target, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
-    )
+    """Reads a folder of ``LongWritable``/``Text`` SequenceFiles as ``(key, value)`` rows."""
+    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
     return spark.createDataFrame(rdd, "key bigint, value string")

@@ -32,7 +32,7 @@ def _store_model(data_dir: str, kinds=None) -> list:
         if m["op"] == "put":
             st[k] = m["value"] or b""
         elif m["op"] == "delete":
-            for kk in [kk for kk in st if kk[:2] == k[:2] and k[2] in (None, kk[2]) and k[3] in (None, kk[3])]:
+            for kk in [kk for kk in st if kk[:2] == k[:2] and (k[2] is None or k[2] == kk[2] and k[3] in (None, kk[3]))]:
                 del st[kk]
         elif m["op"] == "append":
             st[k] = (st.get(k) or b"") + (m["value"] or b"")
@@ -87,11 +87,11 @@ def test_sequence_files_round_trip(spark, tiny, out_dir):
     back = listening.export_listen_sequence_files(spark, tiny, out_dir)
     exp = duck(tiny).sql(listening.EXPORT_SEQUENCE_SQL).fetchall()
     assert multiset(back.collect()) == multiset(exp)
-    head = open(sorted(glob.glob(f"{out_dir}/seq/v1/part-*"))[0], "rb").read(80)
+    head = open(sorted(glob.glob(f"{out_dir}/seq/part-*"))[0], "rb").read(80)
     assert b"org.apache.hadoop.io.LongWritable" in head and b"org.apache.hadoop.io.Text" in head
     again = listening.export_listen_sequence_files(spark, tiny, out_dir)
     assert multiset(again.collect()) == multiset(exp)
-    assert os.path.isdir(f"{out_dir}/seq/v2")
+    assert sorted(os.listdir(out_dir)) == ["seq"]
 
 
 def test_counter_table_resumes_without_double_counting(spark, sf001, out_dir):
