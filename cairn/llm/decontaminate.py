@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.tokens import ALNUM, mix, pieces, split_words, text_bytes
+from cairn.llm.tokens import ALNUM, Words, pieces, split_words, text_bytes
 
 WINDOW = 13
 #: Bytes of benchmark text searched in one pass over the documents.
@@ -196,14 +196,31 @@ def find_occurrences(symbols: np.ndarray, bounds: np.ndarray, windows: Windows)
     return origin[index.locate(rows)], found
 
 
-def scan_shard(data: np.ndarray, offsets: np.ndarray, windows: Windows):
+def shard_words(texts: pa.Array, windows: Windows) -> tuple[Words, np.ndarray]:
+    """The words of a shard, without their hashes, and the number of each. Texts are split in small pieces, so
+    that only the pieces' working arrays are large for their text."""
+    data, offsets = text_bytes(texts)
+    starts, ends, symbols, counts, at = [], [], [], [], 0
+    for _, _, part, cuts in pieces(texts):
+        words = split_words(part, cuts, ALNUM)
+        starts.append(words.starts + at)
+        ends.append(words.ends + at)
+        symbols.append(windows.symbols(words.hashes))
+        counts.append(np.diff(words.bounds))
+        at += len(part)
+    bounds = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+    nothing = np.zeros(0, np.uint64)
+    return Words(data, offsets, np.concatenate(starts), np.concatenate(ends), bounds, nothing, nothing), np.concatenate(symbols)
+
+
+def scan_shard(texts: pa.Array, windows: Windows):
     """Per document of a shard: its number of words, the items found and the merged
     spans in code points."""
-    words = split_words(data, offsets, ALNUM)
-    counts, n_docs = np.diff(words.bounds), len(offsets) - 1
+    words, symbols = shard_words(texts, windows)
+    counts, n_docs = np.diff(words.bounds), len(texts)
     items, spans = [[] for _ in range(n_docs)], [[] for _ in range(n_docs)]
     if len(words.starts) and len(windows.patterns):
-        at, found = find_occurrences(windows.symbols(words.hashes), words.bounds, windows)
+        at, found = find_occurrences(symbols, words.bounds, windows)
         depth = np.zeros(len(words.starts) + 1, np.int64)
         np.add.at(depth, at, 1)
         np.add.at(depth, at + windows.lengths[found], -1)
@@ -260,8 +277,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     (distinct ids as sorted strings), spans (merged occurrences, by words and by code points;
     ends are exclusive). Null and empty texts have no words and no items. An item with
     a null id marks words but is not listed. Repeated rows give repeated results. An empty
-    benchmark finds nothing. The benchmark is searched in blocks of ``block_bytes``; several
-    blocks take one pass each and need distinct doc_ids.
+    benchmark finds nothing. The benchmark is searched in blocks of ``block_bytes``, each
+    in one pass.
     """
     spark = documents.sparkSession
     found = None
@@ -272,7 +289,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         blocks += 1
     if found is None:
         found = search_block(spark, documents, [], window)
-    return (found if blocks < 2 else merge_blocks(found)).select(
+    return (found if blocks < 2 else merge_blocks(found, blocks)).select(
         "doc_id",
         "n_words",
         F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["word_end"] - s["word"]).alias("n_hit"),
@@ -281,19 +298,22 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     )
 
 
-def merge_blocks(found: DataFrame) -> DataFrame:
-    """Joins what the blocks of the benchmark found in each document."""
+def merge_blocks(found: DataFrame, blocks: int) -> DataFrame:
+    """Joins what the blocks of the benchmark found in each document. Repeated rows are merged
+    too, and then given as often as they came."""
     merge = """aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<{span}>), (done, s) ->
         if(size(done) > 0 and done[size(done) - 1].word_end >= s.word,
            concat(slice(done, 1, size(done) - 1), array(named_struct(
                'word', done[size(done) - 1].word, 'word_end', greatest(done[size(done) - 1].word_end, s.word_end),
                'start', done[size(done) - 1].start, 'end', greatest(done[size(done) - 1].end, s.end)))),
            concat(done, array(s))))"""
-    return found.groupBy("doc_id").agg(
+    merged = found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"),
+        (F.count("*") / blocks).cast("int").alias("copies"),
         F.expr(merge.format(span=SPAN)).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
+    return merged.select("*", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def search_block(spark: SparkSession, documents: DataFrame, block: list, window: int) -> DataFrame:
@@ -302,8 +322,8 @@ def search_block(spark: SparkSession, documents: DataFrame, block: list, window:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(shared.value, window)
         for batch in batches:
-            for begin, end, data, offsets in pieces(batch.column(1), SHARD_BYTES):
-                words, counts, items, spans = scan_shard(data, offsets, windows)
+            for begin, end, _, _ in pieces(batch.column(1), SHARD_BYTES):
+                words, counts, items, spans = scan_shard(batch.column(1).slice(begin, end - begin), windows)
                 names = [sorted({windows.names[i] for i in own} - {None}) for own in items]
                 places = [character_spans(words, doc, own) if own else [] for doc, own in enumerate(spans)]
                 yield pa.record_batch(
@@ -312,12 +332,13 @@ def search_block(spark: SparkSession, documents: DataFrame, block: list, window:
                         pa.array(counts, pa.int64()),
                         pa.array(names, pa.list_(pa.string())),
                         pa.array(places, pa.list_(ARROW_SPAN)),
+                        batch.column(2).slice(begin, end - begin),
                     ],
-                    names=["doc_id", "n_words", "items", "spans"],
+                    names=["doc_id", "n_words", "items", "spans", "text_hash"],
                 )
 
-    schema = f"doc_id bigint, n_words bigint, items array<string>, spans array<{SPAN}>"
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(scan, schema)
+    schema = f"doc_id bigint, n_words bigint, items array<string>, spans array<{SPAN}>, text_hash bigint"
+    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text")).mapInArrow(scan, schema)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Benchmark passages: the index against a plain search, and odd rows."""
 
+import hashlib
 import re
 
 from cairn.llm.decontaminate import benchmark_overlap, find_passages
@@ -45,6 +46,8 @@ def test_small_rows_match_a_plain_search(spark):
         (1, "x a b c d e a b c"), (2, None), (3, ""), (4, "É é É"), (5, "b b b b B"), (6, "a b"), (7, "c\nd-e" * 300), (8, "..."), (9, "a b c d"), (10, "e a b c d e"),
     ]
     for how in ({}, {"block_bytes": 4}):
+        rows, found = found_by(spark, documents + documents[:2] + [(1, "other a b c")], items, window=3, **how)
+        assert len(rows) == len(documents) + 3 and sum(r.doc_id == 1 and r.n_words == 9 for r in rows) == 2
         _, found = found_by(spark, documents, items, window=3, **how)
         assert found == plain_search(documents, items, 3)
 
@@ -66,4 +69,8 @@ def test_documents_match_a_plain_search(spark, sf001):
     expected = plain_search(read("documents", "doc_id", "text"), read("benchmark", "item_id", "text"), 13)
     found = {r.doc_id: r for r in benchmark_overlap(spark, sf001).collect()}
     assert {i: (r.n_words, r.n_hit, r.n_items) for i, r in found.items()} == {i: (n, hit, len(own)) for i, (n, hit, own) in expected.items()}
+    for i, r in found.items():
+        n, hit, own = expected[i]
+        assert r.items_sha256 == hashlib.sha256(",".join(own).encode()).hexdigest()
+        assert r.contaminated == (hit > 0 and 20 * hit >= n)
     assert sum(r.contaminated for r in found.values()) > 0
