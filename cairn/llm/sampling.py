@@ -15,7 +15,8 @@ def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Da
     rows = rows.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     counts = rows.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_rows"))
     return (
-        rows.join(counts, rows[label] == counts["_label"])
+        # A classifier has few labels; sending their counts spares a shuffle of all rows by label.
+        rows.join(F.broadcast(counts), rows[label] == counts["_label"])
         .where(uniform(F.col(key)) * F.col("_rows") < per_label)
         .drop("_label", "_rows")
     )
