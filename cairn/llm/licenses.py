@@ -1,10 +1,9 @@
 """Finds known licence texts by canonical digests, with DataFrame functions only.
 
 A text's canonical form has no case, punctuation, copyright lines or spelling variants, so
-that all renderings of a licence share one digest. The whole document and each of its
-paragraphs and lines are digested and hash-joined with the digests of known licences. Long texts are
-also found in the midst of a document: where a line begins with a licence's first words, as many lines as
-it has letters are digested.
+that all renderings of a licence share one digest. Documents that hold a licence's first words anywhere are
+brought into that form once, line by line. Where a line begins with those words, as much of the document
+as the licence is long is digested and hash-joined with the digests of known licences.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ EQUIVALENT_SPELLINGS = {
 }
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)(?=.*\d{4})[^\n]*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$"
 
-#: Letters of a text that is looked for inside documents, at least, and the first words that tell where.
-LONG, HEAD = 150, r"^(?:\S+ ){3}\S+"
+#: The first words of a text, which tell where it may begin; a shorter text has fewer.
+HEAD_WORDS = 4
 GAP = r"[^\p{L}\p{N}]++"
 
 #: Short notices, as they stand alone in a file, by licence identifier.
@@ -75,14 +74,9 @@ def has_notice(text: Column) -> Column:
     return text.contains("copyright") | text.contains("(c)") | text.contains("©") | text.contains("rights")
 
 
-def plain_words(text: Column) -> Column:
-    """The words of a lower-case text without punctuation and copyright lines, a blank between each two."""
-    text = F.when(has_notice(text), F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]++", " "))
-
-
 def marked_words(text: Column) -> Column:
-    """As ``plain_words``, but with a line break where the text has one or more."""
+    """The words of a lower-case text without punctuation and copyright lines, with a line break between two where the
+    text has one or more, else a blank."""
     text = F.when(has_notice(text), F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text)
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+", "\n")
     return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", " "), F.lit(" \n"))
@@ -95,33 +89,30 @@ def usual_spelling(words: Column) -> Column:
     return words
 
 
-def digest(words: Column) -> Column:
-    return F.sha2(usual_spelling(words), 256)
+def first_words(words: Column, count: int = HEAD_WORDS) -> Column:
+    return F.regexp_extract(words, rf"^\S+(?: \S+){{0,{count - 1}}}", 0)
 
 
 def known_licenses(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
-    """license_id, digest, size (of the plain words), length (in usual spelling) and head (the first words of long
-    texts) of licence texts, by default of the built-in ones. Texts known by their digest only have no size."""
+    """license_id, digest, length and head (the first words) of the canonical forms of licence texts, by default
+    of the built-in ones."""
     builtin = texts is None
     if builtin:
         texts = {name: NOTICES.get(name, []) + FULL_TEXTS.get(name, []) for name in {**NOTICES, **FULL_TEXTS}}
     rows = spark.createDataFrame([(name, text) for name, own in texts.items() for text in own], "license_id string, text string")
-    words = plain_words(F.lower("text"))
-    spelt = usual_spelling(words)
-    head = F.when(F.length(spelt) >= LONG, F.regexp_extract(spelt, HEAD, 0))
-    known = rows.select("license_id", digest(words).alias("digest"), F.length(words).alias("size"), F.length(spelt).alias("length"), head.alias("head"))
-    if not builtin:
-        return known
-    return known.union(spark.createDataFrame([(name, own, None, length, head) for name, head, length, own in DIGESTS], known.schema))
-
-
-def find_long_texts(documents: DataFrame, licenses: DataFrame) -> DataFrame:
-    """doc_id, whole and license_id of the long licence texts in documents, from the start of a line to the end of one."""
-    known = licenses.where("head is not null").groupBy("digest", "length", "head").agg(F.min("license_id").alias("license_id"))
-    heads = sorted(row["head"] for row in known.select("head").distinct().collect())
-    starts = "|".join(heads).replace(" ", "[ \n]") or "(?!)"
+    words = F.translate(usual_spelling(marked_words(F.lower("text"))), "\n", " ")
+    known = rows.select("license_id", F.sha2(words, 256).alias("digest"), F.length(words).alias("length"), first_words(words).alias("head"))
+    known = known.where("length > 0")
+    return known.union(spark.createDataFrame([(name, own, length, head) for name, head, length, own in DIGESTS], known.schema)) if builtin else known
+
+
+def find_texts(documents: DataFrame, licenses: DataFrame) -> DataFrame:
+    """doc_id, whole and license_id of the licence texts in documents, from the start of a line to the end of one."""
+    known = licenses.groupBy("digest", "length", "head").agg(F.min("license_id").alias("license_id"))
+    heads = sorted((row["head"], row["length"]) for row in known.groupBy("head").agg(F.max("length").alias("length")).collect())
+    starts = "|".join(head for head, _ in heads).replace(" ", "[ \n]") or "(?!)"
     # In the text as written, a head's words may have another spelling.
-    written = "|".join(heads)
+    written = "|".join(head for head, _ in heads)
     for variant, word in EQUIVALENT_SPELLINGS.items():
         written = re.sub(rf"\b{word}\b", lambda _, both=f"(?:{word}|{variant})": both, written)
     written = written.replace(" ?", f"(?:{GAP})?").replace(" ", GAP) or "(?!)"
@@ -129,13 +120,18 @@ def find_long_texts(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", usual_spelling(marked_words(F.col("text"))).alias("words"))
     rows = rows.select("doc_id", F.split("words", rf"(?<![^\n])(?=(?:{starts})\b)", -1).alias("parts"))
     rows = rows.select("doc_id", "parts", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("at"))
-    rows = rows.select("doc_id", "at", F.array_join(F.slice("parts", F.col("at"), F.size("parts")), "").alias("rest"))
-    rows = rows.withColumn("head", F.regexp_extract(F.translate(F.substring("rest", 1, 400), "\n", " "), HEAD, 0))
+    # Every part but the first begins with a head, so the longest text has no more parts than this.
+    most = max((length for _, length in heads), default=0) // min((len(head) for head, _ in heads), default=1) + 2
+    rest, last = F.array_join(F.slice("parts", F.col("at"), most), ""), F.col("at") + most > F.size("parts")
+    rows = rows.select("doc_id", "at", rest.alias("rest"), last.alias("last"))
+    begin = F.translate(F.substring("rest", 1, 400), "\n", " ")
+    counts = sorted({len(head.split()) for head, _ in heads}) or [HEAD_WORDS]
+    rows = rows.withColumn("head", F.explode(F.array_distinct(F.array(*[first_words(begin, n) for n in counts]))))
     own = F.translate(F.expr("left(rest, length)"), "\n", " ")
     return (
-        rows.join(F.broadcast(known), "head")
+        rows.join(known, "head")
         .where(F.expr("substring(rest, length + 1, 1) in ('', '\n')") & (F.sha2(own, 256) == F.col("digest")))
-        .select("doc_id", ((F.col("at") == 1) & (F.length("rest") == F.col("length"))).alias("whole"), "license_id")
+        .select("doc_id", ((F.col("at") == 1) & F.col("last") & (F.length("rest") == F.col("length"))).alias("whole"), "license_id")
     )
 
 
@@ -148,26 +144,8 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     licences. Rows of one doc_id, or of a null one, get the licences of them all. Of
     licences with one text the first id counts. No known licences, no findings.
     """
-    known = licenses.groupBy("digest").agg(F.min("license_id").alias("license_id"))
-    sizes = licenses.agg(F.min("size"), F.max("size")).first()
-    # Spelling variants change a text's size by less than half.
-    least, most = (sizes[0] or 0) // 2, (sizes[1] or 0) * 2
-    paragraphs, lines = F.split("text", r"\n[ \t\r]*\n"), F.split("text", "\n")
-    parts = F.transform(F.array_distinct(F.concat(F.array("text"), paragraphs, lines)), lambda x: F.struct(x.alias("text"), (x == F.col("text")).alias("whole")))
-    units = (
-        documents.where(F.length("text") >= least)
-        .select("doc_id", F.lower("text").alias("text"))
-        .select("doc_id", F.explode(F.filter(parts, lambda x: F.length(x["text"]) >= least)).alias("part"))
-        # A part with more letters than any licence is none, unless copyright lines go first; counting stops there.
-        .where((F.length("part.text") <= most) | ~F.col("part.text").rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{most + 1}}}+") | has_notice(F.col("part.text")))
-        .select("doc_id", "part.whole", plain_words(F.col("part.text")).alias("words"))
-        .where(F.length("words").between(max(least, 1), most))
-        .select("doc_id", "whole", digest(F.col("words")).alias("digest"))
-    )
     found = (
-        units.join(known, "digest")
-        .select("doc_id", "whole", "license_id")
-        .union(find_long_texts(documents, licenses))
+        find_texts(documents, licenses)
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.sort_array(F.collect_set("license_id")).alias("licenses"), F.min(F.when(F.col("whole"), F.col("license_id"))).alias("whole_text"))
     )

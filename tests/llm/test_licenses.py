@@ -35,7 +35,15 @@ def test_long_texts_inside_documents(spark):
     known = licenses.known_licenses(spark)
     found = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.scan_licenses(rows, known.union(licenses.known_licenses(spark, own))).collect()}
     assert found == {0: (["MIT"], None), 1: (["MIT"], None), 2: ([], None), 3: (["Own-1.0"], None)}
-    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= {r.license_id for r in known.where("size is null").collect()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= {r.license_id for r in known.where("length > 1000").collect()}
+
+
+def test_short_texts_and_many_notices(spark):
+    own = licenses.known_licenses(spark, {"PD": ["Public domain."], "X": ["No rights kept, none at all."], "none": ["--"]})
+    texts = ["public  DOMAIN", "A\n(public domain)\nB", "in the public domain", "public domain works", "x\nno rights kept:\nnone at all\n" * 3000]
+    rows = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.scan_licenses(rows, own).collect()}
+    assert found == {0: (["PD"], "PD"), 1: (["PD"], None), 2: ([], None), 3: ([], None), 4: (["X"], None)}
 
 
 def test_documents_with_notices(spark, sf001):
