@@ -476,7 +476,8 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deleti
     similar texts, n_links is null.
 
     Returns per doc_id: n_shingles, component_id (the smallest doc_id it reaches by links, its own
-    included), n_links (how many different sets link to its own, 0 for none). Null, empty and blank texts
+    included), similar_id (another document that was compared and is similar, or null), n_links (how many
+    different sets link to its own, 0 for none). Null, empty and blank texts
     have no shingles and no links. Rows of one doc_id are one document with the links of
     them all; rows with a null doc_id are left out. An empty table gives an empty result.
     """
@@ -523,15 +524,23 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80, deleti
         joined = joined.withColumn("links", F.lit(None).cast("bigint"))
     joined = joined.withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = joined.join(smallest, "component").select("node", "component_id", "links")
-    found = sets.select("doc_id", "size", "node").join(named, "node", "left")
+    # What each set was found similar to: the first copy of a linked set, or else another copy of its own.
+    other = nodes.select(F.col("node").alias("b"), F.col("doc_id").alias("near"))
+    near = links.union(links.select("b", "a")).toDF("a", "b").join(other, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
+    copies = filled.groupBy("node").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    named = joined.join(smallest, "component").select("node", "component_id", "links").join(near, "node", "left").join(copies, "node")
+    partner = F.when(F.col("doc_id") != F.col("first"), F.col("first")).otherwise(F.coalesce("near", F.nullif("last", "doc_id")))
+    found = sets.select("doc_id", "size", "node").join(named, "node", "left").withColumn("partner", partner)
     return found.groupBy("doc_id").agg(
         F.max("size").alias("n_shingles"),
         F.least("doc_id", F.min(F.when(F.col("size") > 0, F.col("component_id")))).alias("component_id"),
+        F.min("partner").alias("similar_id"),
         F.coalesce(F.max(F.when(F.col("size") > 0, F.col("links"))), F.lit(0 if count_links else None)).cast("bigint").alias("n_links"),
     )
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The components of documents that share nine tenths of their three-word shingles."""
-    return link_similar(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=3, percent=90)
+    """The components of documents that share nine tenths of their three-word shingles, and for each
+    document one that it was found similar to."""
+    found = link_similar(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=3, percent=90, count_links=False)
+    return found.drop("n_links")

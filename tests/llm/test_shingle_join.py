@@ -76,8 +76,14 @@ def test_links_match_brute_force(spark, monkeypatch, percent, deletions, block):
     different = set(sets.values()) - {frozenset()}
     alike = lambda a, b: a != b and 100 * len(a & b) >= percent * len(a | b)
     expected = {i: sum(alike(own, other) for other in different) if own else 0 for i, own in sets.items()}
-    found = link_similar(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA), 3, percent, deletions)
-    assert {r.doc_id: r.n_links for r in found.collect()} == expected and max(expected.values()) > 2
+    found = link_similar(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA), 3, percent, deletions).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected and max(expected.values()) > 2
+    for r in found:
+        copies = sum(own == sets[r.doc_id] for own in sets.values()) if sets[r.doc_id] else 1
+        assert (r.similar_id is None) == (r.n_links == 0 and copies == 1)
+        if r.similar_id is not None:
+            assert r.similar_id != r.doc_id
+            assert sets[r.similar_id] == sets[r.doc_id] or alike(sets[r.similar_id], sets[r.doc_id])
 
 
 def test_empty_table(spark):
