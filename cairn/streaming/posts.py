@@ -140,6 +140,40 @@ def trending_sliding(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      max_files_per_trigger, continuous)
 
 
+RISE_STATE = "window_start timestamp, window_end timestamp, tag string, n bigint, n_before bigint"
+RISE_SCHEMA = "window_start timestamp, rank bigint, tag string, n bigint, n_before bigint, rise double"
+HOURS_BEFORE = 24
+
+
+def _hour_partials(rows: DataFrame) -> DataFrame:
+    """Tag counts per hour, each also added to the ``n_before`` of the 24 hours that follow, so that a
+    window has its own past when it closes."""
+    hours = hashtag_rows(rows).groupBy(F.window("ts", "1 hour").alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    shifted = hours.select("w", "tag", "n", F.explode(F.sequence(F.lit(0), F.lit(HOURS_BEFORE))).alias("later"))
+    move = F.make_dt_interval(hours=F.col("later"))
+    return shifted.groupBy((F.col("w.start") + move).alias("window_start"), (F.col("w.end") + move).alias("window_end"), "tag").agg(
+        F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("n"),
+        F.sum(F.when(F.col("later") > 0, F.col("n")).otherwise(0)).alias("n_before"),
+    )
+
+
+def _emit_rising(windows: DataFrame, batch_id: int, tables, commit: bool) -> DataFrame:
+    # Rises are compared as whole 24ths.
+    gain = HOURS_BEFORE * F.col("n") - F.col("n_before")
+    rising = windows.where(F.col("n") > 0).withColumn("_gain", gain).where("_gain > 0")
+    ranked = top_k_per_group(rising, ["window_start"], [F.desc("_gain"), F.col("tag").asc()], 10)
+    return ranked.select("window_start", "rank", "tag", "n", "n_before", (F.col("_gain") / HOURS_BEFORE).alias("rise"))
+
+
+def rising_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
+    """The ten tags of every hour that rise most above their hourly average of the 24 hours
+    before. State holds the counts of the last day; a window is emitted once it is closed."""
+    out = output_dir(spark, out_dir, "rising_hashtags")
+    job = WindowedJob(spark, out, ["tag"], ["n", "n_before"], RISE_STATE, _hour_partials, _emit_rising, RISE_SCHEMA)
+    return job.run(stream_table(spark, data_dir, "post_stream", max_files_per_trigger), continuous)
+
+
 # DuckDB statements of the results. A row is late when its ts is more than an hour
 # before the largest ts of all earlier arrivals.
 _POSTS_SQL = """_posts AS (SELECT DISTINCT ON (arrival_seq) arrival_seq, ts, author, value FROM post_stream),
@@ -180,3 +214,12 @@ WHERE rank <= 10"""
 
 TRENDING_TUMBLING_SQL = _trending_sql(1, 1)
 TRENDING_SLIDING_SQL = _trending_sql(30, 3)
+
+RISING_HASHTAGS_SQL = f"""WITH {_POSTS_SQL},
+  h AS (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, tag, count(*)::BIGINT AS n FROM _ontags GROUP BY ALL),
+  b AS (SELECT x.window_start, x.tag, x.n, coalesce(sum(y.n), 0)::BIGINT AS n_before
+        FROM h x LEFT JOIN h y ON x.tag = y.tag AND y.window_start < x.window_start
+                              AND y.window_start >= x.window_start - INTERVAL 24 HOUR GROUP BY ALL),
+  r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY 24 * n - n_before DESC, tag)::BIGINT AS rank
+        FROM b WHERE 24 * n > n_before)
+SELECT window_start, rank, tag, n, n_before, (24 * n - n_before) / 24 AS rise FROM r WHERE rank <= 10"""
