@@ -16,19 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.vector_groups import NO_SCORE, inner_products
+
 #: Vectors of a tree; queries of a pass over all vectors; vectors whose scores give the first bounds.
 SHARD_ROWS, BLOCK_QUERIES, PILOT_ROWS, LEAF_ROWS = 65_536, 8_192, 4_096, 128
-#: Inner products up to this size are exact in double precision.
-EXACT = 2.0**52
 
 
 def dense(column: pa.Array, width: int | None = None) -> np.ndarray:
-    """Integer vectors as rows of doubles, shorter ones filled up with zeros."""
+    """Integer vectors as rows, shorter ones filled up with zeros."""
     column = column.cast(pa.large_list(pa.int64()))
     sizes = np.diff(np.asarray(column.offsets))
-    values = np.asarray(column.flatten()).astype(np.float64)
+    values = np.asarray(column.flatten())
     width = max(width or 0, int(sizes.max(initial=0)))
-    out = np.zeros((len(sizes), width))
+    out = np.zeros((len(sizes), width), np.int64)
     out[np.arange(width) < sizes[:, None]] = values
     return out
 
@@ -66,7 +66,7 @@ class Best:
     """The k best candidates of each query so far, and its k-th score."""
 
     def __init__(self, floor: np.ndarray, k: int):
-        self.scores = np.full((len(floor), k), -np.inf)
+        self.scores = np.full((len(floor), k), NO_SCORE)
         self.ids = np.full((len(floor), k), np.iinfo(np.int64).max)
         self.floor = floor.copy()
 
@@ -75,16 +75,17 @@ class Best:
         own = np.flatnonzero((scores >= self.floor[rows, None]).any(axis=1))
         rows, scores = rows[own], np.concatenate((self.scores[rows[own]], scores[own]), axis=1)
         ids = np.concatenate((self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))), axis=1)
-        order = np.lexsort((ids, -scores), axis=1)[:, :k]
+        order = np.lexsort((ids, ~scores), axis=1)[:, :k]
         self.scores[rows] = np.take_along_axis(scores, order, axis=1)
         self.ids[rows] = np.take_along_axis(ids, order, axis=1)
         self.floor[rows] = np.maximum(self.floor[rows], self.scores[rows, -1])
 
 
 def search_tree(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, best: Best) -> None:
-    """Branch and bound of all queries over one shard."""
-    tree, lengths = BallTree(points), np.sqrt(np.einsum("ij,ij->i", queries, queries))
-    slack = 1e-9 * lengths * np.sqrt(np.einsum("ij,ij->i", points, points).max()) + 1e-6
+    """Branch and bound of all queries over one shard. Bounds are doubles with some slack, scores whole numbers."""
+    inexact, targets = points.astype(np.float64), queries.astype(np.float64)
+    tree, lengths = BallTree(inexact), np.sqrt(np.einsum("ij,ij->i", targets, targets))
+    slack = 1e-9 * lengths * np.sqrt(np.einsum("ij,ij->i", inexact, inexact).max()) + 1e-6
     rows, nodes = np.arange(len(queries)), np.zeros(len(queries), np.int64)
     for depth, (centres, radii) in enumerate(tree.levels):
         if depth:
@@ -92,7 +93,7 @@ def search_tree(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_
         upper = np.empty(len(rows))
         for part in range(0, len(rows), 1 << 17):
             at = slice(part, part + (1 << 17))
-            upper[at] = np.einsum("ij,ij->i", queries[rows[at]], centres[nodes[at]])
+            upper[at] = np.einsum("ij,ij->i", targets[rows[at]], centres[nodes[at]])
         upper += radii[nodes] * lengths[rows] + slack[rows]
         keep = upper >= best.floor[rows]
         rows, nodes, upper = rows[keep], nodes[keep], upper[keep]
@@ -107,8 +108,8 @@ def search_tree(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_
         own = rows[begin:end][upper[begin:end] >= best.floor[rows[begin:end]]]
         if len(own):
             leaf = tree.order[tree.bounds[nodes[begin]] : tree.bounds[nodes[begin] + 1]]
-            scores = queries[own] @ points[leaf].T
-            scores[query_ids[own, None] == ids[leaf]] = -np.inf
+            scores = inner_products(queries[own], points[leaf])
+            scores[query_ids[own, None] == ids[leaf]] = NO_SCORE
             best.add(own, scores, ids[leaf])
 
 
@@ -132,7 +133,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block_queri
     its own vec_id; every other row is a candidate, equal vectors included. Rows with a
     null id, a null vector or null elements take no part. With fewer than ``k``
     candidates all are returned; an empty table gives an empty result. Repeated rows of
-    one vec_id count once. Inner products must be below 2**52 in size; larger ones fail.
+    one vec_id count once. Inner products beyond 64 bits fail.
 
     Returns query_id, rank (from 1), vec_id, score. Queries are searched in blocks of
     ``block_queries``, each in one pass over all vectors.
@@ -166,7 +167,7 @@ def search_block(spark: SparkSession, vectors: DataFrame, block: list, pilot: pa
     width = max(known.shape[1], queries.shape[1])
     queries, pilot_ids = np.pad(queries, ((0, 0), (0, width - queries.shape[1]))), np.asarray(pilot.column("vec_id"))
     pilot_ids, first = np.unique(pilot_ids, return_index=True)
-    start = Best(np.full(len(queries), -np.inf), k)
+    start = Best(np.full(len(queries), NO_SCORE), k)
     if len(first):
         search_tree(known[first], pilot_ids, queries, query_ids, start)
     shared = spark.sparkContext.broadcast((query_ids, queries, start.floor))
@@ -181,17 +182,15 @@ def search_block(spark: SparkSession, vectors: DataFrame, block: list, pilot: pa
                 # Candidates that a repeated row brought before are taken out again.
                 points = dense(part.column(1), queries.shape[1])[first]
                 wide = np.pad(queries, ((0, 0), (0, points.shape[1] - queries.shape[1])))
-                if np.abs(wide).max(initial=0) * np.abs(points).max(initial=0) * max(1, points.shape[1]) >= EXACT:
-                    raise ValueError("inner products beyond 2**52 can't be computed exactly")
                 fresh = Best(best.floor, k)
                 search_tree(points, ids, wide, query_ids, fresh)
                 merge(best, fresh)
-        query, place = np.nonzero(best.scores > -np.inf)
+        query, place = np.nonzero(best.scores > NO_SCORE)
         yield pa.record_batch(
             [
                 pa.array(query_ids[query]),
                 pa.array(best.ids[query, place]),
-                pa.array(best.scores[query, place].astype(np.int64)),
+                pa.array(best.scores[query, place]),
             ],
             names=["query_id", "vec_id", "score"],
         )
@@ -203,9 +202,9 @@ def merge(best: Best, fresh: Best) -> None:
     """Adds the candidates of another shard; a pair found twice stays once."""
     seen = (fresh.ids[:, :, None] == best.ids[:, None, :]).any(axis=2)
     k = best.scores.shape[1]
-    scores = np.concatenate((best.scores, np.where(seen, -np.inf, fresh.scores)), axis=1)
+    scores = np.concatenate((best.scores, np.where(seen, NO_SCORE, fresh.scores)), axis=1)
     ids = np.concatenate((best.ids, fresh.ids), axis=1)
-    order = np.lexsort((ids, -scores), axis=1)[:, :k]
+    order = np.lexsort((ids, ~scores), axis=1)[:, :k]
     best.scores, best.ids = np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
     best.floor = np.maximum(best.floor, best.scores[:, -1])
 

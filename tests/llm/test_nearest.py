@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import cairn.llm.nearest as nearest
 
 SCHEMA = "vec_id bigint, vector array<bigint>, score string"
@@ -39,6 +41,17 @@ def test_clustered_vectors_in_a_deep_tree(spark):
     assert search(spark, rows, rows[::300], k=7) == brute_force(rows, rows[::300], 7)
 
 
+def test_large_components_are_exact(spark):
+    dice = random.Random(8)
+    rows = [(i, [dice.randint(-9, 9) * 10 ** dice.choice((0, 3, 6)) for _ in range(3)]) for i in range(300)]
+    rows += [(300, [40_000 * 256, 1, 2]), (301, [0, 2**55, 1]), (302, [0, 2**55, 2]), (303, [0, 2**55, 2])]
+    queries = [rows[300], (1000, [0, 3, 1]), (1001, [5, 0, -7]), (1002, [1, 100, 3])]
+    assert search(spark, rows[:301], queries, k=5) == brute_force(rows[:301], queries, 5)
+    assert search(spark, rows, queries[1:], k=5) == brute_force(rows, queries[1:], 5)
+    with pytest.raises(OverflowError):
+        search(spark, [(1, [2**40]), (2, [2**40])], [(1, [2**40])], k=1)
+
+
 def test_odd_rows(spark):
     good = [(1, [1, 2]), (2, [3]), (3, []), (1, [1, 2])]
     bad = [(4, None), (5, [1, None]), (None, [9, 9])]
