@@ -3,6 +3,7 @@ plus the optional keyword arguments of its module (``out_dir`` among them)."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from cairn.plans import catalogue, listening, matrices, ratios, retail, search, store, text, vectors
 from cairn.streaming import points, posts, topics
 
-_MODULES = (listening, retail, search, text, catalogue, store, vectors, matrices, posts, points, topics)
+_MODULES = (listening, retail, search, text, catalogue, store, vectors, matrices, ratios, posts, points, topics)
 
 
 def _public(module) -> dict[str, Callable[..., DataFrame]]:
@@ -19,8 +20,9 @@ def _public(module) -> dict[str, Callable[..., DataFrame]]:
         fn = getattr(module, name)
         if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
             continue
-        params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
-        if params == ["spark", "data_dir"]:
+        params = list(inspect.signature(fn).parameters.values()) if inspect.isfunction(fn) else []
+        runnable = all(p.default is not p.empty for p in params[2:])
+        if [p.name for p in params[:2]] == ["spark", "data_dir"] and runnable:
             out[name] = fn
     return out
 
