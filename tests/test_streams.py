@@ -41,6 +41,7 @@ CASES = [
     ("post_stream", "arrival_seq", posts.extract_hashtags, posts.EXTRACT_HASHTAGS_SQL),
     ("post_stream", "arrival_seq", posts.hashtag_counts_sliding, posts.HASHTAG_COUNTS_SLIDING_SQL),
     ("post_stream", "arrival_seq", posts.trending_tumbling, posts.TRENDING_TUMBLING_SQL),
+    ("post_stream", "arrival_seq", posts.rising_hashtags, posts.RISING_HASHTAGS_SQL),
     ("point_stream", "arrival_seq", points.stream_points, points.STREAM_POINTS_SQL),
     ("point_stream", "arrival_seq", points.windowed_hit_ratio, points.WINDOWED_HIT_RATIO_SQL),
     ("point_stream", "arrival_seq", points.smoothed_hit_ratio, points.SMOOTHED_HIT_RATIO_SQL),
