@@ -82,14 +82,6 @@ def write_new_version(df: DataFrame, base: str) -> tuple[int, DataFrame]:
     return n, spark.read.parquet(path)
 
 
-def read_latest_version(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    """The newest committed version of a versioned table, or an empty frame."""
-    versions = list_versions(spark, base)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/v{versions[-1]}")
-
-
 # ---------------------------------------------------------------- SequenceFiles
 
 _SEQ_BINARY_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat"

@@ -30,38 +30,43 @@ class BatchTables:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
-    def batches(self, name: str) -> list[int]:
+    def _started(self, name: str) -> list[int]:
+        """The batches that wrote, or began to write, the table; one listing."""
         fs, jpath = _hadoop_fs(self.spark, f"{self.root}/{name}")
         if not fs.exists(jpath):
             return []
-        ids = []
-        for st in fs.listStatus(jpath):
-            n = st.getPath().getName()
-            if n.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                ids.append(int(n[len("batch="):]))
-        return sorted(ids)
+        names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+        return sorted(int(n[len("batch="):]) for n in names if n.startswith("batch="))
+
+    def _complete(self, name: str, batch_id: int) -> bool:
+        fs, marker = _hadoop_fs(self.spark, f"{self.path(name, batch_id)}/_SUCCESS")
+        return fs.exists(marker)
+
+    def batches(self, name: str) -> list[int]:
+        return [b for b in self._started(name) if self._complete(name, b)]
 
     def latest(self, name: str, schema: str, before: int | None = None) -> DataFrame:
         """The newest version written by a batch earlier than ``before``, or an empty frame."""
-        ids = [b for b in self.batches(name) if before is None or b < before]
-        if not ids:
+        earlier = (b for b in reversed(self._started(name)) if before is None or b < before)
+        newest = next((b for b in earlier if self._complete(name, b)), None)
+        if newest is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, ids[-1]))
+        return self.spark.read.schema(schema).parquet(self.path(name, newest))
 
-    def all(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        """The union of the rows that every batch (earlier than ``before``) appended."""
-        ids = [b for b in self.batches(name) if before is None or b < before]
+    def all(self, name: str, schema: str, before: int | None = None, only: int | None = None) -> DataFrame:
+        """The union of the rows that every batch (earlier than ``before``, or ``only`` one) appended."""
+        ids = [only] if only is not None else [b for b in self.batches(name) if before is None or b < before]
         if not ids:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.path(name, b) for b in ids])
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                once: bool = True) -> None:
+                once: bool = True, output_mode: str = "append") -> None:
     """Runs ``handler`` on every micro-batch of ``stream`` with checkpointed
     progress. With ``once`` the query processes what is available and stops
     (``availableNow``); otherwise it keeps running and this call blocks."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 second")
     query = writer.start()
     query.awaitTermination()

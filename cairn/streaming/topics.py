@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.operators.ordering import carry_forward, ordered_partitions
 from cairn.plans.common import output_dir
-from cairn.sources.sinks import read_latest_version, write_new_version
+from cairn.session import durable
 from cairn.sources.tables import read_table, stream_table
 from cairn.streaming.runner import BatchTables, run_batches
 
@@ -29,92 +30,91 @@ LATEST_SCHEMA = "topic string, payload string, seq bigint, n_published bigint"
 def latest_by_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
     """Keeps each topic's latest publish (null payloads included) as streaming
-    aggregation state; each batch's changed topics are merged into the next
-    version of ``<out>/latest``."""
+    aggregation state. Each batch adds its changed topics to ``<out>/latest``; a
+    topic's row with the most publishes is the one in force."""
     out = output_dir(spark, out_dir, "latest_by_topic")
+    tables = BatchTables(spark, out)
     pubs = stream_table(spark, data_dir, "topic_log", max_files_per_trigger).where(F.col("kind") == "publish")
     agg = pubs.groupBy("topic").agg(
         F.max_by(F.struct("payload", "seq"), "seq").alias("last"), F.count(F.lit(1)).alias("n_published")
     ).select("topic", "last.payload", "last.seq", "n_published")
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        current = read_latest_version(spark, f"{out}/latest", LATEST_SCHEMA)
-        kept = current.join(changed.select("topic"), "topic", "left_anti")
-        write_new_version(kept.unionByName(changed), f"{out}/latest")
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoint")
-    writer = writer.trigger(processingTime="1 second") if continuous else writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
-    return read_latest_version(spark, f"{out}/latest", LATEST_SCHEMA)
+    run_batches(agg, lambda changed, batch_id: tables.write("latest", batch_id, changed), f"{out}/_checkpoint",
+                once=not continuous, output_mode="update")
+    newest = tables.all("latest", LATEST_SCHEMA).groupBy("topic") \
+        .agg(F.max_by(F.struct("payload", "seq", "n_published"), "n_published").alias("last"))
+    return newest.select("topic", "last.*")
 
 
 SUB_STATE = "client string, topic string, since_seq bigint"
+PUBLISH_SCHEMA = "topic string, payload string, seq bigint"
 DELIVERY_SCHEMA = "subscriber string, topic string, payload string, first_seq bigint"
 
 
-def deliver(subs: DataFrame, deliveries: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One step of delivery for a batch of requests in seq order.
+def fan_out(subs: DataFrame, pubs: DataFrame) -> DataFrame:
+    """Every distinct payload published after a subscription's start, with its first seq.
 
-    A (client, topic) subscription starts at its latest subscribe; a new
-    subscribe clears what was delivered before it. Publishes after the start
-    are delivered once per distinct payload, keeping the first delivering seq.
-
-    Publishes are not paired with every subscriber of their topic. The start
-    points of a topic's subscriptions (clamped to just before the batch's first
-    publish, so older subscriptions share one point) cut its publishes into
-    segments; each publish falls in exactly one segment, and repeats of a
-    payload collapse per segment. A subscriber then takes the first occurrence
-    of each payload over the segments after its start.
+    Publishes are not compared with every subscriber of their topic. In one ordered pass, which splits a
+    hot topic over many tasks, each publish learns the latest start before it; repeats of a payload between
+    two starts then merge. What is left of a payload serves the starts since its occurrence before, so that
+    each subscriber meets it once. Starts before a topic's first publish count as one.
     """
-    new_subs = batch.where(F.col("kind") == "subscribe").groupBy("client", "topic") \
-        .agg(F.max("seq").alias("since_seq"))
-    subs_now = subs.unionByName(new_subs).groupBy("client", "topic").agg(F.max("since_seq").alias("since_seq"))
-    moved = new_subs.select(F.col("client").alias("subscriber"), "topic", F.col("since_seq").alias("_moved"))
-    kept = deliveries.join(moved, ["subscriber", "topic"], "left") \
-        .where(F.col("_moved").isNull() | (F.col("first_seq") > F.col("_moved"))).drop("_moved")
-
-    pubs = batch.where((F.col("kind") == "publish") & F.col("payload").isNotNull()).select("topic", "payload", "seq")
-    first_pub = pubs.groupBy("topic").agg((F.min("seq") - 1).alias("_lo"))
-    starts = subs_now.join(first_pub, "topic").select(
-        "client", "topic", F.greatest("since_seq", "_lo").alias("start")
-    )
-    cuts = starts.select("topic", "start").distinct()
-    segments = cuts.withColumn("end", F.lead("start").over(Window.partitionBy("topic").orderBy("start")))
-    s = segments.alias("s")
-    placed = pubs.alias("p").join(
-        s,
-        (F.col("p.topic") == F.col("s.topic")) & (F.col("p.seq") > F.col("s.start"))
-        & (F.col("s.end").isNull() | (F.col("p.seq") <= F.col("s.end"))),
-    ).select(F.col("p.topic").alias("topic"), F.col("s.start").alias("segment"), "p.payload", "p.seq")
-    firsts = placed.groupBy("topic", "segment", "payload").agg(F.min("seq").alias("first_seq"))
-    st = starts.alias("st")
-    fresh = st.join(
-        firsts.alias("f"), (F.col("st.topic") == F.col("f.topic")) & (F.col("f.segment") >= F.col("st.start"))
-    ).select(F.col("st.client").alias("subscriber"), F.col("st.topic").alias("topic"), "f.payload", "f.first_seq")
-    merged = kept.unionByName(fresh).groupBy("subscriber", "topic", "payload") \
-        .agg(F.min("first_seq").alias("first_seq"))
-    return subs_now, merged
+    first = pubs.groupBy("topic").agg((F.min("seq") - 1).alias("_low"))
+    starts = subs.join(first, "topic").select("client", "topic", F.greatest("since_seq", "_low").alias("start"))
+    starts = durable(starts)
+    marks = starts.select("topic", F.col("start").alias("seq")).distinct()
+    events = pubs.withColumn("_mark", F.lit(False)).unionByName(marks.withColumn("_mark", F.lit(True)), True)
+    # At one seq the publish comes first: a subscription gets only later ones.
+    parts = ordered_partitions(events, ["topic", "seq", "_mark", "payload"])
+    parts = parts.withColumn("_start", F.when(F.col("_mark"), F.struct(F.col("topic").alias("of"), F.col("seq").alias("start"))))
+    placed = carry_forward(parts, "_start", "_latest").where(~F.col("_mark") & (F.col("_latest.of") == F.col("topic")))
+    merged = placed.groupBy("topic", "payload", F.col("_latest.start").alias("_until")).agg(F.min("seq").alias("first_seq"))
+    before = F.lag("_until").over(Window.partitionBy("topic", "payload").orderBy("_until"))
+    served = merged.withColumn("_after", before)
+    mine = (F.col("start") <= F.col("_until")) & (F.col("_after").isNull() | (F.col("start") > F.col("_after")))
+    return starts.join(served, "topic").where(mine).select(F.col("client").alias("subscriber"), "topic", "payload", "first_seq")
+
+
+def latest_starts(subscribed: DataFrame) -> DataFrame:
+    return subscribed.groupBy("client", "topic").agg(F.max("since_seq").alias("since_seq"))
 
 
 def deliver_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
-    """Streams the request log and maintains the delivery table; subscriptions
-    and deliveries are committed per batch, so a restart neither loses nor
-    repeats a delivery."""
+    """Streams the request log and delivers each distinct payload to the subscribers of its topic.
+
+    Every batch adds its subscriptions, publishes and new deliveries to tables below ``out_dir``; none is
+    rewritten, and a replayed batch replaces its own part. Requests may come in any order: a subscription that
+    starts anew is served from the stored publishes after its start, of which there are none if the log comes in
+    order. Deliveries from before a subscription's latest start don't count any more.
+    """
     out = output_dir(spark, out_dir, "deliver_messages")
     tables = BatchTables(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        subs = tables.latest("subscriptions", SUB_STATE, before=batch_id)
-        dels = tables.latest("deliveries", DELIVERY_SCHEMA, before=batch_id)
-        subs_now, dels_now = deliver(subs, dels, batch.dropDuplicates(["seq"]))
-        tables.write("subscriptions", batch_id, subs_now)
-        tables.write("deliveries", batch_id, dels_now)
+        subscribed = batch.where("kind = 'subscribe'").select("client", "topic", F.col("seq").alias("since_seq"))
+        tables.write("subscribed", batch_id, latest_starts(subscribed))
+        published = batch.where("kind = 'publish' and payload is not null").select("topic", "payload", "seq")
+        tables.write("published", batch_id, published.distinct())
+        known = latest_starts(tables.all("subscribed", SUB_STATE, before=batch_id))
+        sent = tables.all("subscribed", SUB_STATE, only=batch_id).withColumnRenamed("since_seq", "_sent")
+        both = durable(known.join(sent, ["client", "topic"], "full"))
+        is_new = F.col("_sent").isNotNull() & (F.col("since_seq").isNull() | (F.col("_sent") > F.col("since_seq")))
+        started = both.where(is_new).select("client", "topic", F.col("_sent").alias("since_seq"))
+        steady = both.where(~is_new).select("client", "topic", "since_seq")
+        fresh = spark.createDataFrame([], DELIVERY_SCHEMA)
+        if not steady.isEmpty():
+            fresh = fan_out(steady, tables.all("published", PUBLISH_SCHEMA, only=batch_id))
+        low = started.agg(F.min("since_seq")).first()[0]
+        if low is not None:
+            history = tables.all("published", PUBLISH_SCHEMA, before=batch_id + 1).where(F.col("seq") > F.lit(low))
+            fresh = fresh.unionByName(fan_out(started, history))
+        tables.write("delivered", batch_id, fresh)
 
     run_batches(stream_table(spark, data_dir, "topic_log", max_files_per_trigger), handle, f"{out}/_checkpoint",
                 once=not continuous)
-    return tables.latest("deliveries", DELIVERY_SCHEMA)
+    starts = latest_starts(tables.all("subscribed", SUB_STATE)).withColumnRenamed("client", "subscriber")
+    valid = tables.all("delivered", DELIVERY_SCHEMA).join(starts, ["subscriber", "topic"]).where("first_seq > since_seq")
+    return valid.groupBy("subscriber", "topic", "payload").agg(F.min("first_seq").alias("first_seq"))
 
 
 CURRENT_SUBSCRIPTIONS_SQL = """SELECT client, topic, max(seq)::BIGINT AS since_seq, count(*)::BIGINT AS n_requests

@@ -292,7 +292,9 @@ def test_join_counts_equal_denormalized_counts_on_clean_data(spark):
     assert by_join == by_table
 
 
-def test_delivery_in_batches_matches_brute_force(spark):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_delivery_in_batches_matches_brute_force(spark, out_dir, in_order):
+    """Each batch is a run of its own; out of order, the log's parts come shuffled, one of them twice."""
     import random
 
     rng = random.Random(7)
@@ -317,12 +319,10 @@ def test_delivery_in_batches_matches_brute_force(spark):
                 key = (client, topic, payload)
                 expected[key] = min(expected.get(key, seq), seq)
     schema = "seq bigint, ts timestamp, kind string, topic string, client string, payload string"
-    subs = spark.createDataFrame([], topics.SUB_STATE)
-    dels = spark.createDataFrame([], topics.DELIVERY_SCHEMA)
-    for lo in range(0, len(reqs), 90):
-        batch = spark.createDataFrame(reqs[lo:lo + 90], schema)
-        subs, dels = topics.deliver(subs, dels, batch)
-        subs, dels = spark.createDataFrame(subs.collect(), topics.SUB_STATE), \
-            spark.createDataFrame(dels.collect(), topics.DELIVERY_SCHEMA)
-    got = {(r.subscriber, r.topic, r.payload): r.first_seq for r in dels.collect()}
-    assert got == expected
+    parts = [reqs[lo:lo + 90] for lo in range(0, len(reqs), 90)]
+    if not in_order:
+        parts = [parts[k] for k in (3, 0, 4, 1, 0, 2)]
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{out_dir}/in/topic_log.parquet")
+        found = topics.deliver_messages(spark, f"{out_dir}/in", f"{out_dir}/out")
+    assert {(r.subscriber, r.topic, r.payload): r.first_seq for r in found.collect()} == expected
