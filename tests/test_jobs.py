@@ -12,6 +12,7 @@ import pytest
 
 from cairn.plans import listening, matrices, retail, search, store, text
 
+from .builders import folder
 from .helpers import duck, multiset
 
 
@@ -94,11 +95,26 @@ def test_sequence_files_round_trip(spark, tiny, out_dir):
     assert sorted(os.listdir(out_dir)) == ["seq"]
 
 
-def test_counter_table_resumes_without_double_counting(spark, sf001, out_dir):
-    first = listening.accumulate_listen_counters(spark, sf001, out_dir, max_batches=0)
-    assert first.count() == 0
-    listening.accumulate_listen_counters(spark, sf001, out_dir, files_per_batch=1)
-    res = listening.accumulate_listen_counters(spark, sf001, out_dir)
+def test_counter_table_resumes_without_double_counting(spark, out_dir):
+    """Stopped after every number of files; the listening lines are made up."""
+    files = [[(f"{n}.log", i + 1, f"u{(n + i) % 3} t{i % 4} {n} 1 {i}") for i in range(9)] for n in range(7)]
+    d = folder(spark, {"listen_lines": [line for file in files for line in file]})
+    assert listening.accumulate_listen_counters(spark, d, out_dir, max_batches=0).count() == 0
+    for stop in range(1, len(files) + 1):
+        expected = {}
+        for _, _, line in (line for file in files[:stop] for line in file):
+            user, track, *counts = line.split()
+            old = expected.get((user, track), (0, 0, 0))
+            expected[user, track] = tuple(a + int(b) for a, b in zip(old, counts, strict=True))
+        found = listening.accumulate_listen_counters(spark, d, out_dir, max_batches=1)
+        assert {(r.user_id, r.track_id): tuple(r)[2:] for r in found.collect()} == expected
+    # Seven batches are kept as parts of one, two and four.
+    assert listening.counter_parts(7) == [7, 6, 4]
+
+
+def test_counter_table_equals_merged_listens(spark, sf001, out_dir):
+    listening.accumulate_listen_counters(spark, sf001, out_dir, max_batches=1)
+    res = listening.accumulate_listen_counters(spark, sf001, out_dir, files_per_batch=2)
     exp = duck(sf001).sql(listening.MERGE_LISTENS_SQL).fetchall()
     assert multiset(res.collect()) == multiset(exp)
 
