@@ -1,15 +1,15 @@
 """Scores texts for toxicity with a weighted grammar over clauses.
 
-Two lexical transducers turn words into symbols: learned ones give insults their weights,
-fixed ones mark threats, targets, negations and reporting verbs. They are composed with a
-clause automaton that follows the symbols in order and tells in which reading an insult or
-threat stands: plain, aimed at someone, negated or reported. What each reading adds to the
-score is fitted to labelled texts.
+A lexicon turns words into symbols: insults, with learned weights, and threats, targets,
+negations and reporting verbs. Three transducers rewrite the symbols of a clause: reported speech,
+negation and target. Composed into one, they tell in which reading an insult or threat stands: plain,
+aimed at someone, negated or reported. What each reading adds to the score is fitted to labelled texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.sampling import crc_remainder, labelled_sample
 from cairn.llm.tokens import Words, mix, pieces, shingle_hashes, split_words, text_bytes, word_bytes
+from cairn.llm.transducers import compose, from_rules
 from cairn.session import durable
 
 #: Labelled texts of either class that the grammar is fitted to, about.
@@ -36,24 +37,57 @@ REPORTS = "said says say wrote writes called calls claimed reported quoted sagte
 #: What one clear insult adds to the log odds where labelled texts don't tell.
 COMMON_EFFECT = 4.0
 
-#: Symbols in order of precedence, and the readings of a clause.
-THREAT, TARGET, NEGATION, REPORT, INSULT = 1, 2, 4, 8, 16
+#: The readings of insults and threats in a clause.
 READINGS = ("insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat")
+#: What the transducers read and write, as numbers: the readings and, after them, other symbols.
+SYMBOLS = (*READINGS, "target", "negation", "report", "harmless")
+
+#: (state, read, written, next state, weight); other symbols pass. What follows a reporting verb is reported.
+REPORTED_SPEECH = (
+    (0, "report", "report", 1),
+    (1, "insult", "reported insult", 1),
+    (1, "threat", "harmless", 1),
+)
+#: What follows a negation is negated.
+NEGATION = (
+    (0, "negation", "negation", 1),
+    (1, "insult", "negated insult", 1),
+    (1, "threat", "harmless", 1),
+)
+#: A clause may start as plain (0) or as aimed (1). The second is accepted once a target was named (2), before or after the insult, and then weighs more.
+AIM = (
+    (0, "target", "target", 0),
+    (1, "target", "target", 2, 1),
+    (1, "insult", "aimed insult", 1),
+    (1, "threat", "aimed threat", 1),
+    (2, "insult", "aimed insult", 2),
+    (2, "threat", "aimed threat", 2),
+)
+CLAUSE = compose(compose(from_rules(REPORTED_SPEECH, SYMBOLS), from_rules(NEGATION, SYMBOLS)), from_rules(AIM, SYMBOLS, starts=(0, 1), final=(0, 2)))
+
+
+@lru_cache(1 << 14)
+def read_short_clause(symbols: bytes) -> bytes:
+    return read_clause(symbols)
+
+
+def read_clause(symbols: bytes) -> bytes:
+    """The symbols of a clause, by their numbers, as the composed transducers rewrite them."""
+    return bytes(map(SYMBOLS.index, CLAUSE.rewrite(SYMBOLS[i] for i in symbols)))
+
+
 #: Words are runs of letters and apostrophes; digits and all else separate them.
 LETTER_BYTES = word_bytes([*range(0x27), *range(0x28, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 CLAUSE_ENDS = word_bytes([*b".!?;:\n"])
 
 
-def lexicon_of(text: str, symbol: int) -> dict[int, int]:
-    data, offsets = text_bytes(pa.array([text]))
-    return dict.fromkeys(split_words(data, offsets, LETTER_BYTES).hashes.tolist(), symbol)
-
-
 def fixed_symbols() -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the fixed words, sorted, and one more than the number of each one's symbol."""
     marks: dict[int, int] = {}
-    for text, symbol in ((THREATS, THREAT), (TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT)):
-        for word, own in lexicon_of(text, symbol).items():
-            marks[word] = marks.get(word, 0) | own
+    for text, symbol in ((THREATS, "threat"), (REPORTS, "report"), (NEGATIONS, "negation"), (TARGETS, "target")):
+        data, offsets = text_bytes(pa.array([text]))
+        for word in split_words(data, offsets, LETTER_BYTES).hashes.tolist():
+            marks.setdefault(word, SYMBOLS.index(symbol) + 1)
     words = np.array(sorted(marks), np.uint64)
     return words, np.array([marks[int(w)] for w in words])
 
@@ -139,7 +173,7 @@ def add_likeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Grammar:
-    """The learned insults, the weights of the readings, and the automaton that finds them."""
+    """The learned insults, and what the readings add to a score."""
 
     def __init__(self, insults: np.ndarray, weights: np.ndarray):
         self.insults, self.weights = insults, weights
@@ -156,26 +190,18 @@ class Grammar:
         marks = look_up(*self.marks, words.hashes)
         clause = np.cumsum(~CLAUSE_ENDS[data]) if len(data) else np.zeros(0, int)
         clause, docs = clause[words.starts], words.docs
-        telling = np.flatnonzero((insult > 0) | (marks & THREAT > 0))
+        symbols = np.where(insult > 0, SYMBOLS.index("insult") + 1, marks)
+        telling = np.flatnonzero((symbols == SYMBOLS.index("insult") + 1) | (symbols == SYMBOLS.index("threat") + 1))
         if not len(telling):
             return out
-        # Only clauses with an insult or a threat go through the automaton.
+        # Only clauses with an insult or a threat are read, and of them only the words with a symbol.
         keys = docs * (int(clause.max()) + 1) + clause
-        matched = np.isin(keys, keys[telling])
-        at = np.flatnonzero(matched & ((marks > 0) | (insult > 0)))
-        last, state, aimed = -1, 0, False
-        heads = np.flatnonzero(np.diff(keys[at], prepend=-1))
-        targets = np.add.reduceat((marks[at] & TARGET) > 0, heads) if len(at) else []
-        aims = np.repeat(np.asarray(targets) > 0, np.diff(np.append(heads, len(at))))
-        for key, doc, mark, weight, aimed in zip(keys[at].tolist(), docs[at].tolist(), marks[at].tolist(), insult[at].tolist(), aims.tolist(), strict=True):
-            if key != last:
-                last, state = key, 0
-            if weight:
-                reading = 3 if state & REPORT else 2 if state & NEGATION else 1 if aimed else 0
-                out[doc, reading] += weight
-            elif mark & THREAT and not state & (REPORT | NEGATION):
-                out[doc, 5 if aimed else 4] += 1
-            state |= mark & (REPORT | NEGATION)
+        at = np.flatnonzero(np.isin(keys, keys[telling]) & (symbols > 0))
+        written, heads = (symbols[at] - 1).astype(np.uint8).tobytes(), np.flatnonzero(np.diff(keys[at], prepend=-1)).tolist()
+        clauses = (written[a:b] for a, b in zip(heads, [*heads[1:], len(at)], strict=True))
+        found = np.frombuffer(b"".join(read_short_clause(x) if len(x) <= 32 else read_clause(x) for x in clauses), np.uint8)
+        own = found < len(READINGS)
+        np.add.at(out, (docs[at][own], found[own]), np.where(insult[at] > 0, insult[at], 1)[own])
         return out
 
     @staticmethod
