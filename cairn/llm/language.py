@@ -131,7 +131,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     filter in parts of fixed size, never the texts or their n-grams.
     """
     spark = labelled.sparkSession
-    rows = labelled.select("doc_id", "text", F.col("lang").cast("string")).where("text is not null")
+    rows = labelled.select("doc_id", "text", F.make_valid_utf8(F.col("lang").cast("string")).alias("lang")).where("text is not null")
     sample = labelled_sample(rows, "lang", "doc_id", texts_per_language)
     texts = {row.lang: row.n for row in sample.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     model = LanguageFilter(sorted(texts))
@@ -163,7 +163,8 @@ def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame
     """Adds lang_pred and score (0 to 1) to every row; other columns stay, but for earlier ones of these names.
 
     Null texts, texts without a letter and all texts under an empty model are ``und`` with
-    score 0. A tie goes to the language first in the alphabet. Repeated rows get equal results.
+    score 0. A tie goes to the language first in the alphabet. Repeated rows get equal results. Bytes that
+    are not UTF-8 are no letters.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kept = documents.drop("lang_pred", "score")
@@ -182,7 +183,7 @@ def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame
                 score[own] = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12)
                 ascii_letters = np.concatenate(([0], np.cumsum((data | 32) - 97 < 26)))
                 for i in np.flatnonzero(np.diff(ascii_letters[offsets]) == 0).tolist():
-                    if not any(map(str.isalpha, column[begin + i].as_py() or "")):
+                    if not any(map(str.isalpha, data[offsets[i] : offsets[i + 1]].tobytes().decode(errors="ignore"))):
                         best[begin + i], score[begin + i] = len(names) - 1, 0
             yield pa.record_batch([*batch.columns, pa.array(names[best], pa.string()), pa.array(score)], names=[*batch.schema.names, "lang_pred", "score"])
 

@@ -123,7 +123,8 @@ def find_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def candidates(documents: DataFrame) -> DataFrame:
     """All candidates of documents (doc_id, text, path)."""
-    return documents.select(F.col("doc_id").cast("bigint"), "text", F.col("path").cast("string")).mapInArrow(find_tokens, CANDIDATE)
+    text, path = F.make_valid_utf8("text"), F.make_valid_utf8(F.col("path").cast("string"))
+    return documents.select(F.col("doc_id").cast("bigint"), text.alias("text"), path.alias("path")).mapInArrow(find_tokens, CANDIDATE)
 
 
 def label_findings(found: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None) -> Dat
     by default those of these documents that need no reviewer. Returns doc_id, start, end (code
     points, exclusive end), value and probability (0.5 or more). Null and empty texts have none;
     repeated rows and values are found each time; an empty table gives an empty result. A key inside a
-    longer value that is a secret too is a finding of its own.
+    longer value that is a secret too is a finding of its own. Bytes that are not UTF-8 count as replacement characters.
     """
     found = durable(candidates(documents))
     scored = confirm(found, label_findings(found) if findings is None else findings)
@@ -173,19 +174,21 @@ def redact(documents: DataFrame, secrets: DataFrame, mark: str = "[secret]") ->
     """Replaces secrets (doc_id, start, end) in the texts; all columns and other rows stay as they are.
 
     Spans that overlap get one mark. Rows of one doc_id must have one text. A text's length in ``n_chars`` follows the change.
+    Where a text with secrets holds bytes that are not UTF-8, they become replacement characters.
     """
+    original = F.make_valid_utf8(documents["text"])
     spans = durable(secrets.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     own = spans.toDF("_doc_id", "_spans")
     count = own.agg(F.sum(F.size("_spans"))).first()[0] or 0
     own = F.broadcast(own) if count <= BROADCAST_FINDINGS else own
 
     def rest(done: Column, span: Column) -> Column:
-        gap = F.substring(documents["text"], done["end"] + 1, span["start"] - done["end"])
+        gap = F.substring(original, done["end"] + 1, span["start"] - done["end"])
         more = F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], gap, F.lit(mark)))
         return F.struct(F.greatest(span["end"].cast("int"), done["end"]).alias("end"), more.alias("text"))
 
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    end = lambda done: F.concat(done["text"], F.substring(documents["text"], done["end"] + 1, F.length(documents["text"])))
+    end = lambda done: F.concat(done["text"], F.substring(original, done["end"] + 1, F.length(original)))
     text = F.when(own["_spans"].isNull(), documents["text"]).otherwise(F.aggregate(own["_spans"], start, rest, end))
     changed = {"text": text}
     if "n_chars" in documents.columns:

@@ -264,22 +264,22 @@ def read_with(spark: SparkSession, grammar: Grammar):
     return read
 
 
-def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
-    """Adds toxicity (0 to 1) to every row; other columns stay, but for an earlier toxicity.
+def score_toxicity(documents: DataFrame, grammar: Grammar, name: str = "toxicity") -> DataFrame:
+    """Adds toxicity (0 to 1), or a column of another ``name``, to every row; other columns stay, but for an earlier one of that name.
 
     Null and empty texts are scored as texts without any insult. Repeated rows get equal scores.
     """
     shared = documents.sparkSession.sparkContext.broadcast(grammar)
-    kept = documents.drop("toxicity")
+    kept = documents.drop(name)
     place = kept.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [shared.value.scores(shared.value.readings(data, offsets)) for _, _, data, offsets in pieces(batch.column(place))]
-            yield pa.record_batch([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], names=[*batch.schema.names, "toxicity"])
+            yield pa.record_batch([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], names=[*batch.schema.names, name])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(score, f"{fields}, toxicity double")
+    return kept.mapInArrow(score, f"{fields}, `{name}` double")
 
 
 def labelled_documents(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:

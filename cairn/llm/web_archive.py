@@ -110,9 +110,11 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
     WARC-Record-ID); other columns are ignored. Returns page_id, warc_type, record_id,
     refers_to, target_uri, block_digest, source_digest (of the html), content_length, text (the
     block) and record (the whole record in bytes). A null or empty page gives records with no
-    title, links or text. A row without a record id fails. Repeated rows give equal records.
+    title, links or text. A row without a record id fails. Repeated rows give equal records. Bytes that are
+    not UTF-8, in pages or headers, become replacement characters.
     """
-    return responses.select(F.col("page_id").cast("bigint"), "html", "headers").mapInArrow(derive, RECORD)
+    headers = F.transform_values("headers", lambda _, value: F.make_valid_utf8(value)).alias("headers")
+    return responses.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("html").alias("html"), headers).mapInArrow(derive, RECORD)
 
 
 def response_headers(page_id: Column, url: Column, date: str = UNKNOWN_DATE) -> Column:

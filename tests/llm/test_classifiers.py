@@ -23,6 +23,8 @@ def test_language_of_odd_rows(spark):
     found = language.identify_languages(spark.createDataFrame(rows, ODD), model).collect()
     assert [r.lang_pred for r in found[:6]] == ["en", "en", "und", "und", "und", "de"]
     assert found[6].lang_pred in ("en", "de") and 0 <= found[6].score <= 1
+    broken = spark.sql("select 1L as doc_id, cast(X'31FF' as string) as text union all select 2L, cast(X'FFD096' as string)")
+    assert [r.lang_pred == "und" for r in language.identify_languages(broken, model).orderBy("doc_id").collect()] == [True, False]
     empty = spark.createDataFrame([], "doc_id bigint, text string, lang string")
     assert {r.lang_pred for r in language.identify_languages(spark.createDataFrame(rows, ODD), language.learn_languages(empty)).collect()} == {"und"}
     assert language.identify_languages(spark.createDataFrame([], ODD), model).count() == 0

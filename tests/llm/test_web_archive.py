@@ -51,3 +51,9 @@ def test_records_of_pages_without_headers_have_a_date(spark, tiny):
     records = page_derivatives(spark, tiny)
     assert records.count() > 0
     assert records.where("not contains(cast(record as string), 'WARC-Date: 1970-01-01T00:00:00Z')").count() == 0
+
+
+def test_bytes_that_are_not_utf8(spark):
+    pages = spark.sql("select 1L as page_id, cast(X'3C703E61FF62' as string) as html, map('WARC-Record-ID', '<urn:uuid:3>', 'WARC-Target-URI', cast(X'78FE' as string)) as headers")
+    metadata, text = build_derivatives(pages).collect()
+    assert text.text == "a\ufffdb" and metadata.target_uri == "x\ufffd"
