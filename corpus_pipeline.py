@@ -29,28 +29,40 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["_gone"], "left_anti")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """A name that no column has, as it is longer than all of theirs."""
+    return "_" * max(map(len, docs.columns)) + name
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that score 0.5 or more. A column toxicity of the input stays as it is."""
     grammar = toxicity.learn_grammar(toxicity.labelled_documents(spark, docs, sf_dir))
-    scored = toxicity.score_toxicity(docs, grammar)
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    name = free_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, grammar, name).where(F.col(name) < 0.5).drop(name)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document of the smallest doc_id of each group with a similarity of 0.8 in five-word runs."""
     found = shingle_join.link_similar(docs, words=5, percent=80, count_links=False)
     return without(docs, found.where("doc_id <> component_id"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents of which benchmark passages are a twentieth of the words or more."""
     found = decontaminate.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return without(docs, found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))))
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replaces secrets in the texts by a mark; every document stays."""
     return secrets.redact(docs, secrets.find_secrets(docs.withColumn("path", F.col("source"))))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mix_sources(docs).where("sampled").select(*docs.columns, "probability")
+    """Samples documents by source, language and topic. Their probability replaces an earlier column of that name."""
+    hidden = {c: free_name(docs, c) for c in docs.columns if c.lower() in ("topic", "tokens", "sampled")}
+    sample = mixing.mix_sources(docs.withColumnsRenamed(hidden)).where("sampled")
+    return sample.select(*(F.col(hidden.get(c, c)).alias(c) for c in docs.columns if c.lower() != "probability"), "probability")
 
 
 STAGES = [
