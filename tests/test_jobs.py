@@ -9,7 +9,9 @@ import struct
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from cairn.operators import listening as ops
 from cairn.plans import listening, matrices, retail, search, store, text
 
 from .builders import folder
@@ -84,6 +86,18 @@ def test_approx_listeners_within_stated_error(spark, sf001):
     assert all(abs(est[t] - n) <= max(2, 0.05 * n) for t, n in exact.items())
 
 
+def test_listener_sketches_grow_with_the_listeners(spark):
+    """One made-up track has 20,000 listeners on two lines each, 500 others have one to three."""
+    hot = spark.range(40000).selectExpr("'hot' AS track_id", "concat('u', id % 20000) AS user_id")
+    rare = spark.range(1500).selectExpr("concat('t', id % 500) AS track_id", "concat('u', id % (500 * (1 + id % 3))) AS user_id")
+    listens = hot.union(rare).selectExpr("*", "1L AS n_local", "0L AS n_radio")
+    sizes = {r.track_id: r.n for r in ops.listener_sketches(listens).selectExpr("track_id", "octet_length(sketch) AS n").collect()}
+    assert len(sizes) == 501 and max(n for t, n in sizes.items() if t != "hot") < 100 < sizes["hot"]
+    exact = {r.track_id: r.n for r in listens.groupBy("track_id").agg(F.count_distinct("user_id").alias("n")).collect()}
+    found = {r.track_id: r.est_listeners for r in ops.approx_track_listeners(listens).collect()}
+    assert abs(found.pop("hot") - exact.pop("hot")) <= 1000 and found == exact
+
+
 def test_sequence_files_round_trip(spark, tiny, out_dir):
     back = listening.export_listen_sequence_files(spark, tiny, out_dir)
     exp = duck(tiny).sql(listening.EXPORT_SEQUENCE_SQL).fetchall()
