@@ -126,6 +126,17 @@ def test_counter_table_resumes_without_double_counting(spark, out_dir):
     assert listening.counter_parts(7) == [7, 6, 4]
 
 
+def test_many_log_files_are_applied_in_few_steps(spark, out_dir):
+    """Five files, then eight more; the listening lines are made up."""
+    d = folder(spark, {"listen_lines": [(f"{n:02}.log", i + 1, f"u{(n + i) % 3} t{i % 4} {n} 1 {i}") for n in range(13) for i in range(5)]})
+    listening.accumulate_listen_counters(spark, d, out_dir, max_batches=5)
+    assert sorted(os.listdir(f"{out_dir}/applied")) == ["v4", "v5"]
+    found = listening.accumulate_listen_counters(spark, d, out_dir)
+    assert sorted(os.listdir(f"{out_dir}/applied")) == ["v12", "v13", "v4", "v5", "v8"]
+    assert spark.read.parquet(f"{out_dir}/applied/v*").count() == 13
+    assert multiset(found.collect()) == multiset(duck(d).sql(listening.MERGE_LISTENS_SQL).fetchall())
+
+
 def test_counter_table_equals_merged_listens(spark, sf001, out_dir):
     listening.accumulate_listen_counters(spark, sf001, out_dir, max_batches=1)
     res = listening.accumulate_listen_counters(spark, sf001, out_dir, files_per_batch=2)
