@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+
+from cairn.operators import taste
 from cairn.plans import listening
 
 from .builders import folder, lines
@@ -51,3 +54,25 @@ def test_few_tracks_and_no_plays(spark):
     found = {(r.user_id, r.track_id) for r in listening.recommend_tracks(spark, folder(spark, {"listen_lines": logs})).collect()}
     assert found == {("a", "t3"), ("b", "t3"), ("c", "t1")}
     assert listening.recommend_tracks(spark, folder(spark, {"listen_lines": lines("d t9 0 0 5")})).count() == 0
+
+
+def test_best_tracks_are_found_without_rating_all(spark, monkeypatch):
+    """Only 20 of 300 tracks are rated for everyone; one user has played nearly all of those. The plays are made up."""
+    monkeypatch.setattr(taste, "GROUP", 16)
+    played = {(f"u{u}", f"t{(u * 7 + i * i * (u % 5 + 1)) % (20 + 70 * (u % 5))}") for u in range(120) for i in range(9)}
+    played |= {("all", f"t{t}") for t in range(290)}
+    pairs = spark.createDataFrame(sorted(played), "user_id string, track_id string")
+    model, users, tracks = taste.learn_tastes(pairs)
+    users, tracks = users.localCheckpoint(), tracks.localCheckpoint()
+    found = {}
+    for r in taste.recommend(model, users, tracks, pairs, 10, first=20).orderBy("user_id", "rank").collect():
+        found.setdefault(r.user_id, []).append((r.track_id, r.score))
+    user_factors, track_factors = ({r.id: np.array(r.features) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    names = {r.track: r.track_id for r in tracks.collect()}
+    for r in users.collect():
+        ratings = {names[t]: float(user_factors[r.user] @ f) for t, f in track_factors.items() if (r.user_id, names[t]) not in played}
+        best = sorted(ratings.values(), reverse=True)[:10]
+        own = found.pop(r.user_id)
+        assert len({t for t, _ in own}) == len(own) == len(best)
+        assert all(abs(ratings[t] - s) < 1e-5 and abs(s - b) < 1e-5 for (t, s), b in zip(own, best, strict=True))
+    assert not found
