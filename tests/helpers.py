@@ -40,3 +40,21 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
     return con
+
+
+def shuffled_rows(df) -> list[int]:
+    """Runs ``df`` and returns how many rows each of its shuffles wrote, the last one first."""
+    df.collect()
+
+    def visit(node) -> list[int]:
+        kind = node.nodeName()
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if kind == "Exchange" else []
+        if kind == "AdaptiveSparkPlan":
+            inner = [node.executedPlan()]
+        elif kind.endswith("QueryStage"):
+            inner = [node.plan()]
+        else:
+            inner = [node.children().apply(i) for i in range(node.children().size())]
+        return own + [n for child in inner for n in visit(child)]
+
+    return visit(df._jdf.queryExecution().executedPlan())

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from cairn.operators import listening as ops
 from cairn.plans import listening, matrices, retail, search, store, text
+from cairn.sources import logs
+from cairn.sources.tables import read_table
 
 from .builders import folder
-from .helpers import duck, multiset
+from .helpers import duck, multiset, shuffled_rows
 
 
 def _store_model(data_dir: str, kinds=None) -> list:
@@ -144,6 +146,19 @@ def test_counter_table_equals_merged_listens(spark, sf001, out_dir):
     assert multiset(res.collect()) == multiset(exp)
 
 
+def test_lines_without_counts_merge_before_the_shuffle(spark, out_dir):
+    """Made-up lines: one pair has 50 lines whose counters are 0, another has two plays and a skip that was read twice."""
+    played = [("a.log", 100, "u2 t1 1 0 0"), ("a.log", 101, "u2 t1 1 0 0"), ("a.log", 102, "u2 t1 0 0 1"), ("a.log", 102, "u2 t1 0 0 1")]
+    d = folder(spark, {"listen_lines": [("a.log", i, "u1 t1 0 0 0") for i in range(50)] + played})
+    listens = logs.load_listens(read_table(spark, d, "listen_lines"), idle_columns=["user_id", "track_id"])
+    assert shuffled_rows(listens) == [4]
+    assert multiset(listens.collect()) == multiset([
+        (None, None, "u1", "t1", 0, 0, 0), ("a.log", 100, "u2", "t1", 1, 0, 0),
+        ("a.log", 101, "u2", "t1", 1, 0, 0), ("a.log", 102, "u2", "t1", 0, 0, 1)])
+    found = listening.accumulate_listen_counters(spark, d, out_dir)
+    assert multiset(found.collect()) == [("u1", "t1", 0, 0, 0), ("u2", "t1", 2, 0, 1)]
+
+
 def test_text_outputs(spark, sf001, out_dir):
     res = listening.track_totals(spark, sf001, f"{out_dir}/tt")
     lines = spark.read.text(f"{out_dir}/tt/text").collect()
