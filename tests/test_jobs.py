@@ -139,6 +139,16 @@ def test_many_log_files_are_applied_in_few_steps(spark, out_dir):
     assert multiset(found.collect()) == multiset(duck(d).sql(listening.MERGE_LISTENS_SQL).fetchall())
 
 
+def test_a_single_part_is_read_without_a_shuffle(spark, out_dir):
+    """Two batches make one part, a third one a second part; the listening lines are made up."""
+    d = folder(spark, {"listen_lines": [(f"{n}.log", i, f"u{i} t1 1 0 {n}") for n in range(3) for i in range(2)]})
+    one = listening.accumulate_listen_counters(spark, d, out_dir, max_batches=2)
+    assert shuffled_rows(one) == []
+    assert multiset(one.collect()) == [("u0", "t1", 2, 0, 1), ("u1", "t1", 2, 0, 1)]
+    two = listening.accumulate_listen_counters(spark, d, out_dir)
+    assert multiset(two.collect()) == [("u0", "t1", 3, 0, 3), ("u1", "t1", 3, 0, 3)]
+
+
 def test_counter_table_equals_merged_listens(spark, sf001, out_dir):
     listening.accumulate_listen_counters(spark, sf001, out_dir, max_batches=1)
     res = listening.accumulate_listen_counters(spark, sf001, out_dir, files_per_batch=2)
