@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import listening as ops
 from cairn.plans import listening, matrices, retail, search, store, text
+from cairn.plans.common import materialize
 from cairn.sources import logs
 from cairn.sources.tables import read_table
 
@@ -169,6 +170,17 @@ def test_lines_without_counts_merge_before_the_shuffle(spark, out_dir):
     assert multiset(found.collect()) == [("u1", "t1", 0, 0, 0), ("u2", "t1", 2, 0, 1)]
 
 
+def test_scores_merge_rows_without_a_play_per_track(spark, out_dir):
+    """Made-up listens: 60 users only skip a track that two others and a listen without a user play."""
+    skips = [(f"u{i}", "t1", 0, 0, 1) for i in range(60)]
+    plays = [("u1", "t1", 1, 0, 0), ("u1", "t1", 0, 2, 0), ("a", "t1", 0, 1, 0), (None, "t1", 1, 0, 0), (None, "t1", 0, 0, 1)]
+    listens = spark.createDataFrame([*skips, *plays, ("u1", "t2", 0, 0, 0)], listening.COUNTER_SCHEMA)
+    scores = ops.track_scores(materialize(listens.coalesce(1), f"{out_dir}/listens"))
+    assert multiset(scores.collect()) == [("t1", 3, -56), ("t2", 0, 0)]
+    per_track, per_user = shuffled_rows(scores)
+    assert (per_track, per_user) == (2, 4)
+
+
 def test_text_outputs(spark, sf001, out_dir):
     res = listening.track_totals(spark, sf001, f"{out_dir}/tt")
     lines = spark.read.text(f"{out_dir}/tt/text").collect()
