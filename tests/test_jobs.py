@@ -181,6 +181,15 @@ def test_scores_merge_rows_without_a_play_per_track(spark, out_dir):
     assert (per_track, per_user) == (2, 4)
 
 
+def test_top_ten_sends_one_row_per_track_for_lines_without_counts(spark):
+    """Made-up lines: 40 users have one track with counters of 0, three lines count, and one of these was read twice."""
+    idle = [("a.log", i, f"u{i} t1 0 0 0") for i in range(40)]
+    counted = [("a.log", 50, "u1 t2 1 0 0"), ("a.log", 50, "u1 t2 1 0 0"), ("a.log", 51, "u1 t2 1 0 0"), ("a.log", 52, "u2 t2 0 0 1")]
+    best = listening.top_ten_tracks(spark, folder(spark, {"listen_lines": idle + counted}))
+    assert [tuple(r) for r in best.collect()] == [(1, "t2", 1, 1), (2, "t1", 0, 0)]
+    assert shuffled_rows(best)[-1] == 4
+
+
 def test_text_outputs(spark, sf001, out_dir):
     res = listening.track_totals(spark, sf001, f"{out_dir}/tt")
     lines = spark.read.text(f"{out_dir}/tt/text").collect()
